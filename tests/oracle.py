@@ -26,11 +26,11 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, decimal.Decimal):
-        return ("num", str(v.normalize()) if v != 0 else "0")
+        return ("num", format(v.normalize(), "f"))
     if isinstance(v, bool):
         return ("bool", v)
     if isinstance(v, int):
-        return ("num", str(decimal.Decimal(v).normalize()) if v != 0 else "0")
+        return ("num", format(decimal.Decimal(v).normalize(), "f"))
     if isinstance(v, datetime.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
