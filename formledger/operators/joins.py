@@ -22,3 +22,26 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if kept.count() <= max_rows:
         return F.broadcast(kept)
     return kept
+
+
+def skew_safe_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+                   row_id: list[str] | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                   salt_buckets: int = 64) -> DataFrame:
+    """Join a large, possibly skewed table to a smaller one without a hot task.
+
+    When the small side is within the broadcast bound it is broadcast and the
+    large side is never shuffled.  Otherwise each large row gets a salt from a
+    hash of its ``row_id`` columns (deterministic, so a recomputed task sees the
+    same salt) and the small side is repeated once per salt value; a key that
+    holds a third of all rows is then spread over ``salt_buckets`` tasks.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how}")
+    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(kept), on, how)
+    ids = row_id or big.columns
+    salted_big = big.withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in ids]), F.lit(salt_buckets)).cast("int"))
+    salted_small = kept.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")

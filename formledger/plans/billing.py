@@ -144,7 +144,7 @@ JOIN ledger_types t ON pt.types_idtypes = t.idtypes
 JOIN ledger_batches b ON pt.idpieces = b.parts_idparts
 """
 
-_REPORT_SQL_TEMPLATE = """
+REPORT_SQL_TEMPLATE = """
 WITH lines AS ({lines}),
 g AS (
   SELECT client, type_name, order_date, rate,
@@ -157,9 +157,9 @@ SELECT client, type_name, first_line.order_id AS order_id, order_date, item_coun
 FROM g ORDER BY order_date, client, type_name, rate
 """
 
-BILLING_REPORT_SQL = _REPORT_SQL_TEMPLATE.format(lines=BILLING_LINES_SQL)
+BILLING_REPORT_SQL = REPORT_SQL_TEMPLATE.format(lines=BILLING_LINES_SQL)
 
-BILLING_REPORT_MIGRATED_SQL = _REPORT_SQL_TEMPLATE.format(lines=BILLING_LINES_SQL.replace(
+BILLING_REPORT_MIGRATED_SQL = REPORT_SQL_TEMPLATE.format(lines=BILLING_LINES_SQL.replace(
     "JOIN ledger_projects p ON p.clients_idclients = c.idclients",
     "JOIN (SELECT clients_idclients, max(idprojects) AS idprojects FROM ledger_projects "
     "WHERE clients_idclients IN (SELECT idclients FROM ledger_clients) GROUP BY 1) p "
