@@ -410,7 +410,7 @@ def run_migration_job(spark: SparkSession, tables: str, snapshot_root: str,
     m = Migration.load(spark, tables)
     store = LedgerStore(spark, snapshot_root)
     stamp = (as_of or datetime.date.today()).isoformat()
-    version = f"{stamp}-{new_version()}"
+    version = new_version()
     written = {}
     for name, df in m.tables().items():
         store.write(df, name, version, sort_by=["id"])
@@ -424,7 +424,7 @@ def run_migration_job(spark: SparkSession, tables: str, snapshot_root: str,
     }
     for name, df in audits.items():
         store.write(df, name, version)
-    store.publish(version, [*TARGET_TABLES, *audits], note="migration")
+    store.publish(version, [*TARGET_TABLES, *audits], note=f"migration as of {stamp}")
     counts = integrity.union_all([
         written[t].groupBy().agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(t).alias("table_name"), "row_count") for t in TARGET_TABLES])

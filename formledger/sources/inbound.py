@@ -38,3 +38,47 @@ def file_lines(files: DataFrame, path: str) -> DataFrame:
     """(line_no, line) of one text file of the table, 0-based, split on line feeds."""
     return (files.filter(F.col("path") == F.lit(path))
             .select(F.posexplode(utf8_lines(F.col("content"))).alias("line_no", "line")))
+
+
+def _manifest_rows(batches):
+    """mapInPandas body: (drop, text) of manifest files -> one row per data row."""
+    import csv
+    import io
+
+    import pandas as pd
+
+    for pdf in batches:
+        drops, rows, names = [], [], []
+        for drop, text in zip(pdf["drop"], pdf["text"]):
+            if text is None:
+                continue
+            reader = csv.reader(io.StringIO(text, newline=""))
+            header = next(reader, None)
+            if header is None:
+                continue
+            col = header.index("Batch Name") if "Batch Name" in header else None
+            n = 0
+            for fields in reader:
+                if not fields:
+                    continue
+                n += 1
+                drops.append(drop)
+                rows.append(n)
+                names.append(fields[col] if col is not None and col < len(fields) else None)
+        yield pd.DataFrame({"drop": pd.Series(drops, dtype="object"),
+                            "row_no": pd.Series(rows, dtype="int64"),
+                            "batch_name": pd.Series(names, dtype="object")})
+
+
+MANIFEST_ROW_SCHEMA = "drop string, row_no long, batch_name string"
+
+
+def manifest_rows(manifests: DataFrame) -> DataFrame:
+    """Parse paper manifests (columns ``drop``, ``text``) into (drop, row_no, batch_name).
+
+    CSV with a header row, double-quote quoting, LF or CRLF line ends; rows are
+    numbered from 1 in file order, blank lines skipped, extra columns ignored.
+    Each manifest is one input row, parsed by Python's csv module on the
+    executor that holds it.
+    """
+    return manifests.select("drop", "text").mapInPandas(_manifest_rows, MANIFEST_ROW_SCHEMA)

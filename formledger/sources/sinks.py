@@ -69,10 +69,15 @@ def new_version() -> str:
 class LedgerStore:
     """Versioned tables under ``root``: ``<root>/<table>/v=<version>``.
 
-    ``publish`` writes ``<root>/_published/v=<version>`` last; ``read`` returns
-    the newest published version of a table.
+    A run writes its tables, then ``publish`` writes ``<root>/_published/v=<version>``
+    naming them - last, so a stopped run is never visible.  A table version is
+    either a full copy (``tables``) or rows appended to the previous content
+    (``appended``); ``read`` returns the newest full copy (or the given base
+    table) plus every published append after it.
     """
 
+    MARKER_SCHEMA = "version string, tables array<string>, appended array<string>, note string"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -94,30 +99,43 @@ class LedgerStore:
         out.write.mode("errorifexists").parquet(path)
         return path
 
-    def publish(self, version: str, tables: list[str], note: str = "") -> None:
+    def publish(self, version: str, tables: list[str], appended: list[str] = (),
+                note: str = "") -> None:
         marker = self.spark.createDataFrame(
-            [(version, tables, note)], "version string, tables array<string>, note string")
+            [(version, list(tables), list(appended), note)], self.MARKER_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_published/v={version}")
 
-    def published(self) -> DataFrame | None:
+    def markers(self) -> list:
+        """Published runs, oldest first (one small row per run)."""
         try:
-            return self.spark.read.schema(
-                "version string, tables array<string>, note string").json(f"{self.root}/_published")
+            df = self.spark.read.schema(self.MARKER_SCHEMA).json(f"{self.root}/_published")
+            return sorted(df.collect(), key=lambda r: r.version)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
+                return []
             raise
 
     def latest_version(self, table: str) -> str | None:
-        markers = self.published()
-        if markers is None:
-            return None
-        row = (markers.filter(F.array_contains("tables", table))
-               .agg(F.max("version").alias("v")).collect()[0])
-        return row.v
-
-    def read(self, table: str) -> DataFrame | None:
-        version = self.latest_version(table)
-        if version is None:
+        full = [m.version for m in self.markers() if table in (m.tables or [])]
+        return full[-1] if full else None
+
+    def read(self, table: str, base: DataFrame | None = None) -> DataFrame | None:
+        markers = self.markers()
+        full = [i for i, m in enumerate(markers) if table in (m.tables or [])]
+        parts = []
+        start = 0
+        if full:
+            start = full[-1]
+            parts.append(self.spark.read.parquet(self.path(table, markers[start].version)))
+            start += 1
+        elif base is not None:
+            parts.append(base)
+        for m in markers[start:]:
+            if table in (m.appended or []):
+                parts.append(self.spark.read.parquet(self.path(table, m.version)))
+        if not parts:
             return None
-        return self.spark.read.parquet(self.path(table, version))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p, allowMissingColumns=True)
+        return out
