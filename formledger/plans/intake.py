@@ -439,3 +439,85 @@ def run_intake(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """
     root = f"{shared_dir(spark).rstrip('/')}/formledger-intake-{new_version()}"
     return run_intake_job(spark, tables, root, as_of)[1]
+
+
+# Reference SQL for the request checks, written for DuckDB over inbound_files and
+# the ledger tables.
+def _field_sql(name: str) -> str:
+    return f"CASE WHEN list_position(h, '{name}') > 0 THEN v[list_position(h, '{name}')] END AS {name}"
+
+
+def _digits_sql(name: str) -> str:
+    return f"CASE WHEN regexp_full_match({name}, '[0-9]+') THEN TRY_CAST({name} AS BIGINT) END"
+
+
+def _yn_sql(name: str) -> str:
+    return f"CASE upper({name}) WHEN 'Y' THEN true WHEN 'N' THEN false END"
+
+
+VALIDATE_REQUESTS_SQL = f"""
+WITH f AS (SELECT path, regexp_extract(path, '^intake/([^/]+)/', 1) AS d FROM inbound_files),
+drops AS (SELECT DISTINCT d FROM f WHERE d <> ''),
+req AS (
+  SELECT d, list_transform(string_split(decode(content), chr(10)),
+                           lambda l: regexp_replace(l, chr(13) || '$', '')) AS lines
+  FROM (SELECT regexp_extract(path, '^intake/([^/]+)/', 1) AS d, content FROM inbound_files
+        WHERE regexp_full_match(path, 'intake/[^/]+/request[.]csv'))),
+p AS (SELECT d, string_split(lines[1], ',') AS h,
+             CASE WHEN len(lines) >= 2 THEN string_split(lines[2], ',') END AS v FROM req),
+raw AS (SELECT d, {', '.join(_field_sql(x) for x in REQUEST_FIELDS)} FROM p),
+r AS (
+  SELECT drops.d, raw.d IS NOT NULL AS has_request,
+         {_digits_sql('client_id')} AS client_id, {_digits_sql('order_id')} AS order_id,
+         {_digits_sql('form_type_id')} AS form_type_id, upper(state) AS state,
+         {_yn_sql('rush')} AS rush, {_yn_sql('van')} AS van, {_yn_sql('match')} AS "match",
+         {_yn_sql('quad')} AS quad,
+         CASE WHEN upper(method) IN ('D', 'P') THEN upper(method) END AS method
+  FROM drops LEFT JOIN raw USING (d)),
+lp AS (SELECT c.idclients AS client_id, max(p.idprojects) AS project_id
+       FROM ledger_clients c JOIN ledger_projects p ON c.idclients = p.clients_idclients GROUP BY 1),
+j AS (
+  SELECT r.*, r.client_id IN (SELECT idclients FROM ledger_clients) AS client_ok,
+         CASE WHEN r.client_id IN (SELECT idclients FROM ledger_clients) THEN lp.project_id END
+           AS project_id
+  FROM r LEFT JOIN lp USING (client_id)),
+jj AS (
+  SELECT j.*,
+    EXISTS (SELECT 1 FROM ledger_orders o WHERE o.idorders = j.order_id
+            AND o.projects_idprojects = j.project_id) AS order_ok,
+    EXISTS (SELECT 1 FROM ledger_types t WHERE t.idtypes = j.form_type_id
+            AND t.projects_idprojects = j.project_id) AS type_ok
+  FROM j),
+k AS (
+  SELECT jj.*,
+    CASE WHEN NOT has_request THEN 'no_request'
+         WHEN NOT coalesce(client_ok, false) THEN 'unknown_client'
+         WHEN project_id IS NULL THEN 'no_project'
+         WHEN order_id IS NULL OR (order_id <> 0 AND NOT order_ok) THEN 'unknown_order'
+         WHEN NOT type_ok THEN 'unknown_type'
+         WHEN rush IS NULL OR van IS NULL OR "match" IS NULL OR quad IS NULL THEN 'bad_answer'
+         WHEN method IS NULL THEN 'bad_method' END AS reject_reason
+  FROM jj)
+SELECT d AS "drop", client_id, project_id, order_id, form_type_id, state, rush, van, "match", quad,
+       method, reject_reason IS NULL AS accepted, reject_reason
+FROM k"""
+
+CREATE_ORDERS_SQL = f"""
+WITH v AS ({VALIDATE_REQUESTS_SQL})
+SELECT "drop", (SELECT coalesce(max(idorders), 0) FROM ledger_orders)
+         + row_number() OVER (ORDER BY "drop") AS idorders,
+       project_id AS projects_idprojects, current_date AS order_date, 1 AS digital,
+       CAST(NULL AS DATE) AS bill_date, CAST(NULL AS DATE) AS paid_date
+FROM v WHERE accepted AND order_id = 0"""
+
+CREATE_PARTS_SQL = f"""
+WITH v AS ({VALIDATE_REQUESTS_SQL}),
+o AS ({CREATE_ORDERS_SQL})
+SELECT v."drop", (SELECT coalesce(max(idpieces), 0) FROM ledger_parts)
+         + row_number() OVER (ORDER BY v."drop") AS idpieces,
+       CASE WHEN v.order_id = 0 THEN o.idorders ELSE v.order_id END AS orders_idorders,
+       v.form_type_id AS types_idtypes, v.state, 0 AS item_count, CAST(NULL AS VARCHAR) AS extras,
+       CAST(v.rush AS INTEGER) AS rush, CAST(v.van AS INTEGER) AS van,
+       CAST(v.quad AS INTEGER) AS quad, CAST(v."match" AS INTEGER) AS "match",
+       0 AS destroy_files, 0 AS return_files
+FROM v LEFT JOIN o ON v."drop" = o."drop" WHERE v.accepted"""

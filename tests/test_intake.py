@@ -146,3 +146,15 @@ def test_ids_do_not_depend_on_partitioning(spark, sf001):
     a = intake.Intake(files.repartition(1), t, AS_OF).new_batches().collect()
     b = intake.Intake(files.repartition(7, "length"), t, AS_OF).new_batches().collect()
     assert sorted(a) == sorted(b)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("fn,sql", [
+    (intake.validate_requests, intake.VALIDATE_REQUESTS_SQL),
+    (intake.create_orders, intake.CREATE_ORDERS_SQL),
+    (intake.create_parts, intake.CREATE_PARTS_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_matches_sql(spark, scale, fn, sql):
+    from tests.conftest import sf_dir
+    from tests.oracle import assert_same, duck
+    assert_same(fn(spark, sf_dir(scale)), duck(sf_dir(scale)), sql)
