@@ -375,3 +375,29 @@ fb AS (SELECT f.*, chain.client_id FROM
        (SELECT *, """ + _BATCH_ID_SQL + """ AS parsed_batch FROM flagged) f
        LEFT JOIN chain ON f.parsed_batch = chain.batch_id)""", "client_id", "records, ").replace(
     "{counts}", _counts_sql("client_id", "records").replace("FROM flagged", "FROM fb"))
+
+
+def run_qc_job(spark: SparkSession, tables: str, out_root: str) -> DataFrame:
+    """QC every keyed record; write one CSV folder per workbook and the report.
+
+    Fails before writing anything when the records have no CurrentState
+    column.  The export has the 67 QC columns (flags as True, False or empty)
+    and is partitioned by workbook, so each workbook's rows are written by the
+    tasks that hold them - no workbook is gathered into one task.  Returns the
+    per-workbook report, which is also written.
+    """
+    from formledger.schemas import QC_EXPORT_COLUMNS
+    from formledger.sources.sinks import fixed_columns, new_version, write_csv
+
+    records = _records(spark, tables)
+    require_columns(records, "CurrentState")
+    geo = Geography.load(spark, tables)
+    version = new_version()
+    root = out_root.rstrip("/")
+    flagged = qc_records(records, geo)
+    write_csv(fixed_columns(flagged, [*QC_EXPORT_COLUMNS, "source_file"]),
+              f"{root}/qc_export/v={version}", partition_by=["source_file"])
+    report = qc_report_from(qc_counts_from(flag_records(
+        records.select("source_file", *_FLAG_INPUTS), geo)))
+    report.write.mode("errorifexists").parquet(f"{root}/qc_report/v={version}")
+    return spark.read.parquet(f"{root}/qc_report/v={version}")

@@ -197,8 +197,16 @@ def return_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_returns(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
-    """The next version of ledger_batches after applying every accepted workbook."""
-    return _load(spark, tables).next_ledger(as_of)
+    """Process all returned workbooks and return the next ledger_batches version.
+
+    Runs the whole job (rejects, exports, ledger version) into a new folder
+    under the session's shared checkpoint folder; use ``run_returns_job`` to
+    keep a ledger folder across runs.
+    """
+    from formledger.session import shared_dir
+    from formledger.sources.sinks import new_version
+    root = f"{shared_dir(spark).rstrip('/')}/formledger-returns-{new_version()}"
+    return run_returns_job(spark, tables, root, as_of)[1]
 
 
 def billing_after_returns(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
@@ -271,3 +279,57 @@ FROM ledger_batches b LEFT JOIN latest l ON b.idbatches = l.batch_id"""
 
 BILLING_AFTER_RETURNS_SQL = REPORT_SQL_TEMPLATE.format(lines=BILLING_LINES_SQL.replace(
     "JOIN ledger_batches b", f"JOIN ({RUN_RETURNS_SQL}) b"))
+
+
+def rejected_rows(r: Returns) -> DataFrame:
+    """The bad rows of rejected workbooks: unreadable or unknown batch ids.
+
+    Bad (workbook, batch) pairs are few and small; records meet them through a
+    broadcast or salted join, so a rejected workbook full of one hot batch does
+    not land on one task.
+    """
+    bad = (r.resolved.filter(~F.col("known"))
+           .select("source_file", F.coalesce(F.col("batch_id"), F.lit(-1)).alias("_k")))
+    recs = r.records.withColumn("_k", F.coalesce(parse_batch_id(F.col("Batch_ID")), F.lit(-1)))
+    return skew_safe_join(recs, bad, ["source_file", "_k"], row_id=["source_file", "row_no"]).drop("_k")
+
+
+def run_returns_job(spark: SparkSession, tables: str, out_root: str, as_of=None,
+                    with_qc: bool = False) -> tuple[str, DataFrame]:
+    """Apply every returned workbook; returns (version, the new ledger_batches).
+
+    Writes, under ``out_root``: the rejected workbooks and their bad rows, one
+    export CSV folder per accepted workbook (Batch_Name first and the vendor's
+    columns, or with ``with_qc`` the 69-column QC export), then the next
+    ledger_batches version, sorted by id, and publishes it last.  The version
+    read is never overwritten; a rerun after a stop starts again from the last
+    published version and, since counts overwrite, gives the same ledger.
+    """
+    from formledger.plans import qc
+    from formledger.schemas import RETURNS_QC_EXPORT_COLUMNS
+    from formledger.sources.sinks import LedgerStore, fixed_columns, new_version, write_csv
+
+    t = Tables(spark, tables)
+    store = LedgerStore(spark, out_root)
+    batches = store.read("ledger_batches", base=t("ledger_batches"))
+    records = t("keyed_records")
+    if with_qc:
+        qc.require_columns(records, "CurrentState")
+    r = Returns(records, batches)
+    version = new_version()
+    store.write(r.rejects(), "returns_rejects", version)
+    store.write(rejected_rows(r), "returns_rejected_rows", version)
+    cols = [c for c in records.columns if c not in ("source_file", "received_at", "row_no")]
+    named = r.named_records(cols).drop("_bid")
+    if with_qc:
+        export = qc.qc_records(named, qc.Geography.load(spark, tables))
+        header = RETURNS_QC_EXPORT_COLUMNS
+    else:
+        export = named
+        header = ["Batch_Name", *cols]
+    ordered = fixed_columns(export, [*header, "source_file"])
+    write_csv(ordered, store.path("returns_export", version), partition_by=["source_file"])
+    store.write(r.next_ledger(as_of), "ledger_batches", version, sort_by=["idbatches"])
+    store.publish(version, ["returns_rejects", "returns_rejected_rows", "ledger_batches"],
+                  note="returns")
+    return version, spark.read.parquet(store.path("ledger_batches", version))

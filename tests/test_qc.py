@@ -120,3 +120,15 @@ def test_counts_laws(spark, sf001):
         assert r.CIS == 0
     for r in qc.qc_report(spark, sf001).collect():
         assert r.valid <= r.included
+
+
+def test_qc_job_writes_export_and_report(spark, sf001, tmp_out):
+    import glob
+    from formledger.schemas import QC_EXPORT_COLUMNS
+    report = qc.run_qc_job(spark, sf001, tmp_out)
+    assert sorted(report.collect()) == sorted(qc.qc_report(spark, sf001).collect())
+    folder = glob.glob(f"{tmp_out}/qc_export/v=*")[0]
+    export = spark.read.option("header", True).csv(folder)
+    assert export.columns == [*QC_EXPORT_COLUMNS, "source_file"]
+    assert export.count() == spark.read.parquet(f"{sf001}/keyed_records.parquet").count()
+    assert {r.CIS for r in export.select("CIS").distinct().collect()} == {None}

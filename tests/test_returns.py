@@ -108,3 +108,31 @@ def test_salted_lookup_matches_broadcast(spark, sf001):
     b = skew_safe_join(recs, small, ["source_file", "_bid"], row_id=["source_file", "row_no"],
                        max_broadcast_rows=0, salt_buckets=7)
     assert sorted(a.collect()) == sorted(b.select(*a.columns).collect())
+
+
+def test_returns_job(spark, sf001, tmp_out):
+    from formledger.sources.sinks import LedgerStore
+    v1, ledger = returns.run_returns_job(spark, sf001, tmp_out, "2025-01-01")
+    want = returns.Returns(spark.read.parquet(f"{sf001}/keyed_records.parquet"),
+                           spark.read.parquet(f"{sf001}/ledger_batches.parquet")).next_ledger("2025-01-01")
+    assert sorted(ledger.collect()) == sorted(want.collect())
+    store = LedgerStore(spark, tmp_out)
+    export = spark.read.option("header", True).csv(store.path("returns_export", v1))
+    assert export.columns[0] == "Batch_Name"
+    accepted = returns._load(spark, sf001).named_records([]).count()
+    assert export.count() == accepted
+    bad = spark.read.parquet(store.path("returns_rejected_rows", v1))
+    rej = {r.source_file: r.bad_rows for r in store.read("returns_rejects").collect()}
+    assert bad.count() == sum(rej.values())
+    # a second run over the published version changes nothing
+    v2, again = returns.run_returns_job(spark, sf001, tmp_out, "2025-01-01")
+    assert v2 > v1 and sorted(again.collect()) == sorted(ledger.collect())
+
+
+def test_returns_job_with_qc_export(spark, sf001, tmp_out):
+    from formledger.schemas import RETURNS_QC_EXPORT_COLUMNS
+    from formledger.sources.sinks import LedgerStore
+    v, _ = returns.run_returns_job(spark, sf001, tmp_out, "2025-01-01", with_qc=True)
+    export = spark.read.option("header", True).csv(LedgerStore(spark, tmp_out).path("returns_export", v))
+    assert export.columns == [*RETURNS_QC_EXPORT_COLUMNS, "source_file"]
+    assert set(r.ICS for r in export.select("ICS").distinct().collect()) <= {"True", "False", None}
