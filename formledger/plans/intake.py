@@ -395,7 +395,8 @@ LEDGER_TABLES = ["ledger_clients", "ledger_projects", "ledger_orders", "ledger_t
 
 
 def run_intake_job(spark: SparkSession, tables: str, out_root: str, as_of=None,
-                   vendor_root: str = "outbound") -> tuple[str, DataFrame]:
+                   vendor_root: str = "outbound",
+                   files: DataFrame | None = None) -> tuple[str, DataFrame]:
     """Register every drop not yet registered under ``out_root``; returns (version, new batches).
 
     Reads the base ledger from ``tables`` plus every run already published
@@ -403,14 +404,15 @@ def run_intake_job(spark: SparkSession, tables: str, out_root: str, as_of=None,
     parts and batches (batches gain ``original_filename``), the rename
     manifest, one Batch ID / Batch Name CSV folder per paper drop, the per-drop
     summary and the intake log, then publishes them together.  Existing ledger
-    rows are never rewritten.  After a stop nothing of the stopped run is
+    rows are never rewritten.  ``files`` replaces the landing table when given.  After a stop nothing of the stopped run is
     published, so a rerun registers exactly the drops no published run holds.
     """
     t = Tables(spark, tables)
     store = LedgerStore(spark, out_root)
     ledger = {n: store.read(n, base=t(n)) for n in LEDGER_TABLES}
     done = store.read("intake_log")
-    run = Intake(inbound_files(spark, tables, "path", "content"), ledger, as_of, skip_drops=done)
+    landing = files if files is not None else inbound_files(spark, tables, "path", "content")
+    run = Intake(landing.select("path", "content"), ledger, as_of, skip_drops=done)
     version = new_version()
     store.write(run.registered(), "intake_batches", version, sort_by=["idbatches"])
     batches = spark.read.parquet(store.path("intake_batches", version))

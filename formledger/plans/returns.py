@@ -74,10 +74,14 @@ def workbook_status(resolved: DataFrame) -> DataFrame:
 class Returns:
     """The returns computation over one set of records and one batch ledger."""
 
-    def __init__(self, records: DataFrame, batches: DataFrame):
+    def __init__(self, records: DataFrame | None, batches: DataFrame,
+                 pairs: DataFrame | None = None):
+        """``pairs`` (from ``workbook_batch_counts``) may be given instead of records,
+        e.g. when a stream keeps them as running state."""
         self.records = records
         self.batches = batches
-        self.resolved = resolve_batches(workbook_batch_counts(records), batches)
+        counted = pairs if pairs is not None else workbook_batch_counts(records)
+        self.resolved = resolve_batches(counted, batches)
         self.status = workbook_status(self.resolved)
 
     def accepted_pairs(self) -> DataFrame:
