@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formledger.functions.text import utf8_lines
@@ -28,10 +28,16 @@ def landing_folder(spark: SparkSession, root: str) -> DataFrame:
     ``binaryFile`` skips hidden files (names starting with '.' or '_'); pass a
     listing table instead when those must count.
     """
-    tail = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/", root.rstrip("/"))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    relative = F.regexp_extract(F.col("path"), r"^.*?\Q" + tail + r"\E/(.*)$", 1)
-    return files.select(relative.alias("path"), "modificationTime", "length", "content")
+    return files.select(relative_to(F.col("path"), root).alias("path"), "modificationTime", "length",
+                        "content")
+
+
+def relative_to(path: Column, root: str) -> Column:
+    """The part of a listed file path below ``root`` (scheme and slashes ignored)."""
+    tail = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/", root.rstrip("/"))
+    rel = F.regexp_extract(path, r"^.*?\Q" + tail + r"\E/(.*)$", 1)
+    return F.when(rel != "", rel).otherwise(path)
 
 
 def file_lines(files: DataFrame, path: str) -> DataFrame:
