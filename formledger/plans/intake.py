@@ -37,7 +37,7 @@ from formledger.schemas import BATCH_ID_BASE
 from formledger.session import shared_dir
 from formledger.sources.inbound import inbound_files, manifest_rows
 from formledger.sources.sinks import LedgerStore, new_version, write_csv
-from formledger.sources.tables import Tables
+from formledger.sources.tables import Tables, spread
 
 REQUEST_FIELDS = ["client_id", "order_id", "form_type_id", "state", "rush", "van", "match", "quad",
                   "method"]
@@ -83,7 +83,7 @@ def file_index(files: DataFrame, checkpoint: bool = True) -> DataFrame:
             .when(rest == "manifest.csv", F.lit("manifest"))
             .when(F.startswith(rest, F.lit("scans/")), F.lit("scan"))
             .otherwise(F.lit("other")))
-    staged = files.select("path", "content").select(
+    staged = spread(files.select("path", "content")).select(
         "path", drop.alias("drop"), kind.alias("kind"), rest.alias("_rest"), "content"
     ).filter(F.col("drop") != "")
     is_scan = F.col("kind") == "scan"

@@ -20,7 +20,7 @@ from formledger.plans.geography import (COUNTY_CODES_SQL, ZIP_LOOKUP_SQL, county
                                         county_lines_from, zip_lookup_from)
 from formledger.schemas import COMBINED_FIELDS, QC_CHECKS, QC_FLAGS
 from formledger.sources.inbound import inbound_files
-from formledger.sources.tables import Tables
+from formledger.sources.tables import Tables, spread
 
 KEY = ["source_file", "row_no"]
 
@@ -158,8 +158,8 @@ def qc_records(records: DataFrame, geo: Geography) -> DataFrame:
     return flagged.select("*", *combined_field_columns(records))
 
 
-def _records(spark: SparkSession, tables: str) -> DataFrame:
-    return Tables(spark, tables)("keyed_records")
+def _records(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    return spread(Tables(spark, tables)("keyed_records", *columns))
 
 
 def run_qc_from(records: DataFrame, geo: Geography) -> DataFrame:
@@ -189,7 +189,7 @@ def qc_counts_from(flagged: DataFrame) -> DataFrame:
 
 def qc_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per returned workbook: rows, and rows on which each of the fifteen flags is true."""
-    records = _records(spark, tables).select("source_file", *_FLAG_INPUTS)
+    records = _records(spark, tables, "source_file", *_FLAG_INPUTS)
     return qc_counts_from(flag_records(records, Geography.load(spark, tables)))
 
 
@@ -206,7 +206,7 @@ def qc_report_from(counts: DataFrame) -> DataFrame:
 
 def qc_report(spark: SparkSession, tables: str) -> DataFrame:
     """Seven included-versus-valid check pairs per returned workbook."""
-    records = _records(spark, tables).select("source_file", *_FLAG_INPUTS)
+    records = _records(spark, tables, "source_file", *_FLAG_INPUTS)
     return qc_report_from(qc_counts_from(flag_records(records, Geography.load(spark, tables))))
 
 
@@ -217,7 +217,7 @@ _FLAG_INPUTS = ["CurrentState", "CurrentZip", "MailingState", "MailingZip", "Pre
 
 def batch_flag_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per parsed batch id (NULL is one group): records and flag counts."""
-    records = _records(spark, tables).select("Batch_ID", *_FLAG_INPUTS)
+    records = _records(spark, tables, "Batch_ID", *_FLAG_INPUTS)
     flagged = flag_records(records, Geography.load(spark, tables))
     return flag_counts(flagged, [parse_batch_id(F.col("Batch_ID")).alias("batch_id")], "records")
 

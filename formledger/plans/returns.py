@@ -25,7 +25,7 @@ from formledger.functions.ids import parse_batch_id
 from formledger.operators.joins import skew_safe_join
 from formledger.plans.billing import BILLING_LINES_SQL, REPORT_SQL_TEMPLATE, billing_report_for_batches
 from formledger.schemas import SHEET_COLUMNS
-from formledger.sources.tables import Tables
+from formledger.sources.tables import Tables, spread
 
 LEDGER_BATCH_COLUMNS = [
     "idbatches", "parts_idparts", "client_filename", "vendor_filename", "initial_item_count",
@@ -138,7 +138,7 @@ class Returns:
 def _load(spark: SparkSession, tables: str, record_columns: list[str] | None = None) -> Returns:
     t = Tables(spark, tables)
     cols = ["source_file", "received_at", "row_no", "Batch_ID", *(record_columns or [])]
-    return Returns(t("keyed_records", *dict.fromkeys(cols)), t("ledger_batches"))
+    return Returns(spread(t("keyed_records", *dict.fromkeys(cols))), t("ledger_batches"))
 
 
 def attach_batch_name(spark: SparkSession, tables: str) -> DataFrame:
@@ -316,7 +316,7 @@ def run_returns_job(spark: SparkSession, tables: str, out_root: str, as_of=None,
     t = Tables(spark, tables)
     store = LedgerStore(spark, out_root)
     batches = store.read("ledger_batches", base=t("ledger_batches"))
-    records = t("keyed_records")
+    records = spread(t("keyed_records"))
     if with_qc:
         qc.require_columns(records, "CurrentState")
     r = Returns(records, batches)

@@ -33,3 +33,17 @@ class Tables:
 
     def __call__(self, name: str, *columns: str) -> DataFrame:
         return read_table(self.spark, self.root, name, list(columns) if columns else None)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A table stored as one small file is read by one task however many cores
+    there are.  When a scan yields fewer partitions than that, a round-robin
+    repartition spreads the rows; on large tables, which already split into
+    many partitions, this returns the scan unchanged and adds no shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
