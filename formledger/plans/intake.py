@@ -385,6 +385,11 @@ def intake_summary(spark: SparkSession, tables: str) -> DataFrame:
     return Intake.load(spark, tables).summary()
 
 
+def batch_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Per paper batch: the ten-digit Batch ID and Batch Name sent to the vendor."""
+    return Intake.load(spark, tables).paper_manifests()
+
+
 def batch_id_collisions(spark: SparkSession, tables: str) -> DataFrame:
     """New batch ids that already exist in the ledger."""
     return Intake.load(spark, tables).collisions()

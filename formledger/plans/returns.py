@@ -40,6 +40,34 @@ def as_of_date(as_of: datetime.date | str | None) -> Column:
     return F.lit(as_of).cast("date")
 
 
+class NoBatchColumn(ValueError):
+    """The records have no column naming their batch."""
+
+
+def select_batch_column(columns: list[str], explicit: str | None = None) -> str:
+    """The column holding each record's batch id.
+
+    An explicit name wins; otherwise ``Batch_ID``; otherwise the leftmost
+    column whose name contains "batch" in any case.  No such column is an error.
+    """
+    if explicit is not None:
+        if explicit not in columns:
+            raise NoBatchColumn(f"records have no column {explicit!r}")
+        return explicit
+    if "Batch_ID" in columns:
+        return "Batch_ID"
+    for name in columns:
+        if "batch" in name.lower():
+            return name
+    raise NoBatchColumn("records have no column whose name contains 'batch'")
+
+
+def with_batch_cell(records: DataFrame, batch_column: str | None = None) -> DataFrame:
+    """Records with their batch id cell available as ``Batch_ID``."""
+    name = select_batch_column(records.columns, batch_column)
+    return records if name == "Batch_ID" else records.withColumnRenamed(name, "Batch_ID")
+
+
 def workbook_batch_counts(records: DataFrame) -> DataFrame:
     """Rows per (workbook, parsed batch id); unparsable ids form the NULL batch.
 
@@ -285,6 +313,50 @@ BILLING_AFTER_RETURNS_SQL = REPORT_SQL_TEMPLATE.format(lines=BILLING_LINES_SQL.r
     "JOIN ledger_batches b", f"JOIN ({RUN_RETURNS_SQL}) b"))
 
 
+def rejected_rows_with_reason(r: Returns) -> DataFrame:
+    """(source_file, row_no, Batch_ID, reason) for every bad row of a rejected workbook.
+
+    reason is ``unreadable`` when the cell does not parse as a batch id and
+    ``unknown_batch`` when it names no ledger batch.
+    """
+    bad = rejected_rows(r)
+    parsed = parse_batch_id(F.col("Batch_ID"))
+    return bad.select("source_file", "row_no", "Batch_ID",
+                      F.when(parsed.isNull(), F.lit("unreadable")).otherwise(F.lit("unknown_batch"))
+                      .alias("reason"))
+
+
+def returns_rejected_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """The rows that keep each rejected workbook from being applied, with the reason."""
+    return rejected_rows_with_reason(_load(spark, tables))
+
+
+def duplicate_keyings_from(records: DataFrame) -> DataFrame:
+    """Rows that repeat an earlier row of the same workbook in every sheet column.
+
+    A form keyed twice is returned twice and counted twice.  Each row's sheet
+    values are reduced to a digest; groups are counted with a partial
+    aggregation, and rows are matched back to their group through a
+    size-checked or salted join, so one huge group never lands on one task.
+    """
+    cols = [c for c in SHEET_COLUMNS if c in records.columns]
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    keyed = records.select("source_file", "row_no", "Batch_ID", digest.alias("_digest"))
+    groups = (keyed.groupBy("source_file", "_digest")
+              .agg(F.min("row_no").alias("first_row_no"), F.count(F.lit(1)).alias("copies"))
+              .filter("copies > 1"))
+    joined = skew_safe_join(keyed, groups, ["source_file", "_digest"], row_id=["source_file", "row_no"])
+    return joined.filter(F.col("row_no") > F.col("first_row_no")).select(
+        "source_file", "row_no", "first_row_no", "copies",
+        parse_batch_id(F.col("Batch_ID")).alias("batch_id"))
+
+
+def duplicate_keyings(spark: SparkSession, tables: str) -> DataFrame:
+    """Forms keyed twice or more in one returned workbook."""
+    records = spread(Tables(spark, tables)("keyed_records", "source_file", "row_no", *SHEET_COLUMNS))
+    return duplicate_keyings_from(records)
+
+
 def rejected_rows(r: Returns) -> DataFrame:
     """The bad rows of rejected workbooks: unreadable or unknown batch ids.
 
@@ -337,3 +409,21 @@ def run_returns_job(spark: SparkSession, tables: str, out_root: str, as_of=None,
     store.publish(version, ["returns_rejects", "returns_rejected_rows", "ledger_batches"],
                   note="returns")
     return version, spark.read.parquet(store.path("ledger_batches", version))
+
+RETURNS_REJECTED_ROWS_SQL = _RETURNS_BASE_SQL + """
+SELECT r.source_file, r.row_no, k.Batch_ID,
+       CASE WHEN r.pb IS NULL THEN 'unreadable' ELSE 'unknown_batch' END AS reason
+FROM recs r JOIN keyed_records k USING (source_file, row_no)
+JOIN status s ON r.source_file = s.source_file AND s.bad_rows > 0
+WHERE r.pb IS NULL OR r.pb NOT IN (SELECT idbatches FROM ledger_batches)"""
+
+_SHEET_LIST = ", ".join(SHEET_COLUMNS)
+
+DUPLICATE_KEYINGS_SQL = f"""
+WITH g AS (
+  SELECT source_file, row_no, Batch_ID,
+         min(row_no) OVER (PARTITION BY source_file, {_SHEET_LIST}) AS first_row_no,
+         count(*) OVER (PARTITION BY source_file, {_SHEET_LIST}) AS copies
+  FROM keyed_records)
+SELECT source_file, row_no, first_row_no, copies, {PARSED_BATCH_SQL} AS batch_id
+FROM g WHERE row_no > first_row_no"""

@@ -136,3 +136,44 @@ def test_returns_job_with_qc_export(spark, sf001, tmp_out):
     export = spark.read.option("header", True).csv(LedgerStore(spark, tmp_out).path("returns_export", v))
     assert export.columns == [*RETURNS_QC_EXPORT_COLUMNS, "source_file"]
     assert set(r.ICS for r in export.select("ICS").distinct().collect()) <= {"True", "False", None}
+
+
+def test_select_batch_column():
+    assert returns.select_batch_column(["a", "Batch_ID", "batch"]) == "Batch_ID"
+    assert returns.select_batch_column(["a", "Vendor BATCH no", "batch"]) == "Vendor BATCH no"
+    assert returns.select_batch_column(["a", "b"], explicit="b") == "b"
+    with pytest.raises(returns.NoBatchColumn):
+        returns.select_batch_column(["a", "b"])
+
+
+def test_returns_from_decoded_sheet_with_other_batch_header(spark):
+    d = datetime.date(2024, 12, 1)
+    recs = spark.createDataFrame(
+        [("w.xlsx", datetime.datetime(2025, 1, 1), 1, "70000001"),
+         ("w.xlsx", datetime.datetime(2025, 1, 1), 2, "70000001")],
+        "source_file string, received_at timestamp, row_no long, `Vendor Batch` string")
+    batches = _batches(spark, [(70000001, 1, "Box 7", "70000001", None, None, d, d, None)])
+    r = returns.Returns(returns.with_batch_cell(recs), batches)
+    assert [(x.idbatches, x.final_item_count) for x in returns.apply_return_counts_from(r).collect()] \
+        == [(70000001, 2)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("fn,sql", [
+    (returns.returns_rejected_rows, returns.RETURNS_REJECTED_ROWS_SQL),
+    (returns.duplicate_keyings, returns.DUPLICATE_KEYINGS_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_added_queries_match_sql(spark, scale, fn, sql):
+    from tests.conftest import sf_dir
+    assert_same(fn(spark, sf_dir(scale)), duck(sf_dir(scale)), sql)
+
+
+def test_duplicate_keyings_hand_worked(spark):
+    # made-up sheet rows for the test: row 3 repeats row 1, row 4 differs only by NULL vs ''
+    cols = ["Batch_ID", "FirstName", "LastName"]
+    recs = spark.createDataFrame(
+        [("w", 1, "7", "Ann", "Lee"), ("w", 2, "7", "Bo", "Lee"), ("w", 3, "7", "Ann", "Lee"),
+         ("w", 4, "7", "Ann", None), ("w", 5, "7", "Ann", ""), ("v", 1, "7", "Ann", "Lee")],
+        "source_file string, row_no long, " + ", ".join(f"{c} string" for c in cols))
+    got = [tuple(r) for r in returns.duplicate_keyings_from(recs).collect()]
+    assert got == [("w", 3, 1, 2, 7)]
