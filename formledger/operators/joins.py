@@ -6,8 +6,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables at or below this many rows are broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Lookups at or below this many rows are broadcast to every task.  The lookups
+# broadcast here carry a few short columns (well under 200 bytes a row), so the
+# bound keeps a broadcast under about 100 MB.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -25,6 +25,7 @@ from formledger.functions.ids import parse_batch_id
 from formledger.operators.joins import skew_safe_join
 from formledger.plans.billing import BILLING_LINES_SQL, REPORT_SQL_TEMPLATE, billing_report_for_batches
 from formledger.schemas import SHEET_COLUMNS
+from formledger.session import shared_dir
 from formledger.sources.tables import Tables, spread
 
 LEDGER_BATCH_COLUMNS = [
@@ -109,7 +110,10 @@ class Returns:
         self.records = records
         self.batches = batches
         counted = pairs if pairs is not None else workbook_batch_counts(records)
-        self.resolved = resolve_batches(counted, batches)
+        shared_dir(batches.sparkSession)
+        # one row per (workbook, batch): small, and read by every output below,
+        # so it is computed once and kept in the shared checkpoint folder
+        self.resolved = resolve_batches(counted, batches).checkpoint(eager=True)
         self.status = workbook_status(self.resolved)
 
     def accepted_pairs(self) -> DataFrame:
