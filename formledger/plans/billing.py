@@ -7,8 +7,10 @@ office has always billed: same-name clients and same-day orders merge.
 
 All joins are equi-joins between ledger tables.  The dimension tables (clients,
 projects, orders, types, parts) are joined first; ``batches`` is the largest
-table and is joined last, so AQE can broadcast the joined dimensions when their
-runtime size is small and fall back to a sort-merge join when it is not.
+table.  The report sums batches per part before joining, so a part holding a
+third of all batches is one row in the join.  The per-batch lines join every
+batch to the dimensions; Spark broadcasts the dimensions when their size
+allows, and AQE splits a skewed part's partition otherwise.
 """
 
 from __future__ import annotations
@@ -32,6 +34,14 @@ REPORT_COLUMNS = [
 def billing_lines_from(clients: DataFrame, projects: DataFrame, orders: DataFrame,
                        parts: DataFrame, types: DataFrame, batches: DataFrame) -> DataFrame:
     """Join each batch to its part, type, order, project and client (inner joins)."""
+    b = batches.select("idbatches", F.col("parts_idparts").alias("part_id"), "final_item_count")
+    dims = _dimensions(clients, projects, orders, parts, types)
+    return b.join(dims, "part_id").select(*LINE_COLUMNS)
+
+
+def _dimensions(clients: DataFrame, projects: DataFrame, orders: DataFrame, parts: DataFrame,
+                types: DataFrame) -> DataFrame:
+    """One row per part whose order, project, client and type exist."""
     c = clients.select(F.col("idclients").alias("client_id"), F.col("org_name").alias("client"))
     p = projects.select(F.col("idprojects").alias("project_id"),
                         F.col("clients_idclients").alias("client_id"))
@@ -41,9 +51,23 @@ def billing_lines_from(clients: DataFrame, projects: DataFrame, orders: DataFram
                       F.col("types_idtypes").alias("type_id"))
     t = types.select(F.col("idtypes").alias("type_id"), "type_name",
                      F.col("cost_rate").alias("rate"), F.col("cost_to_noi").alias("cost"))
-    b = batches.select("idbatches", F.col("parts_idparts").alias("part_id"), "final_item_count")
-    dims = (c.join(p, "client_id").join(o, "project_id").join(pt, "order_id").join(t, "type_id"))
-    return b.join(dims, "part_id").select(*LINE_COLUMNS)
+    return c.join(p, "client_id").join(o, "project_id").join(pt, "order_id").join(t, "type_id")
+
+
+def billing_report_by_part(clients: DataFrame, projects: DataFrame, orders: DataFrame,
+                           parts: DataFrame, types: DataFrame, batches: DataFrame) -> DataFrame:
+    """The report with batches summed per part before any join.
+
+    Every line of a part shares its order, type and price, so summing the
+    batches of each part first (a partial-then-final aggregation, safe for a
+    part holding a third of all batches) leaves one row per part to join with
+    the ledger dimensions.  The result equals ``billing_report_from`` over the
+    per-batch lines.
+    """
+    per_part = batches.groupBy(F.col("parts_idparts").alias("part_id")).agg(
+        F.sum(F.col("final_item_count").cast("long")).alias("final_item_count"))
+    lines = per_part.join(_dimensions(clients, projects, orders, parts, types), "part_id")
+    return billing_report_from(lines)
 
 
 def billing_report_from(lines: DataFrame) -> DataFrame:
@@ -101,8 +125,7 @@ def billing_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def billing_report(spark: SparkSession, tables: str) -> DataFrame:
     """Item count, revenue and cost per client, type, order date and rate, by date."""
-    lines = billing_lines_from(**_ledger_frames(Tables(spark, tables)))
-    return sort_billing_report(billing_report_from(lines))
+    return sort_billing_report(billing_report_by_part(**_ledger_frames(Tables(spark, tables))))
 
 
 def latest_projects_from(clients: DataFrame, projects: DataFrame) -> DataFrame:
@@ -121,14 +144,13 @@ def billing_report_migrated(spark: SparkSession, tables: str) -> DataFrame:
     latest = latest_projects_from(frames["clients"], frames["projects"])
     frames["projects"] = latest.select(F.col("project_id").alias("idprojects"),
                                        F.col("client_id").alias("clients_idclients"))
-    lines = billing_lines_from(**frames)
-    return sort_billing_report(billing_report_from(lines))
+    return sort_billing_report(billing_report_by_part(**frames))
 
 
 def billing_report_for_batches(spark: SparkSession, tables: str, batches: DataFrame) -> DataFrame:
     """The report over another version of the batch ledger (e.g. after returns)."""
-    lines = billing_lines_from(**_ledger_frames(Tables(spark, tables), batches=batches))
-    return sort_billing_report(billing_report_from(lines))
+    return sort_billing_report(billing_report_by_part(
+        **_ledger_frames(Tables(spark, tables), batches=batches)))
 
 
 # Reference SQL for the report, written for DuckDB over the ledger tables.

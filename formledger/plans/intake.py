@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formledger.functions.ids import digits_or_null, file_extension, vendor_filename
+from formledger.operators.joins import bounded_broadcast
 from formledger.operators.keys import prefix_sums, sequential_ids
 from formledger.operators.pdf import page_count
 from formledger.plans.billing import latest_projects_from
@@ -267,10 +268,8 @@ class Intake:
         files = self.scans().select("drop", "path", "relpath", "extension", "pages")
         ranked = sequential_ids(files, ["drop", "relpath"], "_g", start=0)
         first = ranked.groupBy("drop").agg(F.min("_g").alias("_g0"))
-        ranges = self.id_ranges().select("drop", "start_id")
-        parts = self.new_parts().select("drop", "idpieces")
         ident = (F.col("start_id") + F.col("_g") - F.col("_g0")).alias("idbatches")
-        joined = ranked.join(first, "drop").join(ranges, "drop").join(parts, "drop")
+        joined = ranked.join(bounded_broadcast(first.join(self._drop_keys(), "drop")), "drop")
         return joined.select(
             "drop", "path", ident, F.col("idpieces").alias("parts_idparts"),
             F.col("relpath").alias("client_filename"), F.col("relpath").alias("original_filename"),
@@ -282,16 +281,24 @@ class Intake:
 
     def physical_batches(self) -> DataFrame:
         rows = self.manifest_entries()
-        ranges = self.id_ranges().select("drop", "start_id")
-        parts = self.new_parts().select("drop", "idpieces")
         ident = (F.col("start_id") + F.col("row_no") - 1).alias("idbatches")
-        return rows.join(ranges, "drop").join(parts, "drop").select(
+        return rows.join(bounded_broadcast(self._drop_keys()), "drop").select(
             "drop", ident, F.col("idpieces").alias("parts_idparts"),
             F.col("batch_name").alias("client_filename"), F.col("batch_name").alias("original_filename")
         ).select("drop", "idbatches", "parts_idparts", "client_filename", "original_filename",
                  F.col("idbatches").cast("string").alias("vendor_filename"),
                  F.lit(None).cast("int").alias("initial_item_count"), *self._stamps())
 
+    def _drop_keys(self) -> DataFrame:
+        """(drop, start_id, idpieces): one row per accepted drop.
+
+        The batch rows of a drop meet this through a size-checked broadcast, so
+        a drop holding a third of all files is not one task of a shuffle join.
+        """
+        ranges = self.id_ranges().select("drop", "start_id")
+        parts = self.new_parts().select("drop", "idpieces")
+        return ranges.join(parts, "drop")
+
     def _stamps(self) -> list[Column]:
         day = as_of_date(self.as_of)
         return [F.lit(None).cast("int").alias("final_item_count"), day.alias("submission_date"),

@@ -69,3 +69,13 @@ def test_report_hand_worked(spark):
 def test_report_is_sorted_by_date(spark, sf001):
     dates = [r.order_date for r in billing.billing_report(spark, sf001).collect()]
     assert dates == sorted(dates)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_report_by_part_equals_report_over_lines(spark, scale):
+    from tests.conftest import sf_dir
+    from formledger.sources.tables import Tables
+    frames = billing._ledger_frames(Tables(spark, sf_dir(scale)))
+    by_part = billing.billing_report_by_part(**frames).collect()
+    by_line = billing.billing_report_from(billing.billing_lines_from(**frames)).collect()
+    assert sorted(by_part, key=repr) == sorted(by_line, key=repr)
