@@ -158,3 +158,78 @@ def test_matches_sql(spark, scale, fn, sql):
     from tests.conftest import sf_dir
     from tests.oracle import assert_same, duck
     assert_same(fn(spark, sf_dir(scale)), duck(sf_dir(scale)), sql)
+
+
+def _pdf(pages: int) -> bytes:
+    kids = " ".join(f"{3 + i} 0 R" for i in range(pages))
+    body = [b"%PDF-1.4\n", b"1 0 obj\n<< /Type /Catalog /Pages 2 0 R >>\nendobj\n",
+            f"2 0 obj\n<< /Type /Pages /Kids [{kids}] /Count {pages} >>\nendobj\n".encode()]
+    body += [f"{3 + i} 0 obj\n<< /Type /Page /Parent 2 0 R >>\nendobj\n".encode() for i in range(pages)]
+    body.append(b"trailer\n<< /Root 1 0 R >>\n%%EOF\n")
+    return b"".join(body)
+
+
+def _ledger(spark, batches):
+    d = datetime.date(2024, 1, 1)
+    return {
+        "ledger_clients": spark.createDataFrame([(7, "Acme")], "idclients long, org_name string"),
+        "ledger_projects": spark.createDataFrame([(1, 7)], "idprojects long, clients_idclients long"),
+        "ledger_orders": spark.createDataFrame([(1, 1, d)], "idorders long, projects_idprojects long, order_date date"),
+        "ledger_types": spark.createDataFrame([(3, 1)], "idtypes long, projects_idprojects long"),
+        "ledger_parts": spark.createDataFrame([(40, 1, 3)], "idpieces long, orders_idorders long, types_idtypes long"),
+        "ledger_batches": spark.createDataFrame(batches, "idbatches long, parts_idparts long"),
+    }
+
+
+def _landing(spark):
+    # made-up drops for the test: one digital, one paper, one with a bad answer
+    header = "client_id,order_id,form_type_id,state,rush,van,match,quad,method\r\n"
+    files = [
+        ("intake/d1/request.csv", (header + "7,1,3,oh,y,N,n,Y,d\r\n").encode()),
+        ("intake/d1/scans/a/b.PDF", _pdf(3)),
+        ("intake/d1/scans/c", b"no extension"),
+        ("intake/d1/scans/.DS_Store", b""),
+        ("intake/d2/request.csv", (header + "7,0,3,OH,N,N,N,N,P\n").encode()),
+        ("intake/d2/manifest.csv", b'Batch Name,Box Count\n"Box 7, top",2\nBox 7\n'),
+        ("intake/d3/request.csv", (header + "7,1,3,OH,yes,N,N,N,D\n").encode()),
+        ("intake/d4/scans/x.pdf", b""),
+    ]
+    return spark.createDataFrame([(p, bytearray(c)) for p, c in files], "path string, content binary")
+
+
+def test_hand_worked_new_client_space(spark):
+    run = intake.Intake(_landing(spark), _ledger(spark, []), AS_OF)
+    reasons = {r.drop: r.reject_reason for r in run.requests.collect()}
+    assert reasons == {"d1": None, "d2": None, "d3": "bad_answer", "d4": "no_request"}
+    got = {r.idbatches: r for r in run.new_batches().collect()}
+    assert sorted(got) == [70000001, 70000002, 70000003, 70000004, 70000005]
+    assert (got[70000001].client_filename, got[70000001].vendor_filename,
+            got[70000001].initial_item_count) == (".DS_Store", "0070000001.ds_store", 1)
+    assert (got[70000002].client_filename, got[70000002].vendor_filename,
+            got[70000002].initial_item_count) == ("a/b.PDF", "0070000002.pdf", 3)
+    assert got[70000003].vendor_filename == "0070000003"
+    assert (got[70000004].client_filename, got[70000004].vendor_filename) == ("Box 7, top", "70000004")
+    assert got[70000005].initial_item_count is None
+    manifest = {r["Batch Name"]: r["Batch ID"] for r in run.paper_manifests().collect()}
+    assert manifest == {"Box 7, top": "0070000004", "Box 7": "0070000005"}
+    parts = {r.drop: r for r in run.new_parts().collect()}
+    assert parts["d1"].idpieces == 41 and parts["d2"].idpieces == 42
+    assert parts["d2"].orders_idorders == 2 and parts["d1"].orders_idorders == 1
+    assert (parts["d1"].rush, parts["d1"].van, parts["d1"].match, parts["d1"].quad) == (1, 0, 0, 1)
+    pages = {r.path: (r.pages, r.readable) for r in intake.count_pages_from(run.index).collect()}
+    assert pages["intake/d4/scans/x.pdf"] == (1, False)
+    assert pages["intake/d1/scans/c"] == (1, None)
+
+
+def test_hand_worked_project_space_continues(spark):
+    run = intake.Intake(_landing(spark), _ledger(spark, [(70000005, 40)]), AS_OF)
+    ranges = {r.drop: (r.start_id, r.end_id) for r in run.id_ranges().collect()}
+    assert ranges == {"d1": (70000006, 70000008), "d2": (70000009, 70000010)}
+    assert run.collisions().count() == 0
+
+
+def test_hand_worked_collision_in_client_space(spark):
+    # project 1 has no batches, but another client's project holds 70000001
+    ledger = _ledger(spark, [(70000001, 99)])
+    run = intake.Intake(_landing(spark), ledger, AS_OF)
+    assert [(r.drop, r.idbatches) for r in run.collisions().collect()] == [("d1", 70000001)]
