@@ -75,7 +75,7 @@ def file_index(files: DataFrame, checkpoint: bool = True) -> DataFrame:
     dot ('' when none).  A scan with extension ``pdf`` gets its declared page
     count (readable true) or 1 when it does not open (readable false); other
     scans get 1 page (readable NULL).  Only request and manifest files keep
-    their text.
+    their text (UTF-8, a leading byte-order mark dropped).
     """
     path = F.col("path")
     drop = F.regexp_extract(path, r"^intake/([^/]+)/", 1)
@@ -94,7 +94,8 @@ def file_index(files: DataFrame, checkpoint: bool = True) -> DataFrame:
         F.when(is_scan, F.expr("substring(_rest, 7)")).alias("relpath"),
         ext.alias("extension"),
         F.when(is_scan & (ext == "pdf"), F.col("content")).alias("pdf_bytes"),
-        F.when(F.col("kind").isin("request", "manifest"), F.decode("content", "UTF-8")).alias("text"),
+        F.when(F.col("kind").isin("request", "manifest"),
+               F.regexp_replace(F.decode("content", "UTF-8"), "^\uFEFF", "")).alias("text"),
     )
     index = staged.mapInPandas(_index_batches, INDEX_SCHEMA)
     if checkpoint:

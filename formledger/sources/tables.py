@@ -47,3 +47,22 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str, num_partitions: int,
+                    properties: dict[str, str] | None = None,
+                    bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Read a ledger table from a database in ``num_partitions`` parallel key ranges.
+
+    Each task reads one range of the integer primary key ``key``; without
+    ``bounds`` the key's minimum and maximum are fetched first by a one-row
+    query that the database answers.  The JDBC driver for ``url`` must be on
+    the classpath.
+    """
+    props = dict(properties or {})
+    if bounds is None:
+        edge = spark.read.jdbc(url, f"(SELECT min({key}) AS lo, max({key}) AS hi FROM {table}) b",
+                               properties=props).collect()[0]
+        bounds = (int(edge.lo or 0), int(edge.hi or 0))
+    return spark.read.jdbc(url, table, column=key, lowerBound=bounds[0], upperBound=bounds[1] + 1,
+                           numPartitions=num_partitions, properties=props)
