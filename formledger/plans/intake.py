@@ -434,8 +434,9 @@ def run_intake_job(spark: SparkSession, tables: str, out_root: str, as_of=None,
     store.write(run.new_parts().drop("drop"), "ledger_parts", version)
     store.write(batches.drop("drop", "path"), "ledger_batches", version)
     store.write(run.rename_manifest(vendor_root), "rename_manifest", version)
-    write_csv(run.paper_manifests().select("drop", "Batch ID", "Batch Name"),
-              store.path("batch_manifests", version), partition_by=["drop"])
+    write_csv(run.paper_manifests().select("drop", "Batch ID", "Batch Name", "idbatches"),
+              store.path("batch_manifests", version), partition_by=["drop"], order_by="idbatches",
+              keep_order_column=False)
     store.write(run.summary(), "intake_summary", version)
     store.write(run.accepted.select("drop", F.lit(version).alias("version")), "intake_log", version)
     store.publish(version, ["intake_rejects", "rename_manifest", "intake_summary"],

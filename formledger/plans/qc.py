@@ -395,8 +395,9 @@ def run_qc_job(spark: SparkSession, tables: str, out_root: str) -> DataFrame:
     version = new_version()
     root = out_root.rstrip("/")
     flagged = qc_records(records, geo)
-    write_csv(fixed_columns(flagged, [*QC_EXPORT_COLUMNS, "source_file"]),
-              f"{root}/qc_export/v={version}", partition_by=["source_file"])
+    write_csv(fixed_columns(flagged, [*QC_EXPORT_COLUMNS, "source_file"], keep=["row_no"]),
+              f"{root}/qc_export/v={version}", partition_by=["source_file"], order_by="row_no",
+              keep_order_column=False)
     report = qc_report_from(qc_counts_from(flag_records(
         records.select("source_file", *_FLAG_INPUTS), geo)))
     report.write.mode("errorifexists").parquet(f"{root}/qc_report/v={version}")

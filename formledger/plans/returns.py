@@ -379,8 +379,9 @@ def run_returns_job(spark: SparkSession, tables: str, out_root: str, as_of=None,
     """Apply every returned workbook; returns (version, the new ledger_batches).
 
     Writes, under ``out_root``: the rejected workbooks and their bad rows, one
-    export CSV folder per accepted workbook (Batch_Name first and the vendor's
-    columns, or with ``with_qc`` the 69-column QC export), then the next
+    export CSV folder per accepted workbook (Batch_Name first, the vendor's
+    columns, then row_no; or with ``with_qc`` the 69-column QC export), rows in
+    workbook order, then the next
     ledger_batches version, sorted by id, and publishes it last.  The version
     read is never overwritten; a rerun after a stop starts again from the last
     published version and, since counts overwrite, gives the same ledger.
@@ -407,13 +408,15 @@ def run_returns_job(spark: SparkSession, tables: str, out_root: str, as_of=None,
     else:
         export = named
         header = ["Batch_Name", *cols]
-    ordered = fixed_columns(export, [*header, "source_file"])
-    write_csv(ordered, store.path("returns_export", version), partition_by=["source_file"])
+    ordered = fixed_columns(export, [*header, "source_file"], keep=["row_no"])
+    write_csv(ordered, store.path("returns_export", version), partition_by=["source_file"],
+              order_by="row_no", keep_order_column=not with_qc)
     store.write(r.next_ledger(as_of), "ledger_batches", version, sort_by=["idbatches"])
     store.publish(version, ["returns_rejects", "returns_rejected_rows", "ledger_batches"],
                   note="returns")
     return version, spark.read.parquet(store.path("ledger_batches", version))
 
+
 RETURNS_REJECTED_ROWS_SQL = _RETURNS_BASE_SQL + """
 SELECT r.source_file, r.row_no, k.Batch_ID,
        CASE WHEN r.pb IS NULL THEN 'unreadable' ELSE 'unknown_batch' END AS reason

@@ -34,10 +34,11 @@ def flag_text(c: Column) -> Column:
     return F.when(c, F.lit("True")).when(~c, F.lit("False"))
 
 
-def fixed_columns(df: DataFrame, header: list[str]) -> DataFrame:
+def fixed_columns(df: DataFrame, header: list[str], keep: list[str] = ()) -> DataFrame:
     """Select ``header`` in order; missing columns are empty, extra ones dropped.
 
     Boolean columns are printed as True/False; every value becomes text.
+    Columns in ``keep`` follow unchanged (e.g. a row number to order by).
     """
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     cols = []
@@ -48,13 +49,34 @@ def fixed_columns(df: DataFrame, header: list[str]) -> DataFrame:
             cols.append(flag_text(F.col(f"`{name}`")).alias(name))
         else:
             cols.append(F.col(f"`{name}`").cast("string").alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *[F.col(f"`{name}`") for name in keep])
+
+
+# Rows per file of a per-key export: a key's rows are written in chunks of this
+# many consecutive rows, one writer task per chunk.
+EXPORT_CHUNK_ROWS = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
-              mode: str = "errorifexists") -> None:
-    """Write CSV with a header; ``partition_by`` gives one folder per key value."""
-    writer = df.write.mode(mode).options(**CSV_OPTIONS)
+              mode: str = "errorifexists", order_by: str | None = None,
+              chunk_rows: int = EXPORT_CHUNK_ROWS, keep_order_column: bool = True) -> None:
+    """Write CSV with a header; ``partition_by`` gives one folder per key value.
+
+    With ``order_by`` (a row number inside the key), the rows of each key are
+    cut into chunks of ``chunk_rows`` consecutive rows; a chunk goes to one
+    task and its rows are written in order.  A key with few rows is then one
+    file, and a key holding a third of all rows is spread over many tasks and
+    files instead of one.  ``keep_order_column=False`` leaves the row number
+    out of the files.
+    """
+    out = df
+    if partition_by and order_by:
+        chunk = F.floor(F.col(order_by) / F.lit(chunk_rows))
+        out = (out.repartition(*[F.col(c) for c in partition_by], chunk)
+               .sortWithinPartitions(*partition_by, order_by))
+        if not keep_order_column:
+            out = out.drop(order_by)
+    writer = out.write.mode(mode).options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

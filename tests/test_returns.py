@@ -118,7 +118,13 @@ def test_returns_job(spark, sf001, tmp_out):
     assert sorted(ledger.collect()) == sorted(want.collect())
     store = LedgerStore(spark, tmp_out)
     export = spark.read.option("header", True).csv(store.path("returns_export", v1))
-    assert export.columns[0] == "Batch_Name"
+    assert export.columns[0] == "Batch_Name" and export.columns[-2:] == ["row_no", "source_file"]
+    # every file holds its rows in workbook order
+    from pyspark.sql import functions as F
+    files = export.withColumn("_f", F.input_file_name()).withColumn("_i", F.monotonically_increasing_id())
+    for f in files.select("_f").distinct().collect():
+        rows = [int(r.row_no) for r in files.filter(F.col("_f") == f._f).orderBy("_i").collect()]
+        assert rows == sorted(rows)
     accepted = returns._load(spark, sf001).named_records([]).count()
     assert export.count() == accepted
     bad = spark.read.parquet(store.path("returns_rejected_rows", v1))
