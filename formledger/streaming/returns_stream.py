@@ -43,7 +43,8 @@ class ReturnsSettler:
         self.as_of = as_of
         self.pairs = EpochTable(spark, f"{root}/pairs", ["source_file", "batch_id"], pair_schema)
         change = T._parse_datatype_string(CHANGE_SCHEMA)
-        self.settled = EpochTable(spark, f"{root}/settled", ["idbatches"], change)  # full per epoch
+        self.settled = EpochTable(spark, f"{root}/settled", ["idbatches"], change,
+                                  full_each_epoch=True)
         self.changes = EpochTable(spark, f"{root}/ledger_changes", ["idbatches"], change)
 
     def settle(self) -> DataFrame:

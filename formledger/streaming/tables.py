@@ -28,26 +28,70 @@ class EpochTable:
     Each micro-batch writes its updated rows to ``<path>/epoch=<id>``, replacing
     that folder if the batch is replayed after a failure, so every epoch lands
     exactly once.  The current content is the newest row of every key.
+
+    Every ``compact_every`` epochs the current content is also written to
+    ``<path>/_compact/epoch=<id>``; reads then start from the newest compacted
+    copy and only the epochs after it, picked by partition pruning, so reading
+    stays proportional to the table, not to the stream's age.  Earlier folders
+    stay where they are.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType,
+                 compact_every: int = 50, full_each_epoch: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
         self.schema = schema
+        self.compact_every = compact_every
+        self.full_each_epoch = full_each_epoch
 
-    def merge(self, updates: DataFrame, epoch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+    @property
+    def _with_epoch(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField("epoch", T.LongType())])
 
-    def history(self) -> DataFrame:
-        with_epoch = T.StructType([*self.schema.fields, T.StructField("epoch", T.LongType())])
+    def _read(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(with_epoch).parquet(self.path)
+            return self.spark.read.schema(self._with_epoch).parquet(path)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], with_epoch)
+                return None
             raise
 
+    @staticmethod
+    def _newest(df: DataFrame | None) -> int | None:
+        if df is None:
+            return None
+        value = df.agg(F.max("epoch").alias("e")).collect()[0].e
+        return int(value) if value is not None else None
+
+    def merge(self, updates: DataFrame, epoch_id: int) -> None:
+        updates.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+        if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
+            self._compact(epoch_id)
+
+    def _compact(self, epoch_id: int) -> None:
+        content = self.snapshot() if self.full_each_epoch else self.current()
+        content.write.mode("overwrite").parquet(f"{self.path}/_compact/epoch={epoch_id}")
+
+    def history(self) -> DataFrame:
+        """Rows of the newest compacted copy (as its epoch) and of every later epoch."""
+        updates = self._read(self.path)
+        compacted = self._read(f"{self.path}/_compact")
+        base = self._newest(compacted)
+        parts = []
+        if base is not None:
+            parts.append(compacted.filter(F.col("epoch") == base))
+            if updates is not None:
+                updates = updates.filter(F.col("epoch") > base)
+        if updates is not None:
+            parts.append(updates)
+        if not parts:
+            return self.spark.createDataFrame([], self._with_epoch)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def current(self) -> DataFrame:
         rest = [c for c in self.schema.fieldNames() if c not in self.keys]
         latest = self.history().groupBy(*self.keys).agg(
@@ -57,5 +101,7 @@ class EpochTable:
     def snapshot(self) -> DataFrame:
         """For tables where every epoch writes the full content: the newest epoch's rows."""
         hist = self.history()
-        newest = hist.agg(F.max("epoch").alias("epoch"))
-        return hist.join(newest, "epoch", "left_semi").select(*self.schema.fieldNames())
+        newest = self._newest(hist)
+        if newest is None:
+            return hist.select(*self.schema.fieldNames())
+        return hist.filter(F.col("epoch") == newest).select(*self.schema.fieldNames())

@@ -63,3 +63,19 @@ def test_intake_stream_registers_every_drop_once(spark, sf001, tmp_out):
         assert sorted(drop_ids) == list(range(min(drop_ids), min(drop_ids) + len(drop_ids)))
     again = intake_stream.run_intake_stream(spark, sf001, tmp_out, "2025-01-01")
     assert again.count() == len(want)
+
+
+def test_epoch_table_compaction_keeps_newest_rows(spark, tmp_out):
+    from pyspark.sql import types as T
+    from formledger.streaming.tables import EpochTable
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = EpochTable(spark, tmp_out + "/t", ["k"], schema, compact_every=3)
+    want = {}
+    for epoch in range(8):
+        rows = [(f"k{epoch % 4}", epoch), ("all", epoch)]
+        table.merge(spark.createDataFrame(rows, schema), epoch)
+        want.update(dict(rows))
+        assert dict((r.k, r.v) for r in table.current().collect()) == want
+    # a replayed epoch replaces its own rows only
+    table.merge(spark.createDataFrame([("all", 70)], schema), 7)
+    assert dict((r.k, r.v) for r in table.current().collect())["all"] == 70
