@@ -12,9 +12,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
-
-import pandas as pd
 
 _ROOT = re.compile(rb"/Root\s+(\d+)\s+(\d+)\s+R")
 _PAGES = re.compile(rb"/Pages\s+(\d+)\s+(\d+)\s+R")
@@ -78,14 +75,3 @@ def page_count(data: bytes | None) -> int | None:
         return None
     count = _COUNT.search(tree)
     return int(count.group(1)) if count else None
-
-
-def count_pages_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas body: (path, content) -> (path, pages, readable)."""
-    for pdf in batches:
-        counts = [page_count(bytes(b) if b is not None else None) for b in pdf["content"]]
-        yield pd.DataFrame({
-            "path": pdf["path"],
-            "pages": pd.array([c if c is not None else 1 for c in counts], dtype="int32"),
-            "readable": pd.array([c is not None for c in counts], dtype="boolean"),
-        })

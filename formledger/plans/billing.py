@@ -25,11 +25,6 @@ LINE_COLUMNS = [
     "type_id", "type_name", "rate", "cost", "final_item_count",
 ]
 
-REPORT_COLUMNS = [
-    "client", "type_name", "order_id", "order_date", "item_count", "rate", "total", "cost",
-    "total_cost",
-]
-
 
 def billing_lines_from(clients: DataFrame, projects: DataFrame, orders: DataFrame,
                        parts: DataFrame, types: DataFrame, batches: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -50,8 +48,3 @@ def shared_dir(spark: SparkSession) -> str:
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, never reused path under the shared folder for one intermediate table."""
-    return f"{shared_dir(spark).rstrip('/')}/formledger-{label}-{uuid.uuid4().hex}"

@@ -86,3 +86,25 @@ def test_row_numbers_follow_file_order(spark, tmp_out, n):
             f.write("Batch_ID,v\n" + "".join(f"{k},{i}\n" for i in range(500)))
     for r in read_records_csv(spark, folder).collect():
         assert int(r.v) == r.row_no - 1
+
+
+def test_landing_folder_lists_relative_paths(spark, tmp_out):
+    from formledger.sources.inbound import landing_folder
+    root = os.path.join(tmp_out, "landing")
+    os.makedirs(os.path.join(root, "intake", "d1", "scans", "week 1"))
+    with open(os.path.join(root, "intake", "d1", "request.csv"), "w") as f:
+        f.write("client_id\n7\n")
+    with open(os.path.join(root, "intake", "d1", "scans", "week 1", "a (copy 1).PDF"), "wb") as f:
+        f.write(b"%PDF-1.4\n")
+    with open(os.path.join(root, "intake", "d1", "scans", ".DS_Store"), "wb") as f:
+        f.write(b"x")
+    got = sorted(r.path for r in landing_folder(spark, root).collect())
+    # the binary file source skips hidden files; pass a listing table when they must count
+    assert got == ["intake/d1/request.csv", "intake/d1/scans/week 1/a (copy 1).PDF"]
+
+
+def test_build_session_settings(spark):
+    from formledger.session import build_session
+    session = build_session()
+    assert session.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert session.conf.get("spark.sql.adaptive.enabled") == "true"

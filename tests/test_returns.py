@@ -1,7 +1,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import Row
 
 from formledger.plans import returns
 from formledger.schemas import SHEET_COLUMNS
