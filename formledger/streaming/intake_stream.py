@@ -1,8 +1,8 @@
 """Registering intake drops continuously as their files land.
 
 The landing table is read as a file stream.  Each micro-batch appends its file
-rows to a landing copy under the state folder (replayed epochs overwrite
-their own folder) and then registers every drop that is ready: its request
+rows to a landing copy under the state folder (a replayed epoch is read once)
+and then registers every drop that is ready: its request
 has landed and no file of the drop is newer than ``settle_seconds`` before the
 newest file seen.  Registration is the batch intake job over the landed
 files, which skips drops an earlier published run already registered, so each
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from formledger.plans.intake import BATCH_OUTPUT, run_intake_job
 from formledger.session import shared_dir
 from formledger.sources.sinks import LedgerStore, new_version
-from formledger.streaming.tables import stream_table
+from formledger.streaming.tables import EpochTable, stream_table
 
 _DROP = r"^intake/([^/]+)/"
 
@@ -43,22 +43,27 @@ def ready_files(landed: DataFrame, settle_seconds: int) -> DataFrame:
 class IntakeRegistrar:
     """foreachBatch body: land the files, then register the drops that are ready."""
 
-    def __init__(self, spark: SparkSession, tables: str, root: str, as_of, settle_seconds: int):
+    def __init__(self, spark: SparkSession, tables: str, root: str, as_of, settle_seconds: int,
+                 schema):
         self.spark = spark
         self.tables = tables
         self.root = root
         self.as_of = as_of
         self.settle_seconds = settle_seconds
+        self.landing = EpochTable(spark, f"{root}/landing", ["path"], schema, compact_every=0)
 
     def landed(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/landing").drop("epoch")
+        return self.landing.rows()
 
     def register(self, settle_seconds: int) -> None:
-        files = ready_files(self.landed(), settle_seconds)
+        landed = self.landed()
+        if landed.limit(1).count() == 0:
+            return
+        files = ready_files(landed, settle_seconds)
         run_intake_job(self.spark, self.tables, f"{self.root}/ledger", self.as_of, files=files)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/landing/epoch={epoch_id}")
+        self.landing.merge(batch, epoch_id)
         self.register(self.settle_seconds)
 
 
@@ -68,7 +73,7 @@ def run_intake_stream(spark: SparkSession, tables: str, state_root: str, as_of=N
     """Run the intake stream into ``state_root``; returns every batch registered so far."""
     root = state_root.rstrip("/")
     files = stream_table(spark, tables, "inbound_files", max_files)
-    registrar = IntakeRegistrar(spark, tables, root, as_of, settle_seconds)
+    registrar = IntakeRegistrar(spark, tables, root, as_of, settle_seconds, files.schema)
     writer = (files.writeStream.foreachBatch(registrar)
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from formledger.sources.sinks import new_version
 from formledger.sources.tables import table_path
 
 
@@ -23,17 +24,19 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 class EpochTable:
-    """Keyed rows kept up to date by a stream's micro-batches.
-
-    Each micro-batch writes its updated rows to ``<path>/epoch=<id>``, replacing
-    that folder if the batch is replayed after a failure, so every epoch lands
-    exactly once.  The current content is the newest row of every key.
-
-    Every ``compact_every`` epochs the current content is also written to
-    ``<path>/_compact/epoch=<id>``; reads then start from the newest compacted
-    copy and only the epochs after it, picked by partition pruning, so reading
-    stays proportional to the table, not to the stream's age.  Earlier folders
-    stay where they are.
+    """Rows written by a stream's micro-batches, read back exactly once per epoch.
+
+    Each micro-batch writes its rows to a new folder
+    ``<path>/epoch=<id>/attempt=<a>`` and then a commit marker under
+    ``<path>/_commits``.  A replayed batch (after a failure) writes a new
+    attempt; readers take only the newest committed attempt of each epoch, so
+    every epoch counts once and nothing is ever deleted or overwritten.  For
+    keyed tables the current content is the newest row of every key.
+
+    Every ``compact_every`` epochs the current content is also written, the
+    same way, under ``<path>/_compact``; reads then start from the newest
+    compacted copy and only the epochs after it (picked by partition pruning),
+    so reading stays proportional to the table, not to the stream's age.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType,
@@ -46,16 +49,30 @@ class EpochTable:
         self.full_each_epoch = full_each_epoch
 
     @property
-    def _with_epoch(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField("epoch", T.LongType())])
+    def _stored(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField("epoch", T.LongType()),
+                             T.StructField("attempt", T.StringType())])
 
-    def _read(self, path: str) -> DataFrame | None:
+    def _committed(self, root: str) -> DataFrame | None:
+        """Rows of the newest committed attempt of every epoch under ``root``."""
         try:
-            return self.spark.read.schema(self._with_epoch).parquet(path)
+            commits = (self.spark.read.schema("epoch long, attempt string")
+                       .option("recursiveFileLookup", "true").json(f"{root}/_commits"))
+            data = self.spark.read.schema(self._stored).parquet(root)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
             raise
+        newest = commits.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
+        return data.join(newest, ["epoch", "attempt"], "left_semi").drop("attempt")
+
+    def _write(self, rows: DataFrame, root: str, epoch_id: int) -> None:
+        attempt = new_version()
+        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
+            f"{root}/epoch={epoch_id}/attempt={attempt}")
+        marker = self.spark.createDataFrame([(epoch_id, attempt)], "epoch long, attempt string")
+        marker.coalesce(1).write.mode("errorifexists").json(
+            f"{root}/_commits/{epoch_id}-{attempt}")
 
     @staticmethod
     def _newest(df: DataFrame | None) -> int | None:
@@ -65,19 +82,16 @@ class EpochTable:
         return int(value) if value is not None else None
 
     def merge(self, updates: DataFrame, epoch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+        self._write(updates, self.path, epoch_id)
         if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
-            self._compact(epoch_id)
-
-    def _compact(self, epoch_id: int) -> None:
-        content = self.snapshot() if self.full_each_epoch else self.current()
-        content.write.mode("overwrite").parquet(f"{self.path}/_compact/epoch={epoch_id}")
+            content = self.snapshot() if self.full_each_epoch else self.current()
+            self._write(content, f"{self.path}/_compact", epoch_id)
 
     def history(self) -> DataFrame:
         """Rows of the newest compacted copy (as its epoch) and of every later epoch."""
-        updates = self._read(self.path)
-        compacted = self._read(f"{self.path}/_compact")
+        compacted = self._committed(f"{self.path}/_compact")
         base = self._newest(compacted)
+        updates = self._committed(self.path)
         parts = []
         if base is not None:
             parts.append(compacted.filter(F.col("epoch") == base))
@@ -86,7 +100,8 @@ class EpochTable:
         if updates is not None:
             parts.append(updates)
         if not parts:
-            return self.spark.createDataFrame([], self._with_epoch)
+            return self.spark.createDataFrame(
+                [], T.StructType([*self.schema.fields, T.StructField("epoch", T.LongType())]))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -105,3 +120,7 @@ class EpochTable:
         if newest is None:
             return hist.select(*self.schema.fieldNames())
         return hist.filter(F.col("epoch") == newest).select(*self.schema.fieldNames())
+
+    def rows(self) -> DataFrame:
+        """Every committed row of every epoch, for append-only tables."""
+        return self.history().select(*self.schema.fieldNames())
