@@ -79,3 +79,13 @@ def test_epoch_table_compaction_keeps_newest_rows(spark, tmp_out):
     # a replayed epoch replaces its own rows only
     table.merge(spark.createDataFrame([("all", 70)], schema), 7)
     assert dict((r.k, r.v) for r in table.current().collect())["all"] == 70
+
+
+def test_returns_stream_resumes_without_double_counting(spark, split_tables, tmp_out):
+    first = returns_stream.run_returns_stream(spark, split_tables, tmp_out, "2025-01-01", max_files=2)
+    before = sorted(first.settled.snapshot().collect())
+    again = returns_stream.run_returns_stream(spark, split_tables, tmp_out, "2025-01-01", max_files=2)
+    assert sorted(again.settled.snapshot().collect()) == before
+    pairs = again.pairs.current()
+    want = returns.workbook_batch_counts(spark.read.parquet(f"{split_tables}/keyed_records.parquet"))
+    assert sorted(pairs.collect(), key=repr) == sorted(want.select(*pairs.columns).collect(), key=repr)
