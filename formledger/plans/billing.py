@@ -65,6 +65,31 @@ def billing_report_by_part(clients: DataFrame, projects: DataFrame, orders: Data
     return billing_report_from(lines)
 
 
+def billing_by_client_month_from(clients: DataFrame, projects: DataFrame, orders: DataFrame,
+                                 parts: DataFrame, types: DataFrame, batches: DataFrame) -> DataFrame:
+    """Item count, revenue and cost per client name and calendar month of the order date.
+
+    Batches are summed per part first; each part's count is priced at its own
+    type's rate and cost, exactly, and the products are summed per month.
+    NULL counts are skipped; a month with only NULL counts has NULL totals.
+    """
+    per_part = batches.groupBy(F.col("parts_idparts").alias("part_id")).agg(
+        F.sum(F.col("final_item_count").cast("long")).alias("part_count"))
+    lines = per_part.join(_dimensions(clients, projects, orders, parts, types), "part_id")
+    count = F.col("part_count")
+    return lines.groupBy("client", F.trunc("order_date", "month").alias("month")).agg(
+        F.sum(count).alias("item_count"),
+        F.sum(_exact_product(count, F.col("rate"), 25, 2)).cast("decimal(35,2)").alias("total"),
+        F.sum(_exact_product(count, F.col("cost"), 26, 3)).cast("decimal(36,3)").alias("total_cost"),
+    )
+
+
+def billing_by_client_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue and cost per client and month, the figures invoices are cut from."""
+    return billing_by_client_month_from(**_ledger_frames(Tables(spark, tables))).orderBy(
+        "month", "client")
+
+
 def billing_report_from(lines: DataFrame) -> DataFrame:
     """Group billable lines into the report; money stays exact decimal.
 
@@ -181,3 +206,12 @@ BILLING_REPORT_MIGRATED_SQL = REPORT_SQL_TEMPLATE.format(lines=BILLING_LINES_SQL
     "JOIN (SELECT clients_idclients, max(idprojects) AS idprojects FROM ledger_projects "
     "WHERE clients_idclients IN (SELECT idclients FROM ledger_clients) GROUP BY 1) p "
     "ON p.clients_idclients = c.idclients"))
+
+BILLING_BY_CLIENT_MONTH_SQL = f"""
+WITH lines AS ({BILLING_LINES_SQL})
+SELECT client, CAST(date_trunc('month', order_date) AS DATE) AS month,
+       CAST(sum(final_item_count) AS BIGINT) AS item_count,
+       CAST(sum(CAST(final_item_count * rate AS DECIMAL(25,2))) AS DECIMAL(35,2)) AS total,
+       CAST(sum(CAST(final_item_count * cost AS DECIMAL(26,3))) AS DECIMAL(36,3)) AS total_cost
+FROM lines GROUP BY 1, 2 ORDER BY 2, 1
+"""

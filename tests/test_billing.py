@@ -24,6 +24,7 @@ def con01(sf01):
     ("latest_part", lookups.latest_part, lookups.LATEST_PART_SQL),
     ("latest_project", lookups.latest_project, lookups.LATEST_PROJECT_SQL),
     ("client_batches", lookups.client_batches, lookups.CLIENT_BATCHES_SQL),
+    ("billing_by_client_month", billing.billing_by_client_month, billing.BILLING_BY_CLIENT_MONTH_SQL),
 ])
 def test_matches_sql(spark, sf01, con01, name, fn, sql):
     assert_same(fn(spark, sf01), con01, sql)
@@ -32,6 +33,7 @@ def test_matches_sql(spark, sf01, con01, name, fn, sql):
 @pytest.mark.parametrize("name,fn,sql", [
     ("billing_report", billing.billing_report, billing.BILLING_REPORT_SQL),
     ("client_batches", lookups.client_batches, lookups.CLIENT_BATCHES_SQL),
+    ("billing_by_client_month", billing.billing_by_client_month, billing.BILLING_BY_CLIENT_MONTH_SQL),
 ])
 def test_odd_tables(spark, odd, name, fn, sql):
     assert_same(fn(spark, odd), duck(odd), sql)
