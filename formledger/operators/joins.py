@@ -26,16 +26,26 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return kept
 
 
+# A key with more large-side rows than this is split over several tasks.
+HOT_KEY_ROWS = 1_000_000
+
+
 def skew_safe_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-                   row_id: list[str] | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                   salt_buckets: int = 64) -> DataFrame:
+                   row_id: list[str] | None = None, weight: str | None = None,
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salt_buckets: int = 64,
+                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Join a large, possibly skewed table to a smaller one without a hot task.
 
     When the small side is within the broadcast bound it is broadcast and the
-    large side is never shuffled.  Otherwise each large row gets a salt from a
-    hash of its ``row_id`` columns (deterministic, so a recomputed task sees the
-    same salt) and the small side is repeated once per salt value; a key that
-    holds a third of all rows is then spread over ``salt_buckets`` tasks.
+    large side is never shuffled.  Otherwise the join is a shuffle join in
+    which hot keys are salted: ``weight`` names a column of ``small`` holding
+    the number of large-side rows of each key (the callers know it from their
+    pre-aggregation).  Keys above ``hot_rows`` rows form the hot set; it has at
+    most (large rows / ``hot_rows``) entries, so it is broadcast.  Large rows of
+    a hot key get a salt from a hash of their ``row_id`` columns (deterministic,
+    so a recomputed task sees the same salt) and the small side repeats hot keys
+    once per salt; every other key keeps salt 0 and is not repeated.  Without
+    ``weight`` every key is treated as hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
@@ -43,7 +53,19 @@ def skew_safe_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "
     if kept.count() <= max_broadcast_rows:
         return big.join(F.broadcast(kept), on, how)
     ids = row_id or big.columns
-    salted_big = big.withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in ids]), F.lit(salt_buckets)).cast("int"))
-    salted_small = kept.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    spread_salt = F.pmod(F.xxhash64(*[F.col(c) for c in ids]), F.lit(salt_buckets)).cast("int")
+    all_salts = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+    if weight is None:
+        salted_big = big.withColumn("_salt", spread_salt)
+        salted_small = kept.withColumn("_salt", F.explode(all_salts))
+    else:
+        hot = F.broadcast(kept.filter(F.col(weight) > hot_rows).select(*on).distinct()
+                          .withColumn("_hot", F.lit(True)))
+        salted_big = (big.join(hot, on, "left")
+                      .withColumn("_salt", F.when(F.col("_hot"), spread_salt).otherwise(F.lit(0)))
+                      .drop("_hot"))
+        salted_small = (kept.join(hot, on, "left")
+                        .withColumn("_salt", F.explode(F.when(F.col("_hot"), all_salts)
+                                                       .otherwise(F.array(F.lit(0)))))
+                        .drop("_hot"))
     return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")

@@ -138,7 +138,7 @@ class Returns:
         """(source_file, batch_id, Batch_Name) for accepted workbooks."""
         names = self.batches.select(F.col("idbatches").alias("_bid"),
                                     F.col("client_filename").alias("Batch_Name"))
-        return (self.accepted_pairs().select("source_file", F.col("batch_id").alias("_bid"))
+        return (self.accepted_pairs().select("source_file", F.col("batch_id").alias("_bid"), "records")
                 .join(names, "_bid"))
 
     def named_records(self, columns: list[str]) -> DataFrame:
@@ -151,7 +151,7 @@ class Returns:
         recs = self.records.select("source_file", "row_no", *keep,
                                    parse_batch_id(F.col("Batch_ID")).alias("_bid"))
         return skew_safe_join(recs, self.named_pairs(), ["source_file", "_bid"],
-                              row_id=["source_file", "row_no"])
+                              row_id=["source_file", "row_no"], weight="records").drop("records")
 
     def next_ledger(self, as_of: datetime.date | str | None = None) -> DataFrame:
         """The next ledger_batches version: returned batches get their new count and date."""
@@ -349,7 +349,8 @@ def duplicate_keyings_from(records: DataFrame) -> DataFrame:
     groups = (keyed.groupBy("source_file", "_digest")
               .agg(F.min("row_no").alias("first_row_no"), F.count(F.lit(1)).alias("copies"))
               .filter("copies > 1"))
-    joined = skew_safe_join(keyed, groups, ["source_file", "_digest"], row_id=["source_file", "row_no"])
+    joined = skew_safe_join(keyed, groups, ["source_file", "_digest"], row_id=["source_file", "row_no"],
+                            weight="copies")
     return joined.filter(F.col("row_no") > F.col("first_row_no")).select(
         "source_file", "row_no", "first_row_no", "copies",
         parse_batch_id(F.col("Batch_ID")).alias("batch_id"))
@@ -369,9 +370,10 @@ def rejected_rows(r: Returns) -> DataFrame:
     not land on one task.
     """
     bad = (r.resolved.filter(~F.col("known"))
-           .select("source_file", F.coalesce(F.col("batch_id"), F.lit(-1)).alias("_k")))
+           .select("source_file", F.coalesce(F.col("batch_id"), F.lit(-1)).alias("_k"), "records"))
     recs = r.records.withColumn("_k", F.coalesce(parse_batch_id(F.col("Batch_ID")), F.lit(-1)))
-    return skew_safe_join(recs, bad, ["source_file", "_k"], row_id=["source_file", "row_no"]).drop("_k")
+    return skew_safe_join(recs, bad, ["source_file", "_k"], row_id=["source_file", "row_no"],
+                          weight="records").drop("_k", "records")
 
 
 def run_returns_job(spark: SparkSession, tables: str, out_root: str, as_of=None,

@@ -107,6 +107,10 @@ def test_salted_lookup_matches_broadcast(spark, sf001):
     b = skew_safe_join(recs, small, ["source_file", "_bid"], row_id=["source_file", "row_no"],
                        max_broadcast_rows=0, salt_buckets=7)
     assert sorted(a.collect()) == sorted(b.select(*a.columns).collect())
+    # hot keys only: keys above 20 rows are salted, the rest join unsalted
+    c = skew_safe_join(recs, small, ["source_file", "_bid"], row_id=["source_file", "row_no"],
+                       weight="records", max_broadcast_rows=0, salt_buckets=5, hot_rows=20)
+    assert sorted(a.collect()) == sorted(c.select(*a.columns).collect())
 
 
 def test_returns_job(spark, sf001, tmp_out):
