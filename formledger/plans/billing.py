@@ -9,8 +9,8 @@ All joins are equi-joins between ledger tables.  The dimension tables (clients,
 projects, orders, types, parts) are joined first; ``batches`` is the largest
 table.  The report sums batches per part before joining, so a part holding a
 third of all batches is one row in the join.  The per-batch lines join every
-batch to the dimensions; Spark broadcasts the dimensions when their size
-allows, and AQE splits a skewed part's partition otherwise.
+batch to the dimensions: broadcast when their size allows, otherwise a
+shuffle join that salts the parts with the most batches.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formledger.operators.joins import skew_safe_join
 from formledger.sources.tables import Tables
 
 LINE_COLUMNS = [
@@ -28,10 +29,17 @@ LINE_COLUMNS = [
 
 def billing_lines_from(clients: DataFrame, projects: DataFrame, orders: DataFrame,
                        parts: DataFrame, types: DataFrame, batches: DataFrame) -> DataFrame:
-    """Join each batch to its part, type, order, project and client (inner joins)."""
+    """Join each batch to its part, type, order, project and client (inner joins).
+
+    The dimensions, one row per part, carry each part's batch count, so the
+    join can salt a part holding a third of all batches instead of sending it
+    to one task.
+    """
     b = batches.select("idbatches", F.col("parts_idparts").alias("part_id"), "final_item_count")
-    dims = _dimensions(clients, projects, orders, parts, types)
-    return b.join(dims, "part_id").select(*LINE_COLUMNS)
+    per_part = b.groupBy("part_id").agg(F.count(F.lit(1)).alias("_batches"))
+    dims = _dimensions(clients, projects, orders, parts, types).join(per_part, "part_id")
+    return skew_safe_join(b, dims, ["part_id"], row_id=["idbatches"], weight="_batches").select(
+        *LINE_COLUMNS)
 
 
 def _dimensions(clients: DataFrame, projects: DataFrame, orders: DataFrame, parts: DataFrame,
