@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -36,7 +38,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Lineage cuts (``DataFrame.checkpoint``) and intermediate tables go there, so
     they survive the loss of any executor.  The setting is read from the
-    session and never invented here.
+    session; only a ``local[...]`` session without it gets a fresh local folder,
+    since on one machine that folder is shared by every executor thread.  On a
+    cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,7 +48,10 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        # one machine: a fresh local folder is reachable by every executor thread
+        configured = tempfile.mkdtemp(prefix="formledger-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

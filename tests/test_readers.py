@@ -108,3 +108,37 @@ def test_build_session_settings(spark):
     session = build_session()
     assert session.conf.get("spark.sql.session.timeZone") == "UTC"
     assert session.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+class _Conf(dict):
+    def get(self, key, default=None):
+        return dict.get(self, key, default)
+
+
+class _Context:
+    def __init__(self, master):
+        self.master = master
+        self.dir = None
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def getConf(self):
+        return _Conf()
+
+    def setCheckpointDir(self, path):
+        self.dir = path
+
+
+class _Session:
+    def __init__(self, master):
+        self.sparkContext = _Context(master)
+        self.conf = _Conf()
+
+
+def test_shared_dir_needs_the_setting_on_a_cluster():
+    from formledger.session import shared_dir
+    local = _Session("local[8]")
+    assert os.path.isdir(shared_dir(local)) and local.sparkContext.dir
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(_Session("spark://cluster:7077"))
