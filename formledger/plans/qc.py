@@ -377,6 +377,22 @@ fb AS (SELECT f.*, chain.client_id FROM
     "{counts}", _counts_sql("client_id", "records").replace("FROM flagged", "FROM fb"))
 
 
+def qc_export_from(records: DataFrame, geo: Geography) -> DataFrame:
+    """The 67-column QC export of every record as text, plus source_file and row_no.
+
+    Flags print as True, False or empty; columns the records lack (Batch_Name
+    before returns) are empty; values are otherwise unchanged.
+    """
+    from formledger.schemas import QC_EXPORT_COLUMNS
+    from formledger.sources.sinks import fixed_columns
+    return fixed_columns(qc_records(records, geo), QC_EXPORT_COLUMNS, keep=["source_file", "row_no"])
+
+
+def qc_export(spark: SparkSession, tables: str) -> DataFrame:
+    """The QC export rows, as the per-workbook QC CSV files hold them."""
+    return qc_export_from(_records(spark, tables), Geography.load(spark, tables))
+
+
 def run_qc_job(spark: SparkSession, tables: str, out_root: str) -> DataFrame:
     """QC every keyed record; write one CSV folder per workbook and the report.
 

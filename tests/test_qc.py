@@ -132,3 +132,16 @@ def test_qc_job_writes_export_and_report(spark, sf001, tmp_out):
     assert export.columns == [*QC_EXPORT_COLUMNS, "source_file"]
     assert export.count() == spark.read.parquet(f"{sf001}/keyed_records.parquet").count()
     assert {r.CIS for r in export.select("CIS").distinct().collect()} == {None}
+
+
+def test_qc_export_prints_flags_as_text(spark, sf001):
+    from formledger.schemas import QC_EXPORT_COLUMNS
+    export = qc.qc_export(spark, sf001)
+    assert export.columns == [*QC_EXPORT_COLUMNS, "source_file", "row_no"]
+    flags = {(r.source_file, r.row_no): r for r in qc.run_qc(spark, sf001).collect()}
+    text = {None: None, True: "True", False: "False"}
+    for r in export.collect():
+        f = flags[(r.source_file, r.row_no)]
+        assert r.Batch_Name is None
+        assert all(getattr(r, c) == text[getattr(f, c)] for c in ("ICS", "CZIS", "CZIC", "CIS"))
+        assert r.FullDOB == f.FullDOB
