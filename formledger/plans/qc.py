@@ -9,6 +9,7 @@ Only partial counts cross the network when the flags are summed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +83,8 @@ class Geography:
     @classmethod
     def from_files(cls, files: DataFrame, crosswalk: DataFrame) -> "Geography":
         lines = county_lines_from(files)
-        codes = county_codes_from(lines)
+        # parsed once: the state set, the code check and the ZIP lookup all read it
+        codes = county_codes_from(lines).persist(StorageLevel.MEMORY_AND_DISK)
         states = codes.select("state").where(F.col("state") != "").distinct()
         zips = zip_lookup_from(crosswalk, codes)
         return cls(bounded_broadcast(states), bounded_broadcast(zips))
