@@ -53,6 +53,7 @@ class Migration:
         self.legacy = legacy
         self._users: DataFrame | None = None
         self._addresses: DataFrame | None = None
+        self._written: dict[str, DataFrame] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, tables: str) -> "Migration":
@@ -89,7 +90,7 @@ class Migration:
     # tables keeping legacy ids ------------------------------------------------------
     def contacts(self) -> DataFrame:
         c = self.legacy["ledger_contacts"].alias("c")
-        u = self.users().alias("u")
+        u = self.table("user").alias("u")
         return (c.join(u, (F.col("c.name") == F.col("u.name")) & (F.col("c.email") == F.col("u.email")))
                 .select(F.col("c.idcontacts").alias("id"), F.col("u.id").alias("user_id"),
                         *[F.col(f"c.{x}").alias(x) for x in (
@@ -99,9 +100,9 @@ class Migration:
     def billables(self) -> DataFrame:
         b = self.legacy["ledger_billables"].alias("b")
         c = self.legacy["ledger_contacts"].alias("c")
-        u = self.users().alias("u")
-        n = self.contacts().select("id", "user_id").alias("n")
-        a = self.addresses().alias("a")
+        u = self.table("user").alias("u")
+        n = self.table("contact").select("id", "user_id").alias("n")
+        a = self.table("address").alias("a")
         joined = (b.join(c, F.col("c.idcontacts") == F.col("b.contacts_idcontacts"))
                   .join(u, (F.col("u.email") == F.col("c.email")) & (F.col("u.name") == F.col("c.name")))
                   .join(n, F.col("n.user_id") == F.col("u.id"))
@@ -117,7 +118,7 @@ class Migration:
     def projects(self) -> DataFrame:
         p = self.legacy["ledger_projects"].alias("p")
         ob = self.legacy["ledger_billables"].select("idtable1", "billable_org").alias("ob")
-        nb = self.billables().select("id", "org_name").alias("nb")
+        nb = self.table("billable").select("id", "org_name").alias("nb")
         joined = (p.join(ob, F.col("ob.idtable1") == F.col("p.billable_idtable1"))
                   .join(nb, F.col("nb.org_name") == F.col("ob.billable_org")))
         return joined.select(
@@ -131,7 +132,7 @@ class Migration:
 
     def clients(self) -> DataFrame:
         c = self.legacy["ledger_clients"].alias("c")
-        a = self.addresses().select("id", *ADDRESS_KEY).alias("a")
+        a = self.table("address").select("id", *ADDRESS_KEY).alias("a")
         lp = self.latest_projects().select("client_id", "project_id").alias("lp")
         joined = (c.join(a, (F.col("a.street1") == F.col("c.shipping_address"))
                          & (F.col("a.city") == F.col("c.city")) & (F.col("a.state") == F.col("c.state"))
@@ -180,13 +181,24 @@ class Migration:
             F.col("initial_item_count").alias("item_count"), "final_item_count", "submission_date",
             "processed_date", "return_date", F.lit(None).cast("string").alias("original_filename"))
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {
-            "user": self.users(), "address": self.addresses(), "contact": self.contacts(),
-            "billable": self.billables(), "project": self.projects(), "client": self.clients(),
-            "client_contact": self.client_contacts(), "form_type": self.form_types(),
-            "order": self.orders(), "part": self.parts(), "batch": self.batches(),
+    def table(self, name: str) -> DataFrame:
+        """One migrated table; a copy this run already wrote (see ``use_written``) wins,
+        so a table built from another reads it instead of repeating its joins."""
+        if name in self._written:
+            return self._written[name]
+        builders = {
+            "user": self.users, "address": self.addresses, "contact": self.contacts,
+            "billable": self.billables, "project": self.projects, "client": self.clients,
+            "client_contact": self.client_contacts, "form_type": self.form_types,
+            "order": self.orders, "part": self.parts, "batch": self.batches,
         }
+        return builders[name]()
+
+    def use_written(self, name: str, df: DataFrame) -> None:
+        self._written[name] = df
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in TARGET_TABLES}
 
     # what did not migrate ---------------------------------------------------------------
     def dropped_rows(self) -> DataFrame:
@@ -197,7 +209,7 @@ class Migration:
             return (lg[table].select(F.col(key).alias("legacy_id")).join(ids, "legacy_id", "left_anti")
                     .select(F.lit(table).alias("table_name"), "legacy_id", reason.alias("reason")))
 
-        clients_missing = missing("ledger_clients", "idclients", self.clients(), F.lit(None))
+        clients_missing = missing("ledger_clients", "idclients", self.table("client"), F.lit(None))
         with_project = self.latest_projects().select(F.col("client_id").alias("legacy_id"),
                                                      F.lit(True).alias("_has_project"))
         clients_missing = (clients_missing.drop("reason").join(with_project, "legacy_id", "left")
@@ -205,9 +217,9 @@ class Migration:
                                    F.when(F.col("_has_project"), F.lit("no_address"))
                                    .otherwise(F.lit("no_project")).alias("reason")))
         return integrity.union_all([
-            missing("ledger_contacts", "idcontacts", self.contacts(), F.lit("no_match")),
-            missing("ledger_billables", "idtable1", self.billables(), F.lit("no_match")),
-            missing("ledger_projects", "idprojects", self.projects(), F.lit("no_match")),
+            missing("ledger_contacts", "idcontacts", self.table("contact"), F.lit("no_match")),
+            missing("ledger_billables", "idtable1", self.table("billable"), F.lit("no_match")),
+            missing("ledger_projects", "idprojects", self.table("project"), F.lit("no_match")),
             clients_missing,
         ])
 
@@ -412,9 +424,11 @@ def run_migration_job(spark: SparkSession, tables: str, snapshot_root: str,
     stamp = (as_of or datetime.date.today()).isoformat()
     version = new_version()
     written = {}
-    for name, df in m.tables().items():
-        store.write(df, name, version, sort_by=["id"])
+    # TARGET_TABLES lists every table after those it is built from.
+    for name in TARGET_TABLES:
+        store.write(m.table(name), name, version, sort_by=["id"])
         written[name] = spark.read.parquet(store.path(name, version))
+        m.use_written(name, written[name])
     audits = {
         "audit_not_null": check_not_null_from(written),
         "audit_unique": check_unique_from(written),
