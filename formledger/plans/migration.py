@@ -397,8 +397,20 @@ def check_unique(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, tables: str) -> DataFrame:
-    """References in the migrated ledger that point to no row."""
-    return check_foreign_keys_from(_m(spark, tables).tables(), spark)
+    """References in the migrated ledger that point to no row.
+
+    Most migrated tables are both referenced and referencing, and several are
+    built from others, so each one's key columns are built once and
+    checkpointed to the shared checkpoint folder before the fourteen checks
+    read them.
+    """
+    shared_dir(spark)
+    built = _m(spark, tables).tables()
+    columns: dict[str, list[str]] = {name: ["id"] for name in TARGET_TABLES}
+    for table, column, _ in REFERENCES:
+        columns[table].append(column)
+    keyed = {name: built[name].select(*cols).checkpoint(eager=True) for name, cols in columns.items()}
+    return check_foreign_keys_from(keyed, spark)
 
 
 def check_domains(spark: SparkSession, tables: str) -> DataFrame:
