@@ -38,6 +38,17 @@ TARGET_TABLES = [
     "form_type", "order", "part", "batch",
 ]
 
+# Migrated tables whose rows are found through other migrated tables.
+BUILT_FROM = {
+    "contact": ["user"],
+    "billable": ["user", "contact", "address"],
+    "project": ["billable"],
+    "client": ["address"],
+}
+
+# Migrated tables whose new keys come from ``sequential_ids``, which checkpoints them.
+NUMBERED = {"user", "address", "client_contact"}
+
 ADDRESS_KEY = ["street1", "city", "state", "zipcode"]
 
 
@@ -197,6 +208,21 @@ class Migration:
     def use_written(self, name: str, df: DataFrame) -> None:
         self._written[name] = df
 
+    def checkpointed(self, names: list[str] = TARGET_TABLES) -> dict[str, DataFrame]:
+        """The named tables, each computed once: they and the tables they are built
+        from are checkpointed to the shared checkpoint folder in build order, and
+        later tables read those copies.  Tables numbered by ``sequential_ids`` are
+        already checkpointed there and are not copied again."""
+        shared_dir(self.legacy["ledger_clients"].sparkSession)
+        wanted = set(names)
+        for name in reversed(TARGET_TABLES):
+            if name in wanted:
+                wanted.update(BUILT_FROM.get(name, []))
+        for name in TARGET_TABLES:
+            if name in wanted and name not in NUMBERED and name not in self._written:
+                self.use_written(name, self.table(name).checkpoint(eager=True))
+        return {name: self.table(name) for name in names}
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TARGET_TABLES}
 
@@ -383,39 +409,34 @@ def migrate_batches(spark: SparkSession, tables: str) -> DataFrame:
 
 def migration_dropped_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Legacy rows that the migration's joins silently drop, with the reason."""
-    return _m(spark, tables).dropped_rows()
+    m = _m(spark, tables)
+    m.checkpointed(["contact", "billable", "project", "client"])
+    return m.dropped_rows()
 
 
 def check_not_null(spark: SparkSession, tables: str) -> DataFrame:
     """NULLs in required columns of the migrated ledger."""
-    return check_not_null_from(_m(spark, tables).tables())
+    return check_not_null_from(_m(spark, tables).checkpointed())
 
 
 def check_unique(spark: SparkSession, tables: str) -> DataFrame:
     """Repeated primary keys and repeated contact user ids in the migrated ledger."""
-    return check_unique_from(_m(spark, tables).tables())
+    return check_unique_from(_m(spark, tables).checkpointed())
 
 
 def check_foreign_keys(spark: SparkSession, tables: str) -> DataFrame:
     """References in the migrated ledger that point to no row.
 
     Most migrated tables are both referenced and referencing, and several are
-    built from others, so each one's key columns are built once and
-    checkpointed to the shared checkpoint folder before the fourteen checks
-    read them.
+    built from others, so each is built once (``Migration.checkpointed``)
+    before the fourteen checks read it.
     """
-    shared_dir(spark)
-    built = _m(spark, tables).tables()
-    columns: dict[str, list[str]] = {name: ["id"] for name in TARGET_TABLES}
-    for table, column, _ in REFERENCES:
-        columns[table].append(column)
-    keyed = {name: built[name].select(*cols).checkpoint(eager=True) for name, cols in columns.items()}
-    return check_foreign_keys_from(keyed, spark)
+    return check_foreign_keys_from(_m(spark, tables).checkpointed(), spark)
 
 
 def check_domains(spark: SparkSession, tables: str) -> DataFrame:
     """Negative batch ids and over-long text in the migrated ledger."""
-    return check_domains_from(_m(spark, tables).tables())
+    return check_domains_from(_m(spark, tables).checkpointed())
 
 
 def legacy_integrity_audit(spark: SparkSession, tables: str) -> DataFrame:
