@@ -68,3 +68,14 @@ def test_latest_project_matches_lookup(spark, sf001):
     a = lookups.latest_project(spark, sf001).collect()
     b = migration.Migration.load(spark, sf001).latest_projects().collect()
     assert sorted(a) == sorted(b)
+
+
+def test_checkpointed_tables_equal_built_tables(spark, odd):
+    # Each table built once from checkpointed inputs holds the same rows, repeats
+    # included, as the same table built lazily from the legacy joins.
+    built = migration.Migration.load(spark, odd).tables()
+    once = migration.Migration.load(spark, odd).checkpointed()
+    assert set(once) == set(migration.TARGET_TABLES)
+    for name in migration.TARGET_TABLES:
+        assert once[name].exceptAll(built[name]).count() == 0, name
+        assert built[name].exceptAll(once[name]).count() == 0, name
