@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formledger.llm.staging import staged
+from formledger.llm.staging import staged, without
 from formledger.sources.tables import read_table
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -128,6 +128,13 @@ def quality_rules(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFra
                     (~F.col("base_failed") & F.col("left_share").isNull()).alias("kept")))
 
 
+def good_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
+    """The rows of ``docs`` that ``quality_rules`` keeps, with all their columns; rows without an id stay."""
+    # written first: a filter on the verdicts would otherwise repeat their long expressions
+    verdicts = staged(quality_rules(docs, limits).select("doc_id", "kept"), "verdicts")
+    return without(docs, verdicts.filter("not kept").select("doc_id"))
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality rules over the whole ``documents`` table."""
     return quality_rules(read_table(spark, tables, "documents", ["doc_id", "text", "source"]))

@@ -54,3 +54,13 @@ def components(links: DataFrame) -> DataFrame:
         before = now
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` less the rows whose ``doc_id`` is in ``ids`` (one column of any name).
+
+    The ids are written first, so Spark knows their size and moves the documents only when the
+    ids are too many for a broadcast.
+    """
+    gone = staged(ids.toDF("gone_id"), "dropped")
+    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
