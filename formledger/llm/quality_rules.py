@@ -98,7 +98,8 @@ def depleted_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> Da
     lines = F.array_distinct(F.transform(F.split("text", "\n"), even))
     rows = docs.filter("text is not null").select(
         "doc_id", F.xxhash64(F.coalesce("source", F.lit(""))).alias("host"), lines.alias("lines"))
-    rows = rows.select("doc_id", "host", F.array_min(F.transform("lines", lambda x: F.xxhash64(x))).alias("mark"),
+    rows = rows.select("doc_id", "host", F.xxhash64(F.array_max(
+            F.transform("lines", lambda x: F.struct(F.length(x), F.xxhash64(x))))).alias("mark"),
                        F.explode("lines").alias("line")).filter("line <> ''")
     rows = staged(rows.select("doc_id", "host", "mark", F.xxhash64("line").alias("line"),
                               F.size(F.split("line", " ")).alias("words")), "lines")

@@ -27,6 +27,7 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 SAMPLE_DOCS = 2_000
 SAMPLE_STRINGS = 20_000
 LEAST_RATIO = 10.0
+PRIOR = 10.0
 
 
 def spans_of(text: str, pattern: str, kind: str) -> Column:
@@ -69,7 +70,7 @@ def train_ratio(samples: DataFrame) -> list[float]:
 
     The entry for characters ``a``, ``b`` is at ``place(a) * size + place(b)``, where a character's
     place is its position in ``ALPHABET`` from 1, or 0 for any other.  At most one row per pair
-    and label reaches the driver.  Unseen pairs count once, so missing labels give zeros.
+    and label reaches the driver.  Rare pairs lean on how common their second character is.
     """
     size = len(ALPHABET) + 1
     chars = F.transform(F.split("sample", ""), lambda c: F.when(c == "", 0).otherwise(F.instr(F.lit(ALPHABET), c)))
@@ -77,13 +78,15 @@ def train_ratio(samples: DataFrame) -> list[float]:
         F.slice("c", 1, F.greatest(F.size("c") - 1, F.lit(0))).alias("a"),
         F.slice("c", 2, F.greatest(F.size("c") - 1, F.lit(0))).alias("b"))).alias("p"))
         .groupBy("is_random", "p.a", "p.b").count().collect())
-    counts = [[1.0] * (size * size) for _ in range(2)]
+    counts = [[0.0] * (size * size) for _ in range(2)]
     for row in pairs:
         counts[row.is_random][row.a * size + row.b] += row["count"]
     logs = []
     for table in counts:
-        sums = [sum(table[a * size:(a + 1) * size]) for a in range(size)]
-        logs.append([math.log(n / sums[k // size]) for k, n in enumerate(table)])
+        single = [sum(table[b::size]) + 1 for b in range(size)]
+        after = [sum(table[a * size:(a + 1) * size]) for a in range(size)]
+        logs.append([math.log((n + PRIOR * single[k % size] / sum(single)) / (after[k // size] + PRIOR))
+                     for k, n in enumerate(table)])
     return [r - o for o, r in zip(*logs, strict=True)]
 
 
