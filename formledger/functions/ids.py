@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A returned batch id: digits, optionally a fraction that is dropped.
-_BATCH_ID_TEXT = r"^([0-9]+)(\.[0-9]*)?$"
+_BATCH_ID_TEXT = r"^([0-9]+)(\.[0-9]*)?\z"
 
 
 def parse_batch_id(c: Column) -> Column:
@@ -25,7 +25,7 @@ def parse_batch_id(c: Column) -> Column:
 
 def digits_or_null(c: Column) -> Column:
     """A long when the text is only decimal digits (no signs, no spaces), else NULL."""
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("long"))
 
 
 def file_extension(path: Column) -> Column:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formledger.session import shared_dir
+
 # Lookups at or below this many rows are broadcast to every task.  The lookups
 # broadcast here carry a few short columns (well under 200 bytes a row), so the
 # bound keeps a broadcast under about 100 MB.
@@ -15,12 +16,13 @@ DEFAULT_BROADCAST_ROWS = 500_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The dimension is persisted and counted first, so the decision rests on its
-    real size, not on an estimate.  Beyond the bound the frame is returned
+    The dimension is checkpointed and counted first, so the decision rests on its
+    real size, and a later call reads the tables as they are then.  Beyond the bound the frame is returned
     unmarked and Spark plans a shuffle join (AQE may still broadcast it when the
     runtime size allows).
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    shared_dir(df.sparkSession)
+    kept = df.checkpoint()
     if kept.count() <= max_rows:
         return F.broadcast(kept)
     return kept
@@ -49,7 +51,8 @@ def skew_safe_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    shared_dir(small.sparkSession)
+    kept = small.checkpoint()
     if kept.count() <= max_broadcast_rows:
         return big.join(F.broadcast(kept), on, how)
     ids = row_id or big.columns

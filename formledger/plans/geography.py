@@ -63,13 +63,13 @@ def crosswalk_codes(crosswalk: DataFrame) -> DataFrame:
 def zip_lookup_from(crosswalk: DataFrame, codes: DataFrame, check: bool = True) -> DataFrame:
     """Sorted distinct states and county labels of each ZIP.
 
-    With ``check`` the job first fails, naming up to 20 codes, when the
+    With ``check`` the job first fails, naming every such code, when the
     crosswalk refers to county codes the county file does not have.
     """
     pairs = crosswalk_codes(crosswalk)
     if check:
         unknown = [r.fips for r in pairs.join(codes, "fips", "left_anti")
-                   .select("fips").distinct().orderBy("fips").limit(20).collect()]
+                   .select("fips").distinct().orderBy("fips").collect()]
         if unknown:
             raise UnknownCountyCodes(f"crosswalk county codes missing from the county file: {unknown}")
     return (pairs.join(codes, "fips")

@@ -75,11 +75,11 @@ def file_index(files: DataFrame, checkpoint: bool = True) -> DataFrame:
     dot ('' when none).  A scan with extension ``pdf`` gets its declared page
     count (readable true) or 1 when it does not open (readable false); other
     scans get 1 page (readable NULL).  Only request and manifest files keep
-    their text (UTF-8, a leading byte-order mark dropped).
+    their text (UTF-8 with invalid bytes replaced, a leading byte-order mark dropped).
     """
     path = F.col("path")
     drop = F.regexp_extract(path, r"^intake/([^/]+)/", 1)
-    rest = F.regexp_extract(path, r"^intake/[^/]+/(.*)$", 1)
+    rest = F.regexp_extract(path, r"(?s)^intake/[^/]+/(.*)\z", 1)
     kind = (F.when(rest == "request.csv", F.lit("request"))
             .when(rest == "manifest.csv", F.lit("manifest"))
             .when(F.startswith(rest, F.lit("scans/")), F.lit("scan"))
@@ -95,7 +95,7 @@ def file_index(files: DataFrame, checkpoint: bool = True) -> DataFrame:
         ext.alias("extension"),
         F.when(is_scan & (ext == "pdf"), F.col("content")).alias("pdf_bytes"),
         F.when(F.col("kind").isin("request", "manifest"),
-               F.regexp_replace(F.decode("content", "UTF-8"), "^\uFEFF", "")).alias("text"),
+               F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "^\uFEFF", "")).alias("text"),
     )
     index = staged.mapInPandas(_index_batches, INDEX_SCHEMA)
     if checkpoint:

@@ -9,7 +9,6 @@ Only partial counts cross the network when the flags are summed.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from formledger.operators.joins import bounded_broadcast
 from formledger.plans.geography import (COUNTY_CODES_SQL, ZIP_LOOKUP_SQL, county_codes_from,
                                         county_lines_from, zip_lookup_from)
 from formledger.schemas import COMBINED_FIELDS, QC_CHECKS, QC_FLAGS
+from formledger.session import shared_dir
 from formledger.sources.inbound import inbound_files
 from formledger.sources.tables import Tables, spread
 
@@ -84,7 +84,8 @@ class Geography:
     def from_files(cls, files: DataFrame, crosswalk: DataFrame) -> "Geography":
         lines = county_lines_from(files)
         # parsed once: the state set, the code check and the ZIP lookup all read it
-        codes = county_codes_from(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        shared_dir(files.sparkSession)
+        codes = county_codes_from(lines).checkpoint()
         states = codes.select("state").where(F.col("state") != "").distinct()
         zips = zip_lookup_from(crosswalk, codes)
         return cls(bounded_broadcast(states), bounded_broadcast(zips))

@@ -154,7 +154,10 @@ class Returns:
                               row_id=["source_file", "row_no"], weight="records").drop("records")
 
     def next_ledger(self, as_of: datetime.date | str | None = None) -> DataFrame:
-        """The next ledger_batches version: returned batches get their new count and date."""
+        """The next ledger_batches version: returned batches get their new count and date.
+
+        Every other column of the version read stays as it was.
+        """
         latest = self.latest_counts().select(F.col("batch_id").alias("idbatches"),
                                              F.col("records").alias("_new"))
         joined = self.batches.join(latest, "idbatches", "left")
@@ -164,7 +167,7 @@ class Returns:
               if c == "final_item_count" else
               F.when(returned, as_of_date(as_of)).otherwise(F.col(c)).alias(c)
               if c == "return_date" else F.col(c)
-              for c in LEDGER_BATCH_COLUMNS])
+              for c in self.batches.columns])
 
 
 def _load(spark: SparkSession, tables: str, record_columns: list[str] | None = None) -> Returns:
@@ -242,7 +245,7 @@ def run_returns(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     from formledger.session import shared_dir
     from formledger.sources.sinks import new_version
     root = f"{shared_dir(spark).rstrip('/')}/formledger-returns-{new_version()}"
-    return run_returns_job(spark, tables, root, as_of)[1]
+    return run_returns_job(spark, tables, root, as_of)[1].select(*LEDGER_BATCH_COLUMNS)
 
 
 def billing_after_returns(spark: SparkSession, tables: str, as_of=None) -> DataFrame:

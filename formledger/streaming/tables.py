@@ -14,13 +14,14 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     """Read ``<root>/<name>.parquet`` (one file or a folder of parts) as a file stream.
 
     The schema comes from the table as it is now; new part files are picked up
-    as they land.  The glob lets a single-file table be streamed too.
+    as they land.  The path is written as a pattern that only this table matches,
+    which lets a single-file table be streamed too.
     """
     schema = spark.read.parquet(table_path(root, name)).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(root, name) + "*")
+    return reader.parquet(table_path(root, name)[:-1] + "[t]")
 
 
 class EpochTable:
