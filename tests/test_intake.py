@@ -108,6 +108,33 @@ def test_compressed_object_stream():
     assert page_count(data) == 7
 
 
+def test_page_count_of_updated_padded_and_indirect_files():
+    head = b"%PDF-1.4\n1 0 obj\n<< /Type /Catalog /Pages 2 0 R >>\nendobj\n"
+    end = b"trailer\n<< /Root 1 0 R >>\n%%EOF\n"
+    indirect = head + b"2 0 obj\n<< /Type /Pages /Count 9 0 R >>\nendobj\n9 0 obj\n4\nendobj\n" + end
+    assert page_count(indirect) == 4
+    assert page_count(b"\x00\x01mail header\n" + indirect + b"\x00" * 5000) == 4
+    updated = indirect + b"9 0 obj\n6\nendobj\n" + end
+    assert page_count(updated) == 6
+    assert page_count(updated + b"12 0 obj\n<< /Count 1 >>\nendobj\n" + end) == 6
+
+
+def test_page_count_time_follows_file_size():
+    import random
+    import time
+    import zlib
+    image = random.Random(5).randbytes(25_000_000)
+    objs = b"<< /Type /Catalog /Pages 2 0 R >> << /Type /Pages /Kids [] /Count 7 >>"
+    stream = zlib.compress(b"1 0 2 34 " + objs)
+    data = b"%PDF-1.5\n" + b"".join(
+        b"%d 0 obj\n<< /Subtype /Image >>\nstream\n%b\nendstream\nendobj\n" % (n, image) for n in (7, 8))
+    data += (b"5 0 obj\n<< /Type /ObjStm /N 2 /First 9 /Filter /FlateDecode >>\nstream\n" + stream
+             + b"\nendstream\nendobj\n6 0 obj\n<< /Type /XRef /Root 1 0 R >>\nendobj\n%%EOF\n")
+    start = time.process_time()
+    assert page_count(data) == 7
+    assert time.process_time() - start < 10
+
+
 def test_manifest_parsing(spark):
     from formledger.sources.inbound import manifest_rows
     # made-up manifest text for the test
