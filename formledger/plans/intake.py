@@ -67,7 +67,7 @@ def _index_batches(batches):
         })
 
 
-def file_index(files: DataFrame, checkpoint: bool = True) -> DataFrame:
+def file_index(files: DataFrame, checkpoint: bool = True, count: bool = True) -> DataFrame:
     """One pass over the landing files: what each file is, and what intake needs of it.
 
     kind is request, manifest, scan or other; relpath is the path below
@@ -76,6 +76,7 @@ def file_index(files: DataFrame, checkpoint: bool = True) -> DataFrame:
     count (readable true) or 1 when it does not open (readable false); other
     scans get 1 page (readable NULL).  Only request and manifest files keep
     their text (UTF-8 with invalid bytes replaced, a leading byte-order mark dropped).
+    With ``count=False`` no PDF is opened, and pages and readable are NULL.
     """
     path = F.col("path")
     drop = F.regexp_extract(path, r"^intake/([^/]+)/", 1)
@@ -97,7 +98,11 @@ def file_index(files: DataFrame, checkpoint: bool = True) -> DataFrame:
         F.when(F.col("kind").isin("request", "manifest"),
                F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "^\uFEFF", "")).alias("text"),
     )
-    index = staged.mapInPandas(_index_batches, INDEX_SCHEMA)
+    if count:
+        index = staged.mapInPandas(_index_batches, INDEX_SCHEMA)
+    else:
+        index = staged.select("path", "drop", "kind", "relpath", "extension", F.lit(None).cast("int").alias("pages"),
+                              F.lit(None).cast("boolean").alias("readable"), "text")
     if checkpoint:
         shared_dir(files.sparkSession)
         index = index.checkpoint(eager=True)
@@ -176,29 +181,59 @@ def _scalar_max(df: DataFrame, column: str) -> int:
     return int(value) if value is not None else 0
 
 
+DROP_LOG = ["drop", "client_id", "project_id", "method", "idpieces"]
+
+
+def unregistered_files(files: DataFrame, drops: DataFrame, batches: DataFrame) -> DataFrame:
+    """Landing files that intake has still to look at.
+
+    These are all files of drops not in ``drops`` (``DROP_LOG`` columns), and the scans of
+    registered digital drops whose path is not in ``batches``: they landed late.  The choice is
+    made on paths alone, before any file is opened.
+    """
+    paths = files.select("path", F.regexp_extract("path", r"^intake/([^/]+)/", 1).alias("drop"))
+    log = drops.select("drop", "method").distinct()
+    open_drop = F.col("method").isNull()
+    late = (F.col("method") == "D") & F.col("path").startswith(F.concat(F.lit("intake/"), "drop", F.lit("/scans/")))
+    wanted = (paths.join(log, "drop", "left").filter(open_drop | late)
+              .join(batches.select("path").filter("path is not null"), "path", "left_anti"))
+    return files.join(bounded_broadcast(wanted.select("path").distinct()), "path", "left_semi")
+
+
 class Intake:
-    """Every intake step over one landing table and one ledger version."""
+    """Every intake step over one landing table and one ledger version.
+
+    ``registered`` holds the drops (``DROP_LOG`` columns) that earlier runs registered.  Scans
+    of such drops among ``files`` become further batches on the drop's order line.
+    ``count=False`` leaves the pages of scans uncounted.
+    """
 
     def __init__(self, files: DataFrame, ledger: dict[str, DataFrame],
-                 as_of: datetime.date | str | None = None, skip_drops: DataFrame | None = None):
+                 as_of: datetime.date | str | None = None, registered: DataFrame | None = None,
+                 count: bool = True):
         self.ledger = ledger
         self.as_of = as_of
-        index = file_index(files)
-        if skip_drops is not None:
-            index = index.join(skip_drops.select("drop").distinct(), "drop", "left_anti")
-        self.index = index
+        self.index = new = file_index(files, count=count)
+        self.reopened = None
+        if registered is not None:
+            new = self.index.join(registered.select("drop"), "drop", "left_anti")
+            self.reopened = (registered.select(*DROP_LOG).distinct()
+                             .join(self.index.select("drop"), "drop", "left_semi").checkpoint(eager=True))
         self.requests = validate_requests_from(
-            index, ledger["ledger_clients"], ledger["ledger_projects"], ledger["ledger_orders"],
+            new, ledger["ledger_clients"], ledger["ledger_projects"], ledger["ledger_orders"],
             ledger["ledger_types"]).checkpoint(eager=True)
         self.accepted = self.requests.filter("accepted")
+        self.drops = self.accepted.select("drop", "client_id", "project_id", "method")
+        if self.reopened is not None:
+            self.drops = self.drops.unionByName(self.reopened.drop("idpieces"))
         self._orders = self._parts = self._ranges = self._registered = None
 
     @classmethod
-    def load(cls, spark: SparkSession, tables: str, as_of=None) -> "Intake":
+    def load(cls, spark: SparkSession, tables: str, as_of=None, count: bool = True) -> "Intake":
         t = Tables(spark, tables)
         ledger = {n: t(n) for n in ("ledger_clients", "ledger_projects", "ledger_orders",
                                     "ledger_types", "ledger_parts", "ledger_batches")}
-        return cls(inbound_files(spark, tables, "path", "content"), ledger, as_of)
+        return cls(inbound_files(spark, tables, "path", "content"), ledger, as_of, count=count)
 
     def new_orders(self) -> DataFrame:
         if self._orders is None:
@@ -226,8 +261,8 @@ class Intake:
         return self._parts
 
     def scans(self) -> DataFrame:
-        """Scan files of accepted digital drops."""
-        digital = self.accepted.filter(F.col("method") == "D").select("drop")
+        """Scan files of accepted digital drops, and late ones of registered drops."""
+        digital = self.drops.filter(F.col("method") == "D").select("drop")
         return self.index.filter(F.col("kind") == "scan").join(digital, "drop", "left_semi")
 
     def manifest_entries(self) -> DataFrame:
@@ -241,11 +276,11 @@ class Intake:
         if self._ranges is None:
             n_scans = self.scans().groupBy("drop").agg(F.count(F.lit(1)).alias("_n_scan"))
             n_rows = self.manifest_entries().groupBy("drop").agg(F.count(F.lit(1)).alias("_n_row"))
-            project_max = (project_batches_from(self.ledger["ledger_orders"], self.ledger["ledger_parts"],
-                                                self.ledger["ledger_batches"])
+            # one row per part meets the joins, however many batches it has
+            highest = self.ledger["ledger_batches"].groupBy("parts_idparts").agg(F.max("idbatches").alias("idbatches"))
+            project_max = (project_batches_from(self.ledger["ledger_orders"], self.ledger["ledger_parts"], highest)
                            .groupBy("project_id").agg(F.max("idbatches").alias("_project_max")))
-            drops = (self.accepted.select("drop", "client_id", "project_id", "method")
-                     .join(n_scans, "drop", "left").join(n_rows, "drop", "left")
+            drops = (self.drops.join(n_scans, "drop", "left").join(n_rows, "drop", "left")
                      .join(project_max, "project_id", "left"))
             has = F.col("_project_max").isNotNull()
             n = F.coalesce(F.when(F.col("method") == "D", F.col("_n_scan")).otherwise(F.col("_n_row")),
@@ -291,13 +326,15 @@ class Intake:
                  F.lit(None).cast("int").alias("initial_item_count"), *self._stamps())
 
     def _drop_keys(self) -> DataFrame:
-        """(drop, start_id, idpieces): one row per accepted drop.
+        """(drop, start_id, idpieces): one row per drop that gets batches.
 
         The batch rows of a drop meet this through a size-checked broadcast, so
         a drop holding a third of all files is not one task of a shuffle join.
         """
         ranges = self.id_ranges().select("drop", "start_id")
         parts = self.new_parts().select("drop", "idpieces")
+        if self.reopened is not None:
+            parts = parts.unionByName(self.reopened.select("drop", "idpieces"))
         return ranges.join(parts, "drop")
 
     def _stamps(self) -> list[Column]:
@@ -329,12 +366,16 @@ class Intake:
             "drop", vendor_filename(F.col("idbatches")).alias("Batch ID"),
             F.col("client_filename").alias("Batch Name"), "idbatches")
 
+    def drop_log(self) -> DataFrame:
+        """The newly registered drops, as later runs need them (``DROP_LOG`` columns)."""
+        return self.accepted.join(self.new_parts().select("drop", "idpieces"), "drop").select(*DROP_LOG)
+
     def summary(self) -> DataFrame:
         per_drop = self.new_batches().groupBy("drop").agg(
             F.min("idbatches").alias("first_id"), F.max("idbatches").alias("last_id"),
             F.count(F.lit(1)).alias("n_batches"),
             F.sum(F.col("initial_item_count").cast("long")).alias("_pages"))
-        return self.accepted.select("drop", "method").join(per_drop, "drop", "left").select(
+        return self.drops.select("drop", "method").join(per_drop, "drop", "left").select(
             "drop", "method", "first_id", "last_id",
             F.coalesce(F.col("n_batches"), F.lit(0)).alias("n_batches"),
             F.when(F.col("method") == "D", F.coalesce(F.col("_pages"), F.lit(0)))
@@ -350,22 +391,22 @@ class Intake:
 
 def validate_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Each drop's request checked against the ledger, or the reason it is rejected."""
-    return Intake.load(spark, tables).requests
+    return Intake.load(spark, tables, count=False).requests
 
 
 def create_orders(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """New orders for accepted requests that ask for order 0."""
-    return Intake.load(spark, tables, as_of).new_orders()
+    return Intake.load(spark, tables, as_of, count=False).new_orders()
 
 
 def create_parts(spark: SparkSession, tables: str) -> DataFrame:
     """One order line per accepted request."""
-    return Intake.load(spark, tables).new_parts()
+    return Intake.load(spark, tables, count=False).new_parts()
 
 
 def next_batch_id(spark: SparkSession, tables: str) -> DataFrame:
     """The batch id range each accepted drop takes."""
-    return Intake.load(spark, tables).id_ranges()
+    return Intake.load(spark, tables, count=False).id_ranges()
 
 
 def count_pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -380,12 +421,12 @@ def register_digital_batches(spark: SparkSession, tables: str, as_of=None) -> Da
 
 def register_physical_batches(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """One batch per manifest row of accepted paper drops."""
-    return Intake.load(spark, tables, as_of).physical_batches().select(*BATCH_OUTPUT)
+    return Intake.load(spark, tables, as_of, count=False).physical_batches().select(*BATCH_OUTPUT)
 
 
 def rename_manifest(spark: SparkSession, tables: str, output_root: str = "outbound") -> DataFrame:
     """Every registered scan paired with the vendor-side path it is copied to."""
-    return Intake.load(spark, tables).rename_manifest(output_root)
+    return Intake.load(spark, tables, count=False).rename_manifest(output_root)
 
 
 def intake_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -395,12 +436,12 @@ def intake_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def batch_manifest(spark: SparkSession, tables: str) -> DataFrame:
     """Per paper batch: the ten-digit Batch ID and Batch Name sent to the vendor."""
-    return Intake.load(spark, tables).paper_manifests()
+    return Intake.load(spark, tables, count=False).paper_manifests()
 
 
 def batch_id_collisions(spark: SparkSession, tables: str) -> DataFrame:
     """New batch ids that already exist in the ledger."""
-    return Intake.load(spark, tables).collisions()
+    return Intake.load(spark, tables, count=False).collisions()
 
 
 LEDGER_TABLES = ["ledger_clients", "ledger_projects", "ledger_orders", "ledger_types", "ledger_parts",
@@ -409,36 +450,49 @@ LEDGER_TABLES = ["ledger_clients", "ledger_projects", "ledger_orders", "ledger_t
 
 def run_intake_job(spark: SparkSession, tables: str, out_root: str, as_of=None,
                    vendor_root: str = "outbound",
-                   files: DataFrame | None = None) -> tuple[str, DataFrame]:
+                   files: DataFrame | None = None) -> tuple[str | None, DataFrame]:
     """Register every drop not yet registered under ``out_root``; returns (version, new batches).
 
+    Scans that landed after their drop was registered become further batches on the same order
+    line.  Files registered before are not opened again.  When there is nothing to register and
+    no new reject, nothing is published and the version is None.
+
     Reads the base ledger from ``tables`` plus every run already published
     under ``out_root``.  Writes the rejected requests, the appended orders,
     parts and batches (batches gain ``original_filename``), the rename
     manifest, one Batch ID / Batch Name CSV folder per paper drop, the per-drop
     summary and the intake log, then publishes them together.  Existing ledger
-    rows are never rewritten.  ``files`` replaces the landing table when given.  After a stop nothing of the stopped run is
-    published, so a rerun registers exactly the drops no published run holds.
+    rows are never rewritten.  ``files`` replaces the landing table when given.  After a stop
+    nothing of the stopped run is published, so a rerun registers exactly the files no published
+    run holds.
     """
     t = Tables(spark, tables)
     store = LedgerStore(spark, out_root)
     ledger = {n: store.read(n, base=t(n)) for n in LEDGER_TABLES}
     done = store.read("intake_log")
-    landing = files if files is not None else inbound_files(spark, tables, "path", "content")
-    run = Intake(landing.select("path", "content"), ledger, as_of, skip_drops=done)
+    landing = (files if files is not None else inbound_files(spark, tables, "path", "content")).select("path", "content")
+    if done is not None:
+        landing = unregistered_files(landing, done, store.read("intake_batches"))
+    run = Intake(landing, ledger, as_of, registered=done)
+    rejects = run.requests.filter(~F.col("accepted"))
+    rejected_before = store.read("intake_rejects")
+    if run.drops.isEmpty() and (rejects if rejected_before is None else rejects.exceptAll(rejected_before)).isEmpty():
+        return None, run.new_batches()
     version = new_version()
     store.write(run.registered(), "intake_batches", version, sort_by=["idbatches"])
     batches = spark.read.parquet(store.path("intake_batches", version))
-    store.write(run.requests.filter(~F.col("accepted")), "intake_rejects", version)
+    store.write(rejects, "intake_rejects", version)
     store.write(run.new_orders().drop("drop"), "ledger_orders", version)
     store.write(run.new_parts().drop("drop"), "ledger_parts", version)
     store.write(batches.drop("drop", "path"), "ledger_batches", version)
     store.write(run.rename_manifest(vendor_root), "rename_manifest", version)
-    write_csv(run.paper_manifests().select("drop", "Batch ID", "Batch Name", "idbatches"),
-              store.path("batch_manifests", version), partition_by=["drop"], order_by="idbatches",
+    place = (F.col("idbatches") - F.col("start_id") + 1).alias("row_no")
+    write_csv(run.paper_manifests().join(bounded_broadcast(run.id_ranges().select("drop", "start_id")), "drop")
+              .select("drop", "Batch ID", "Batch Name", place),
+              store.path("batch_manifests", version), partition_by=["drop"], order_by="row_no",
               keep_order_column=False)
     store.write(run.summary(), "intake_summary", version)
-    store.write(run.accepted.select("drop", F.lit(version).alias("version")), "intake_log", version)
+    store.write(run.drop_log().withColumn("version", F.lit(version)), "intake_log", version)
     store.publish(version, ["intake_rejects", "rename_manifest", "intake_summary"],
                   appended=["ledger_orders", "ledger_parts", "ledger_batches", "intake_batches",
                             "intake_log"],

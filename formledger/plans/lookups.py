@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formledger.operators.joins import skew_safe_join
 from formledger.plans.billing import latest_projects_from
 from formledger.sources.tables import Tables
 
@@ -70,7 +71,10 @@ def project_batches_from(orders: DataFrame, parts: DataFrame, batches: DataFrame
                       F.col("projects_idprojects").alias("project_id"))
     pt = parts.select(F.col("idpieces").alias("part_id"), F.col("orders_idorders").alias("order_id"))
     b = batches.select("idbatches", F.col("parts_idparts").alias("part_id"))
-    return b.join(pt.join(o, "order_id"), "part_id").select("project_id", "idbatches")
+    sizes = b.groupBy("part_id").agg(F.count("*").alias("part_batches"))
+    # a part can hold a third of all batches, so its join key is split by its size
+    return skew_safe_join(b, pt.join(o, "order_id").join(sizes, "part_id"), ["part_id"], row_id=["idbatches"],
+                          weight="part_batches").select("project_id", "idbatches")
 
 
 def client_batches_from(clients: DataFrame, projects: DataFrame, orders: DataFrame,

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from formledger.functions.geo import county_label
 from formledger.functions.ids import parse_batch_id
 from formledger.functions.text import not_blank, or_empty, strip_ws
-from formledger.operators.joins import bounded_broadcast
+from formledger.operators.joins import bounded_broadcast, skew_safe_join
 from formledger.plans.geography import (COUNTY_CODES_SQL, ZIP_LOOKUP_SQL, county_codes_from,
                                         county_lines_from, zip_lookup_from)
 from formledger.schemas import COMBINED_FIELDS, QC_CHECKS, QC_FLAGS
 from formledger.session import shared_dir
 from formledger.sources.inbound import inbound_files
+from formledger.sources.sinks import new_version
 from formledger.sources.tables import Tables, spread
 
 KEY = ["source_file", "row_no"]
@@ -170,7 +171,12 @@ def run_qc_from(records: DataFrame, geo: Geography) -> DataFrame:
 
 
 def run_qc(spark: SparkSession, tables: str) -> DataFrame:
-    """Flag every keyed record and add its combined fields."""
+    """Flag every keyed record and add its combined fields.
+
+    Runs the whole job - a CSV per workbook and the report - into a new folder under the
+    session's shared checkpoint folder; use ``run_qc_job`` to choose the folder.
+    """
+    run_qc_job(spark, tables, f"{shared_dir(spark).rstrip('/')}/formledger-qc-{new_version()}")
     return run_qc_from(_records(spark, tables), Geography.load(spark, tables))
 
 
@@ -239,14 +245,16 @@ def qc_by_client(spark: SparkSession, tables: str) -> DataFrame:
     """
     t = Tables(spark, tables)
     per_batch = batch_flag_counts(spark, tables)
-    chain = (t("ledger_batches", "idbatches", "parts_idparts")
-             .join(t("ledger_parts", "idpieces", "orders_idorders"),
-                   F.col("parts_idparts") == F.col("idpieces"))
-             .join(t("ledger_orders", "idorders", "projects_idprojects"),
-                   F.col("orders_idorders") == F.col("idorders"))
-             .join(t("ledger_projects", "idprojects", "clients_idclients"),
-                   F.col("projects_idprojects") == F.col("idprojects"))
-             .select(F.col("idbatches").alias("batch_id"), F.col("clients_idclients").alias("client_id")))
+    batches = t("ledger_batches", "idbatches", "parts_idparts")
+    owners = (t("ledger_parts", "idpieces", "orders_idorders")
+              .join(t("ledger_orders", "idorders", "projects_idprojects"),
+                    F.col("orders_idorders") == F.col("idorders"))
+              .join(t("ledger_projects", "idprojects", "clients_idclients"),
+                    F.col("projects_idprojects") == F.col("idprojects"))
+              .select(F.col("idpieces").alias("parts_idparts"), F.col("clients_idclients").alias("client_id"))
+              .join(batches.groupBy("parts_idparts").agg(F.count("*").alias("part_batches")), "parts_idparts"))
+    chain = (skew_safe_join(batches, owners, ["parts_idparts"], row_id=["idbatches"], weight="part_batches")
+             .select(F.col("idbatches").alias("batch_id"), "client_id"))
     with_client = per_batch.join(chain, "batch_id", "left")
     sums = with_client.groupBy("client_id").agg(
         F.sum("records").alias("records"), *[F.sum(f).alias(f) for f in QC_FLAGS])
@@ -396,19 +404,22 @@ def qc_export(spark: SparkSession, tables: str) -> DataFrame:
     return qc_export_from(_records(spark, tables), Geography.load(spark, tables))
 
 
-def run_qc_job(spark: SparkSession, tables: str, out_root: str) -> DataFrame:
+def run_qc_job(spark: SparkSession, tables: str, out_root: str, records: DataFrame | None = None) -> DataFrame:
     """QC every keyed record; write one CSV folder per workbook and the report.
 
     Fails before writing anything when the records have no CurrentState
     column.  The export has the 67 QC columns (flags as True, False or empty)
     and is partitioned by workbook, so each workbook's rows are written by the
     tasks that hold them - no workbook is gathered into one task.  Returns the
-    per-workbook report, which is also written.
+    per-workbook report, which is also written.  ``records`` (e.g. from ``read_records_csv``
+    or ``read_workbooks``) replaces the keyed_records table when given; columns it lacks are
+    empty.
     """
     from formledger.schemas import QC_EXPORT_COLUMNS
-    from formledger.sources.sinks import fixed_columns, new_version, write_csv
+    from formledger.sources.sinks import fixed_columns, write_csv
 
-    records = _records(spark, tables)
+    if records is None:
+        records = _records(spark, tables)
     require_columns(records, "CurrentState")
     geo = Geography.load(spark, tables)
     version = new_version()
@@ -418,6 +429,6 @@ def run_qc_job(spark: SparkSession, tables: str, out_root: str) -> DataFrame:
               f"{root}/qc_export/v={version}", partition_by=["source_file"], order_by="row_no",
               keep_order_column=False)
     report = qc_report_from(qc_counts_from(flag_records(
-        records.select("source_file", *_FLAG_INPUTS), geo)))
+        records.select("source_file", *[c for c in _FLAG_INPUTS if c in records.columns]), geo)))
     report.write.mode("errorifexists").parquet(f"{root}/qc_report/v={version}")
     return spark.read.parquet(f"{root}/qc_report/v={version}")

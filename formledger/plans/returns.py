@@ -26,6 +26,7 @@ from formledger.operators.joins import skew_safe_join
 from formledger.plans.billing import BILLING_LINES_SQL, REPORT_SQL_TEMPLATE, billing_report_for_batches
 from formledger.schemas import SHEET_COLUMNS
 from formledger.session import shared_dir
+from formledger.sources.sinks import LedgerStore, fixed_columns, new_version, write_csv
 from formledger.sources.tables import Tables, spread
 
 LEDGER_BATCH_COLUMNS = [
@@ -214,8 +215,16 @@ def returns_export_from(r: Returns) -> DataFrame:
 
 
 def returns_export(spark: SparkSession, tables: str) -> DataFrame:
-    """Every record of accepted workbooks: batch name first, vendor columns unchanged."""
-    return returns_export_from(_load(spark, tables, SHEET_COLUMNS))
+    """Every record of accepted workbooks: batch name first, vendor columns unchanged.
+
+    Also writes them as one CSV folder per workbook into a new folder under the session's
+    shared checkpoint folder.
+    """
+    rows = returns_export_from(_load(spark, tables, SHEET_COLUMNS))
+    root = f"{shared_dir(spark).rstrip('/')}/formledger-returns-export-{new_version()}"
+    write_csv(fixed_columns(rows, ["Batch_Name", *SHEET_COLUMNS, "source_file"], keep=["row_no"]), root,
+              partition_by=["source_file"], order_by="row_no", keep_order_column=False)
+    return rows
 
 
 def return_reconciliation_from(r: Returns) -> DataFrame:
@@ -242,8 +251,6 @@ def run_returns(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     under the session's shared checkpoint folder; use ``run_returns_job`` to
     keep a ledger folder across runs.
     """
-    from formledger.session import shared_dir
-    from formledger.sources.sinks import new_version
     root = f"{shared_dir(spark).rstrip('/')}/formledger-returns-{new_version()}"
     return run_returns_job(spark, tables, root, as_of)[1].select(*LEDGER_BATCH_COLUMNS)
 
@@ -380,7 +387,7 @@ def rejected_rows(r: Returns) -> DataFrame:
 
 
 def run_returns_job(spark: SparkSession, tables: str, out_root: str, as_of=None,
-                    with_qc: bool = False) -> tuple[str, DataFrame]:
+                    with_qc: bool = False, records: DataFrame | None = None) -> tuple[str, DataFrame]:
     """Apply every returned workbook; returns (version, the new ledger_batches).
 
     Writes, under ``out_root``: the rejected workbooks and their bad rows, one
@@ -390,15 +397,16 @@ def run_returns_job(spark: SparkSession, tables: str, out_root: str, as_of=None,
     ledger_batches version, sorted by id, and publishes it last.  The version
     read is never overwritten; a rerun after a stop starts again from the last
     published version and, since counts overwrite, gives the same ledger.
+    ``records`` (e.g. from ``read_workbooks``) replaces the keyed_records table when given; its
+    batch column may have any name that contains "batch".
     """
     from formledger.plans import qc
     from formledger.schemas import RETURNS_QC_EXPORT_COLUMNS
-    from formledger.sources.sinks import LedgerStore, fixed_columns, new_version, write_csv
 
     t = Tables(spark, tables)
     store = LedgerStore(spark, out_root)
     batches = store.read("ledger_batches", base=t("ledger_batches"))
-    records = spread(t("keyed_records"))
+    records = with_batch_cell(records) if records is not None else spread(t("keyed_records"))
     if with_qc:
         qc.require_columns(records, "CurrentState")
     r = Returns(records, batches)

@@ -62,7 +62,7 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
               chunk_rows: int = EXPORT_CHUNK_ROWS, keep_order_column: bool = True) -> None:
     """Write CSV with a header; ``partition_by`` gives one folder per key value.
 
-    With ``order_by`` (a row number inside the key), the rows of each key are
+    With ``order_by`` (a row number inside the key, from 1), the rows of each key are
     cut into chunks of ``chunk_rows`` consecutive rows; a chunk goes to one
     task and its rows are written in order.  A key with few rows is then one
     file, and a key holding a third of all rows is spread over many tasks and
@@ -71,7 +71,7 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """
     out = df
     if partition_by and order_by:
-        chunk = F.floor(F.col(order_by) / F.lit(chunk_rows))
+        chunk = F.floor((F.col(order_by) - 1) / F.lit(chunk_rows))
         out = (out.repartition(*[F.col(c) for c in partition_by], chunk)
                .sortWithinPartitions(*partition_by, order_by))
         if not keep_order_column:

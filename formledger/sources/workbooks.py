@@ -112,33 +112,37 @@ def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "name": names})
 
 
-def _decoder(columns: list[str]):
+def _decoder(columns: list[str], arrival: bool):
+    names = ["source_file", *(["received_at"] if arrival else []), "row_no", *columns]
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
+            times = [pdf["modificationTime"]] if arrival else []
+            for path, content, *at in zip(pdf["path"], pdf["content"], *times):
                 rows, header, header_row = [], None, 0
                 for number, cells in sheet_rows(bytes(content)):
                     if header is None:
                         header, header_row = cells, number
                         continue
                     record = dict(zip(header, cells + [""] * (len(header) - len(cells))))
-                    rows.append([path, number - header_row] + [record.get(c) for c in columns])
+                    rows.append([path, *at, number - header_row] + [record.get(c) for c in columns])
                     if len(rows) >= 10_000:
-                        yield pd.DataFrame(rows, columns=["source_file", "row_no", *columns])
+                        yield pd.DataFrame(rows, columns=names)
                         rows = []
                 if rows:
-                    yield pd.DataFrame(rows, columns=["source_file", "row_no", *columns])
+                    yield pd.DataFrame(rows, columns=names)
     return decode
 
 
-def decode_workbooks(files: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def decode_workbooks(files: DataFrame, columns: list[str] | None = None, arrival: bool = False) -> DataFrame:
     """Decode binary workbook rows (``path``, ``content``) into sheet rows.
 
     Output: ``source_file`` (the path), ``row_no`` (data row, 1-based) and one
     text column per header name; a column a workbook lacks is NULL.  With
-    ``columns`` the header pass is skipped.
+    ``columns`` the header pass is skipped.  With ``arrival`` the file's ``modificationTime``
+    follows ``source_file`` as ``received_at``.
     """
-    files = files.select("path", "content")
+    files = files.select("path", "content", *(["modificationTime"] if arrival else []))
     if columns is None:
         heads = files.mapInPandas(_headers, "path string, position long, name string")
         first_seen = (heads.filter(F.col("name") != "").groupBy("name")
@@ -146,13 +150,17 @@ def decode_workbooks(files: DataFrame, columns: list[str] | None = None) -> Data
                       .orderBy("first").select("name"))
         columns = [r.name for r in first_seen.collect()]
     schema = T.StructType([T.StructField("source_file", T.StringType()),
+                           *([T.StructField("received_at", T.TimestampType())] if arrival else []),
                            T.StructField("row_no", T.LongType()),
                            *[T.StructField(c, T.StringType()) for c in columns]])
-    return files.mapInPandas(_decoder(columns), schema)
+    return files.mapInPandas(_decoder(columns, arrival), schema)
 
 
 def read_workbooks(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
-    """Decode every ``.xlsx`` under ``folder`` (recursively); paths stay as Spark lists them."""
+    """Decode every ``.xlsx`` under ``folder`` (recursively); paths stay as Spark lists them.
+
+    The rows carry ``received_at``, so the returns and QC jobs take them as they are.
+    """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(folder))
-    return decode_workbooks(files, columns)
+    return decode_workbooks(files, columns, arrival=True)

@@ -5,9 +5,10 @@ rows to a landing copy under the state folder (a replayed epoch is read once)
 and then registers every drop that is ready: its request
 has landed and no file of the drop is newer than ``settle_seconds`` before the
 newest file seen.  Registration is the batch intake job over the landed
-files, which skips drops an earlier published run already registered, so each
-drop is registered exactly once even across restarts.  When an
-``available_now`` run ends, the drops still settling are registered too.
+files, which skips files an earlier published run already registered, so each
+file is registered exactly once even across restarts.  When an
+``available_now`` run ends, the drops still settling are registered too; a scan that
+lands later becomes a further batch on its drop's order line.
 """
 
 from __future__ import annotations

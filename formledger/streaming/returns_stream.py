@@ -50,10 +50,21 @@ class ReturnsSettler:
     def settle(self) -> DataFrame:
         return apply_return_counts_from(Returns(None, self.batches, self.pairs.current()), self.as_of)
 
+    @staticmethod
+    def _keep_dates(now: DataFrame, before: DataFrame) -> DataFrame:
+        """Batches that the newest workbooks leave alone keep the date they were returned on."""
+        old = before.select("idbatches", F.col("final_item_count").alias("_count"), F.col("set_by").alias("_set_by"),
+                            F.col("return_date").alias("_date"))
+        same = F.col("_count").eqNullSafe(F.col("final_item_count")) & F.col("_set_by").eqNullSafe(F.col("set_by"))
+        return now.join(old, "idbatches", "left").select(*[
+            F.when(same, F.col("_date")).otherwise(F.col(c)).alias(c) if c == "return_date" else F.col(c)
+            for c in now.columns])
+
     def __call__(self, updates: DataFrame, epoch_id: int) -> None:
         self.pairs.merge(updates, epoch_id)
-        before = self.settled.snapshot().alias("o")
-        now = self.settle().alias("n")
+        before = self.settled.snapshot()
+        now = self._keep_dates(self.settle(), before).alias("n")
+        before = before.alias("o")
         diff = now.join(before, F.col("n.idbatches") == F.col("o.idbatches"), "full_outer")
         same = (F.col("n.final_item_count").eqNullSafe(F.col("o.final_item_count"))
                 & F.col("n.set_by").eqNullSafe(F.col("o.set_by"))

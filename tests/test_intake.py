@@ -167,6 +167,44 @@ def test_job_reruns_register_each_drop_once(spark, sf001, tmp_out):
         assert len(r["Batch ID"]) >= 10
 
 
+def test_late_scan_becomes_a_further_batch(spark, tmp_out):
+    from formledger.sources.sinks import LedgerStore
+    tables = f"{tmp_out}/tables"
+    for name, df in _ledger(spark, []).items():
+        df.write.parquet(f"{tables}/{name}.parquet")
+    landing, late = _landing(spark), "intake/d1/scans/late.pdf"
+
+    def run(files):
+        return intake.run_intake_job(spark, tables, f"{tmp_out}/ledger", AS_OF, files=files)
+
+    first = {r.client_filename: r for r in run(landing)[1].collect()}
+    assert len(first) == 5
+    version, none = run(landing)
+    assert version is None and none.count() == 0
+    more = landing.union(spark.createDataFrame([(late, bytearray(_pdf(2)))], landing.schema))
+    got = run(more)[1].collect()
+    assert [(r["drop"], r.client_filename, r.initial_item_count) for r in got] == [("d1", "late.pdf", 2)]
+    assert got[0].parts_idparts == first["c"].parts_idparts
+    assert got[0].idbatches == max(r.idbatches for r in first.values()) + 1
+    store = LedgerStore(spark, f"{tmp_out}/ledger")
+    assert len(store.markers()) == 2
+    assert store.read("ledger_parts").count() == 2
+    assert run(more)[0] is None
+
+
+def test_export_chunks_hold_whole_runs_of_rows(spark, tmp_out):
+    from formledger.sources.sinks import write_csv
+    rows = spark.range(1, 11).selectExpr("'d' AS drop", "id AS row_no", "cast(id AS string) AS name")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_csv(rows, f"{tmp_out}/csv", partition_by=["drop"], order_by="row_no", chunk_rows=5)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = spark.read.option("header", True).csv(f"{tmp_out}/csv").selectExpr("int(name) n", "_metadata.file_name f")
+    file_of = {r.n: r.f for r in files.collect()}
+    assert len({file_of[n] for n in range(1, 6)}) == len({file_of[n] for n in range(6, 11)}) == 1
+
+
 def test_ids_do_not_depend_on_partitioning(spark, sf001):
     t = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in intake.LEDGER_TABLES}
     files = spark.read.parquet(f"{sf001}/inbound_files.parquet")

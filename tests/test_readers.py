@@ -142,3 +142,22 @@ def test_shared_dir_needs_the_setting_on_a_cluster():
     assert os.path.isdir(shared_dir(local)) and local.sparkContext.dir
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(_Session("spark://cluster:7077"))
+
+
+def test_returns_from_a_folder_of_workbooks(spark, sf001, tmp_out):
+    import os
+    from formledger.plans import returns
+    from formledger.sources.sinks import LedgerStore
+    from formledger.sources.workbooks import read_workbooks
+    batch = spark.read.parquet(f"{sf001}/ledger_batches.parquet").agg({"idbatches": "min"}).first()[0]
+    os.makedirs(f"{tmp_out}/in")
+    with open(f"{tmp_out}/in/w.xlsx", "wb") as f:
+        f.write(_workbook({"S": '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
+                                f'<row r="2"><c r="A2"><v>{batch}</v></c><c r="B2" t="s"><v>2</v></c></row>'
+                                f'<row r="3"><c r="A3"><v>{batch}</v></c></row>'}, ["Vendor Batch", "County", "Alder"]))
+    version, ledger = returns.run_returns_job(spark, sf001, f"{tmp_out}/out", "2031-01-01",
+                                              records=read_workbooks(spark, f"{tmp_out}/in"))
+    returned = ledger.filter("return_date = '2031-01-01'").collect()
+    assert [(r.idbatches, r.final_item_count) for r in returned] == [(batch, 2)]
+    export = spark.read.option("header", True).csv(LedgerStore(spark, f"{tmp_out}/out").path("returns_export", version))
+    assert export.columns[:3] == ["Batch_Name", "Batch_ID", "County"] and export.count() == 2

@@ -89,3 +89,20 @@ def test_returns_stream_resumes_without_double_counting(spark, split_tables, tmp
     pairs = again.pairs.current()
     want = returns.workbook_batch_counts(spark.read.parquet(f"{split_tables}/keyed_records.parquet"))
     assert sorted(pairs.collect(), key=repr) == sorted(want.select(*pairs.columns).collect(), key=repr)
+
+
+def test_later_returns_leave_earlier_return_dates(spark, tmp_out):
+    import datetime
+    stamp = datetime.datetime(2025, 1, 1)
+    batches = [(1, None), (2, None)]
+    ledger = spark.createDataFrame(batches, "idbatches long, final_item_count int").selectExpr(
+        "*", "cast(null AS date) AS return_date")
+    records = "source_file string, received_at timestamp, row_no long, Batch_ID string"
+    first, second = (returns.workbook_batch_counts(spark.createDataFrame([(name, stamp, 1, batch)], records))
+                     for name, batch in (("a.xlsx", "1"), ("b.xlsx", "2")))
+    for day, epoch, pairs in (("2025-01-02", 0, first), ("2025-01-03", 1, second)):
+        settler = returns_stream.ReturnsSettler(spark, ledger, tmp_out, pairs.schema, day)
+        settler(pairs, epoch)
+    dates = {r.idbatches: str(r.return_date) for r in settler.settled.snapshot().collect()}
+    assert dates == {1: "2025-01-02", 2: "2025-01-03"}
+    assert {r.idbatches: str(r.return_date) for r in settler.changes.current().collect()} == dates
