@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 MARK = "\x01"
 CACHED_WORDS = 1_000_000
 CACHED_CHARS = 64
+WORDS_AT_ONCE = 200
 
 # Separators that str.split takes for white space and tokenizers do not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -47,12 +48,13 @@ class WordEncoder:
         self.mark = mark[0] if len(mark) == 1 else None
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        # the batch call leaves out the character offsets, which nothing here needs
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         new = {w: self._ids(w).tobytes() for w in words if MARK in w or len(w) > CACHED_CHARS or self.mark is None}
         rest = iter(words - new.keys())
-        while chunk := list(islice(rest, 2000)):
+        while chunk := list(islice(rest, WORDS_AT_ONCE)):
             ids = self._ids(f" {MARK} ".join(chunk))
             ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
             raw, lo = ids.tobytes(), 0
