@@ -12,6 +12,12 @@ the ids see one read of the files.
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +62,38 @@ def read_records_csv(spark: SparkSession, folder: str, multi_line: bool = True,
     firsts = ordered.groupBy("source_file").agg(F.min("_pos").alias("_first"))
     return ordered.join(firsts, "source_file").select(
         "source_file", (F.col("_pos") - F.col("_first") + 1).alias("row_no"), *columns)
+
+
+def _decoder(columns: list[str]):
+    names = ["source_file", "row_no", "header", *columns]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(sys.maxsize)
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", errors="replace", newline="")
+                lines = (fields for fields in csv.reader(text) if fields)
+                header = next(lines, [])
+                places = [header.index(c) if c in header else None for c in columns]
+                rows = [(path, 0, header, *[None] * len(columns))]
+                for n, fields in enumerate(lines, 1):
+                    rows.append((path, n, None, *[None if i is None else fields[i] if i < len(fields) else ""
+                                                  for i in places]))
+                    if len(rows) >= 10_000:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows = []
+                if rows:
+                    yield pd.DataFrame(rows, columns=names)
+    return decode
+
+
+def decode_record_files(files: DataFrame, columns: list[str]) -> DataFrame:
+    """Records of headed CSV files (``path``, ``content``) whose headers may differ.
+
+    Returns ``source_file``, ``row_no`` and ``columns`` as text, found by name in any order; a column
+    that a file lacks is NULL, a missing cell ''.  Row 0 of each file holds its column names in
+    ``header``.  Files are UTF-8, blank lines are skipped.
+    """
+    kinds = ", ".join(f"{c} string" for c in columns)
+    return files.select("path", "content").mapInPandas(
+        _decoder(columns), f"source_file string, row_no long, header array<string>, {kinds}")

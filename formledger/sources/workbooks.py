@@ -18,6 +18,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -31,6 +32,10 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _REF = re.compile(r"([A-Z]+)(\d+)")
 
+# What reading a damaged, encrypted or foreign file as a workbook raises.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, AttributeError, EOFError, LookupError, RuntimeError,
+              TypeError, ValueError)
+
 
 def _first_sheet(z: zipfile.ZipFile) -> str:
     book = ET.fromstring(z.read("xl/workbook.xml"))
@@ -156,6 +161,33 @@ def decode_workbooks(files: DataFrame, columns: list[str] | None = None, arrival
     return files.mapInPandas(_decoder(columns, arrival), schema)
 
 
+def _open_sheets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["source_file", "received_at", "row_no", "cells", "problem"]
+    for pdf in batches:
+        for path, at, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
+            rows = []
+            try:
+                for n, (_, cells) in enumerate(sheet_rows(bytes(content))):
+                    rows.append((path, at, n, cells, None))
+                    if len(rows) >= 10_000:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows = []
+            except UNREADABLE:
+                rows.append((path, at, None, None, "unreadable_file"))
+            if rows:
+                yield pd.DataFrame(rows, columns=names)
+
+
+def open_sheets(files: DataFrame) -> DataFrame:
+    """First sheets of workbooks of any layout (``path``, ``modificationTime``, ``content``).
+
+    Returns ``source_file``, ``received_at``, ``row_no`` (0 is the header row), ``cells`` (texts) and
+    ``problem``: a workbook that cannot be read to its end has a row of its own that says so.
+    """
+    return files.select("path", "modificationTime", "content").mapInPandas(
+        _open_sheets, "source_file string, received_at timestamp, row_no long, cells array<string>, problem string")
+
+
 def read_workbooks(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
     """Decode every ``.xlsx`` under ``folder`` (recursively); paths stay as Spark lists them.
 
