@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formledger.operators.joins import bounded_broadcast
 from formledger.plans.qc import Geography, qc_records
 from formledger.plans.returns import Returns, apply_return_counts_from
-from formledger.schemas import RETURNS_QC_EXPORT_COLUMNS
+from formledger.schemas import COMBINED_FIELDS, QC_FLAGS, RETURNS_QC_EXPORT_COLUMNS
 from formledger.session import shared_dir
 from formledger.sources.sinks import LedgerStore, fixed_columns, new_version, write_csv
 from formledger.sources.tables import Tables, spread
@@ -73,11 +73,10 @@ class WorkbookReturns:
     def qc_export(self, geo: Geography) -> DataFrame:
         """The records of accepted workbooks with QC flags and combined fields, in the 69-column layout."""
         named = self.returns.named_records(["cells", "header"])
-        sheet = [c for c in RETURNS_QC_EXPORT_COLUMNS[1:] if not c.startswith("Full")]
+        sheet = [c for c in RETURNS_QC_EXPORT_COLUMNS if c not in {"Batch_Name", *COMBINED_FIELDS, *QC_FLAGS}]
         cells = [F.get("cells", F.array_position("header", c).cast("int") - 1).alias(c) for c in sheet]
-        return fixed_columns(qc_records(named.select("source_file", "row_no", "Batch_Name", *cells).drop(
-            "IC", "ICS", "ICZ", "IMS", "IMZ", "IPS", "IPZ", "ECS", "EMS", "EPS", "CIS", "CZIS", "MZIS", "PZIS", "CZIC"), geo),
-            [*RETURNS_QC_EXPORT_COLUMNS, "source_file"], keep=["row_no"])
+        flagged = qc_records(named.select("source_file", "row_no", "Batch_Name", *cells), geo)
+        return fixed_columns(flagged, [*RETURNS_QC_EXPORT_COLUMNS, "source_file"], keep=["row_no"])
 
 
 def run_workbook_returns_job(spark: SparkSession, files: DataFrame, batches: DataFrame, out_root: str, as_of=None,

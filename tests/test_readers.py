@@ -99,8 +99,19 @@ def test_landing_folder_lists_relative_paths(spark, tmp_out):
     with open(os.path.join(root, "intake", "d1", "scans", ".DS_Store"), "wb") as f:
         f.write(b"x")
     got = sorted(r.path for r in landing_folder(spark, root).collect())
-    # the binary file source skips hidden files; pass a listing table when they must count
-    assert got == ["intake/d1/request.csv", "intake/d1/scans/week 1/a (copy 1).PDF"]
+    assert got == ["intake/d1/request.csv", "intake/d1/scans/.DS_Store", "intake/d1/scans/week 1/a (copy 1).PDF"]
+
+
+def test_landing_folder_keeps_odd_names_and_empty_files(spark, tmp_out):
+    from formledger.sources.inbound import landing_folder
+    want = {"_notes.txt": b"", "a%20b\nc.pdf": b"x", "é/.keep": b"yz"}
+    for path, content in want.items():
+        os.makedirs(os.path.dirname(f"{tmp_out}/odd/{path}"), exist_ok=True)
+        with open(f"{tmp_out}/odd/{path}", "wb") as f:
+            f.write(content)
+    rows = landing_folder(spark, f"{tmp_out}/odd").collect()
+    assert {r.path: bytes(r.content) for r in rows} == want
+    assert all(r.length == len(r.content) for r in rows)
 
 
 def test_build_session_settings(spark):
