@@ -7,25 +7,29 @@ from pyspark.sql import functions as F
 
 from formledger.session import shared_dir
 
-# Lookups at or below this many rows are broadcast to every task.  The lookups
-# broadcast here carry a few short columns (well under 200 bytes a row), so the
-# bound keeps a broadcast under about 100 MB.
+# Lookups within both bounds are broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 100 << 20
+
+
+def _kept(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """``df`` checkpointed, and whether its rows and the bytes of its values fit a broadcast."""
+    shared_dir(df.sparkSession)
+    kept = df.checkpoint()
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in kept.columns]
+    rows, size = kept.agg(F.count("*"), F.sum(sum(sizes, F.lit(8)).cast("long"))).first()
+    return kept, rows <= max_rows and (size or 0) <= BROADCAST_BYTES
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
+    """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows and 100 MB of values.
 
-    The dimension is checkpointed and counted first, so the decision rests on its
-    real size, and a later call reads the tables as they are then.  Beyond the bound the frame is returned
-    unmarked and Spark plans a shuffle join (AQE may still broadcast it when the
-    runtime size allows).
+    It is checkpointed and measured first, so the decision rests on its real size, and a later
+    call reads the tables as they are then.  Beyond the bounds the frame is returned unmarked
+    and Spark plans a shuffle join, whose skewed partitions adaptive execution splits.
     """
-    shared_dir(df.sparkSession)
-    kept = df.checkpoint()
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept
+    kept, small = _kept(df, max_rows)
+    return F.broadcast(kept) if small else kept
 
 
 # A key with more large-side rows than this is split over several tasks.
@@ -43,32 +47,26 @@ def skew_safe_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "
     which hot keys are salted: ``weight`` names a column of ``small`` holding
     the number of large-side rows of each key (the callers know it from their
     pre-aggregation).  Keys above ``hot_rows`` rows form the hot set; it has at
-    most (large rows / ``hot_rows``) entries, so it is broadcast.  Large rows of
-    a hot key get a salt from a hash of their ``row_id`` columns (deterministic,
-    so a recomputed task sees the same salt) and the small side repeats hot keys
-    once per salt; every other key keeps salt 0 and is not repeated.  Without
-    ``weight`` every key is treated as hot.
+    most (large rows / ``hot_rows``) entries, so it is broadcast.  A hot key gets one
+    salt per ``hot_rows`` rows.  Its large rows take a salt from a hash of their ``row_id``
+    columns (deterministic, so a recomputed task sees the same salt) and the small side
+    repeats it once per salt; every other key keeps salt 0 and is not repeated.  Without
+    ``weight`` every key is treated as hot, with ``salt_buckets`` salts.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    shared_dir(small.sparkSession)
-    kept = small.checkpoint()
-    if kept.count() <= max_broadcast_rows:
+    kept, small_enough = _kept(small, max_broadcast_rows)
+    if small_enough:
         return big.join(F.broadcast(kept), on, how)
-    ids = row_id or big.columns
-    spread_salt = F.pmod(F.xxhash64(*[F.col(c) for c in ids]), F.lit(salt_buckets)).cast("int")
-    all_salts = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+    row_hash = F.xxhash64(*[F.col(c) for c in row_id or big.columns])
     if weight is None:
-        salted_big = big.withColumn("_salt", spread_salt)
-        salted_small = kept.withColumn("_salt", F.explode(all_salts))
+        salted_big = big.withColumn("_salt", F.pmod(row_hash, F.lit(salt_buckets)))
+        salted_small = kept.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
     else:
-        hot = F.broadcast(kept.filter(F.col(weight) > hot_rows).select(*on).distinct()
-                          .withColumn("_hot", F.lit(True)))
-        salted_big = (big.join(hot, on, "left")
-                      .withColumn("_salt", F.when(F.col("_hot"), spread_salt).otherwise(F.lit(0)))
-                      .drop("_hot"))
+        hot = F.broadcast(kept.filter(F.col(weight) > hot_rows).groupBy(*on)
+                          .agg(F.ceil(F.max(weight) / hot_rows).alias("_salts")))
+        salts = F.coalesce("_salts", F.lit(1))
+        salted_big = big.join(hot, on, "left").withColumn("_salt", F.pmod(row_hash, salts)).drop("_salts")
         salted_small = (kept.join(hot, on, "left")
-                        .withColumn("_salt", F.explode(F.when(F.col("_hot"), all_salts)
-                                                       .otherwise(F.array(F.lit(0)))))
-                        .drop("_hot"))
+                        .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))).drop("_salts"))
     return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")

@@ -29,11 +29,10 @@ _POS = "_seq_pos"
 
 
 def _sorted_partitions(df: DataFrame, order_by: list[Column | str], partitions: int | None) -> DataFrame:
-    """Range-partition on the ordering; by default as many ranges as the larger of the
-    shuffle partition setting and the input's own partition count, so range sizes
-    follow the data."""
-    spark = df.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    """Range-partition on the ordering, by default into as many ranges as shuffles have partitions.
+
+    Asking the input for its own partition count would run its shuffles once more."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
 
 

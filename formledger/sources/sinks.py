@@ -152,9 +152,9 @@ class LedgerStore:
             start += 1
         elif base is not None:
             parts.append(base)
-        for m in markers[start:]:
-            if table in (m.appended or []):
-                parts.append(self.spark.read.parquet(self.path(table, m.version)))
+        appended = [self.path(table, m.version) for m in markers[start:] if table in (m.appended or [])]
+        if appended:  # one scan, however many runs have appended
+            parts.append(self.spark.read.option("mergeSchema", "true").parquet(*appended))
         if not parts:
             return None
         out = parts[0]

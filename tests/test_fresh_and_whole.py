@@ -47,3 +47,21 @@ def test_line_breaks_in_names_and_invalid_text(spark):
     rows = {r["drop"]: r for r in intake.file_index(files).collect()}
     assert (rows["d1"]["kind"], rows["d1"]["relpath"]) == ("scan", "a\nb.tif")
     assert rows["d2"]["text"] == "client_id\n�1"
+
+
+def test_many_appends_are_one_scan(spark, tmp_out):
+    from formledger.sources.sinks import LedgerStore
+    store = LedgerStore(spark, tmp_out)
+    for k in range(4):
+        store.write(spark.range(k, k + 1), "t", f"run{k}")
+        store.publish(f"run{k}", [], appended=["t"])
+    table = store.read("t", base=spark.range(100, 101))
+    assert sorted(r.id for r in table.collect()) == [0, 1, 2, 3, 100] and table.columns == ["id"]
+    assert table._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_wide_lookups_are_not_broadcast(spark, monkeypatch):
+    from formledger.operators import joins
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    wide = spark.range(3).selectExpr("id", "repeat('x', 400) AS name")
+    assert not joins._kept(wide, 10)[1] and joins._kept(wide.select("id"), 10)[1]
