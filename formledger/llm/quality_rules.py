@@ -4,7 +4,7 @@ Menus, notices and licence lines come back on page after page of a host.  Every
 normalised and hashed, the distinct documents of each host that hold it are counted, and lines
 above the limit are taken as page furniture.  A document that has hardly a word left without
 them is rejected.  Copies of one document share all their lines without any being furniture, so
-documents with the same smallest line hash count once.
+documents that hold a line count once for each longest other line they have.
 """
 
 from __future__ import annotations
@@ -98,12 +98,16 @@ def depleted_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> Da
     lines = F.array_distinct(F.transform(F.split("text", "\n"), even))
     rows = docs.filter("text is not null").select(
         "doc_id", F.xxhash64(F.coalesce("source", F.lit(""))).alias("host"), lines.alias("lines"))
-    rows = rows.select("doc_id", "host", F.xxhash64(F.array_max(
-            F.transform("lines", lambda x: F.struct(F.length(x), F.xxhash64(x))))).alias("mark"),
+    by_length = F.sort_array(F.transform("lines", lambda x: F.named_struct(
+        F.lit("length"), F.length(x), F.lit("hash"), F.xxhash64(x))), False)
+    rows = rows.select("doc_id", "host", F.slice(by_length, 1, 2)["hash"].alias("longest"),
                        F.explode("lines").alias("line")).filter("line <> ''")
-    rows = staged(rows.select("doc_id", "host", "mark", F.xxhash64("line").alias("line"),
-                              F.size(F.split("line", " ")).alias("words")), "lines")
-    per_host = rows.groupBy("host").agg(F.approx_count_distinct("mark", 0.02).alias("host_docs"))
+    rows = rows.select("doc_id", "host", F.xxhash64("longest").alias("document"), "longest",
+                       F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("words"))
+    other = F.when(F.get("longest", F.lit(0)) == F.col("line"), F.get("longest", F.lit(1))).otherwise(
+        F.get("longest", F.lit(0)))
+    rows = staged(rows.withColumn("mark", other).drop("longest"), "lines")
+    per_host = rows.groupBy("host").agg(F.approx_count_distinct("document", 0.02).alias("host_docs"))
     shared = (rows.filter(F.col("words") <= limits.max_words).groupBy("host", "line", "mark").count().groupBy("host", "line")
               .agg(F.count("*").alias("docs")).filter(F.col("docs") >= limits.min_docs)
               .join(per_host, "host").filter(F.col("docs") >= limits.min_share * F.col("host_docs")))
