@@ -2,8 +2,8 @@
 
 Menus, notices and licence lines come back on page after page of a host.  Every line is
 normalised and hashed, the distinct documents of each host that hold it are counted, and lines
-above the limit are taken as page furniture.  A document that has hardly a word left without
-them is rejected.  Copies of one document share all their lines without any being furniture, so
+above the limit are taken as page furniture and removed.  A document with too few words left
+without them is rejected.  Copies of one document share all their lines without any being furniture, so
 documents that hold a line count once for each longest other line they have.
 """
 
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formledger.llm.staging import staged, without
+from formledger.llm.staging import staged
 from formledger.sources.tables import read_table
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -42,13 +42,13 @@ class LineLimits:
     """A line is furniture from ``min_docs`` documents and ``min_share`` of its host's documents on.
 
     Only lines of at most ``max_words`` words count: longer ones that repeat are passages of text.
-    A document is depleted when at most ``min_left`` of the words in its distinct lines are left.
+    A document is depleted when fewer than ``min_words`` words are left without its furniture.
     """
 
     min_docs: int = 20
     min_share: float = 0.002
     max_words: int = 40
-    min_left: float = 0.05
+    min_words: int = 10
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -85,59 +85,86 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     }).drop("_words", "_lines", "_hashes", "_windows", "_sorted", "_twice")
 
 
-def depleted_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
-    """Ids of documents that consist of lines shared across their host (``source``).
+def _host() -> Column:
+    """Documents without a host form a host of their own."""
+    return F.xxhash64(F.coalesce("source", F.lit("")))
 
-    Lines are compared in lower case with digits and white space evened out.  Returns
-    ``doc_id`` and ``left_share``, the share of words outside such lines.  Documents without
-    a host form a host of their own; rows that repeat a ``doc_id`` are judged together.
-    """
-    def even(line: Column) -> Column:
-        return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), BLANKS, " "))
 
-    lines = F.array_distinct(F.transform(F.split("text", "\n"), even))
-    rows = docs.filter("text is not null").select(
-        "doc_id", F.xxhash64(F.coalesce("source", F.lit(""))).alias("host"), lines.alias("lines"))
+def _even_lines(text: Column) -> Column:
+    """The lines of a text in lower case, with digits and white space evened out."""
+    even = F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]+", "0"), r"[\x20\x09\x0B-\x0D]+", " ")
+    return F.transform(F.split(even, "\n"), lambda line: F.trim(line))
+
+
+def shared_lines(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
+    """Page furniture of each host: ``host`` and ``furniture``, the hashes of its evened lines.
+
+    A line needs a share of its host's documents, so the list of a host is bounded by the mean
+    number of lines in a document, not by the number of documents.
+    """
+    lines = F.filter(F.array_distinct(_even_lines(F.col("text"))), lambda line: line != "")
+    rows = docs.filter("text is not null").select(_host().alias("host"), lines.alias("lines"))
     by_length = F.sort_array(F.transform("lines", lambda x: F.named_struct(
         F.lit("length"), F.length(x), F.lit("hash"), F.xxhash64(x))), False)
-    rows = rows.select("doc_id", "host", F.slice(by_length, 1, 2)["hash"].alias("longest"),
-                       F.explode("lines").alias("line")).filter("line <> ''")
-    rows = rows.select("doc_id", "host", F.xxhash64("longest").alias("document"), "longest",
-                       F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("words"))
-    other = F.when(F.get("longest", F.lit(0)) == F.col("line"), F.get("longest", F.lit(1))).otherwise(
+    rows = rows.select("host", F.slice(by_length, 1, 2)["hash"].alias("longest"), F.explode("lines").alias("line"))
+    other = F.when(F.get("longest", F.lit(0)) == F.col("hash"), F.get("longest", F.lit(1))).otherwise(
         F.get("longest", F.lit(0)))
-    rows = staged(rows.withColumn("mark", other).drop("longest"), "lines")
+    rows = rows.select("host", "longest", F.xxhash64("line").alias("hash"), F.size(F.split("line", " ")).alias("words"))
+    rows = staged(rows.select("host", F.xxhash64("longest").alias("document"), F.col("hash").alias("line"), "words",
+                              other.alias("mark")), "lines")
     per_host = rows.groupBy("host").agg(F.approx_count_distinct("document", 0.02).alias("host_docs"))
     shared = (rows.filter(F.col("words") <= limits.max_words).groupBy("host", "line", "mark").count().groupBy("host", "line")
               .agg(F.count("*").alias("docs")).filter(F.col("docs") >= limits.min_docs)
               .join(per_host, "host").filter(F.col("docs") >= limits.min_share * F.col("host_docs")))
-    shared = staged(shared.select("host", "line", F.lit(True).alias("furniture")), "shared-lines")
-    left = F.sum(F.when(F.col("furniture").isNull(), F.col("words")).otherwise(0)) / F.sum("words")
-    return (rows.join(shared, ["host", "line"], "left").groupBy("doc_id").agg(left.alias("left_share"))
-            .filter(F.col("left_share") <= limits.min_left))
+    return staged(shared.groupBy("host").agg(F.collect_set("line").alias("furniture")), "shared-lines")
+
+
+def without_shared_lines(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
+    """Add ``own_text``, the text less the lines shared across its host, and ``own_words``, its words."""
+    shared = shared_lines(docs, limits).withColumnRenamed("host", "_host")
+    lines = F.arrays_zip(F.split("text", "\n").alias("raw"), _even_lines(F.col("text")).alias("even"))
+    own = F.filter(lines, lambda line: ~F.array_contains("furniture", F.xxhash64(line["even"])))
+    own_text = F.when(F.col("furniture").isNull(), F.col("text")).otherwise(
+        F.array_join(F.transform(own, lambda line: line["raw"]), "\n"))
+    return (docs.withColumn("_host", _host()).join(shared, "_host", "left").withColumn("own_text", own_text)
+            .withColumn("own_words", F.coalesce(F.regexp_count("own_text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)))
+            .drop("_host", "furniture"))
+
+
+def depleted_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
+    """``doc_id`` and ``own_words`` of the rows that lines shared across their host leave too few words."""
+    return without_shared_lines(docs, limits).filter(
+        (F.col("own_text") != F.col("text")) & (F.col("own_words") < limits.min_words)).select("doc_id", "own_words")
+
+
+def _judged(docs: DataFrame, limits: LineLimits) -> DataFrame:
+    """``docs`` with its statistics, ``own_text``, ``base_failed`` and ``kept``."""
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return text_statistics(without_shared_lines(docs, limits)).withColumn("base_failed", failed).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("own_words") >= limits.min_words))
 
 
 def quality_rules(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
-    """Judge each document (``doc_id``, ``text``, ``source``): statistics, ``base_failed`` and ``kept``.
+    """Judge each document (``doc_id``, ``text``, ``source``): statistics, ``base_failed``, ``kept``, ``own_text``.
 
     A document fails the base rules with under ten words, or with over a fifth of its words in
-    repeated five-word windows; of the rest, depleted documents are rejected.  One row per input
-    row; a NULL or empty text fails; an empty table gives no rows.
+    repeated five-word windows; of the rest, depleted documents are rejected.  ``own_text`` is the
+    text without the lines shared across its host.  One row per input row; a NULL or empty text
+    fails; an empty table gives no rows.
     """
-    stats = text_statistics(docs.select("doc_id", "text")).drop("text")
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    gone = depleted_documents(docs, limits).select(F.col("doc_id").alias("gone_id"), "left_share")
-    return (stats.withColumn("base_failed", failed)
-            .join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left")
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & F.col("left_share").isNull()).alias("kept")))
+    return _judged(docs.select("doc_id", "text", "source"), limits).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "own_text")
 
 
 def good_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
-    """The rows of ``docs`` that ``quality_rules`` keeps, with all their columns; rows without an id stay."""
+    """The rows of ``docs`` that the rules keep, with all their columns and without shared lines.
+
+    ``n_chars``, where there is one, follows the text.
+    """
     # written first: a filter on the verdicts would otherwise repeat their long expressions
-    verdicts = staged(quality_rules(docs, limits).select("doc_id", "kept"), "verdicts")
-    return without(docs, verdicts.filter("not kept").select("doc_id"))
+    judged = staged(_judged(docs, limits).select(*docs.columns, "own_text", "kept"), "verdicts")
+    fresh = {"text": F.col("own_text"), "n_chars": F.length("own_text").cast(dict(docs.dtypes).get("n_chars", "long"))}
+    return judged.filter("kept").select(*[fresh.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
