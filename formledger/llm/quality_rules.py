@@ -41,13 +41,11 @@ FROM t LEFT JOIN rep USING (doc_id)
 class LineLimits:
     """A line is furniture from ``min_docs`` documents and ``min_share`` of its host's documents on.
 
-    Only lines of at most ``max_words`` words count: longer ones that repeat are passages of text.
     A document is depleted when fewer than ``min_words`` words are left without its furniture.
     """
 
     min_docs: int = 20
     min_share: float = 0.002
-    max_words: int = 40
     min_words: int = 10
 
 
@@ -109,11 +107,11 @@ def shared_lines(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFram
     rows = rows.select("host", F.slice(by_length, 1, 2)["hash"].alias("longest"), F.explode("lines").alias("line"))
     other = F.when(F.get("longest", F.lit(0)) == F.col("hash"), F.get("longest", F.lit(1))).otherwise(
         F.get("longest", F.lit(0)))
-    rows = rows.select("host", "longest", F.xxhash64("line").alias("hash"), F.size(F.split("line", " ")).alias("words"))
-    rows = staged(rows.select("host", F.xxhash64("longest").alias("document"), F.col("hash").alias("line"), "words",
+    rows = rows.select("host", "longest", F.xxhash64("line").alias("hash"))
+    rows = staged(rows.select("host", F.xxhash64("longest").alias("document"), F.col("hash").alias("line"),
                               other.alias("mark")), "lines")
     per_host = rows.groupBy("host").agg(F.approx_count_distinct("document", 0.02).alias("host_docs"))
-    shared = (rows.filter(F.col("words") <= limits.max_words).groupBy("host", "line", "mark").count().groupBy("host", "line")
+    shared = (rows.groupBy("host", "line", "mark").count().groupBy("host", "line")
               .agg(F.count("*").alias("docs")).filter(F.col("docs") >= limits.min_docs)
               .join(per_host, "host").filter(F.col("docs") >= limits.min_share * F.col("host_docs")))
     return staged(shared.groupBy("host").agg(F.collect_set("line").alias("furniture")), "shared-lines")
@@ -162,9 +160,10 @@ def good_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFr
     ``n_chars``, where there is one, follows the text.
     """
     # written first: a filter on the verdicts would otherwise repeat their long expressions
-    judged = staged(_judged(docs, limits).select(*docs.columns, "own_text", "kept"), "verdicts")
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text", "source")
+    judged = staged(_judged(rows, limits).select("_row", "own_text", "kept"), "verdicts")
     fresh = {"text": F.col("own_text"), "n_chars": F.length("own_text").cast(dict(docs.dtypes).get("n_chars", "long"))}
-    return judged.filter("kept").select(*[fresh.get(c, F.col(c)).alias(c) for c in docs.columns])
+    return judged.filter("kept").select(*[fresh.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
