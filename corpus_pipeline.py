@@ -6,7 +6,10 @@ Each stage takes (spark, docs, tables) and returns what it kept; ``docs`` has th
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formledger.llm.exact_dedup import exact_duplicates
 from formledger.llm.mixing import TARGETS, mix
@@ -34,9 +37,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Sample documents so that each language has its target share of the tokens; none is repeated."""
-    rates = mix(docs, docs.withColumnRenamed("lang", "domain"), TARGETS)
-    return without(docs, rates.filter("copies = 0").select("doc_id"))
+    """Drop or repeat documents so that each language has its target share of as many tokens as before."""
+    # rows with the same id and text get the same answer
+    keyed = docs.withColumn("mix_id", F.xxhash64("doc_id", "text"))
+    rows = keyed.select(F.col("mix_id").alias("doc_id"), "text", F.col("lang").alias("domain"))
+    rates = mix(rows, rows, TARGETS, math.inf).filter("copies <> 1").select(F.col("doc_id").alias("mix_id"), "copies")
+    times = F.coalesce("copies", F.lit(1)).cast("int")
+    return (keyed.join(staged(rates.distinct(), "copies"), "mix_id", "left")
+            .withColumn("copy", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -8,6 +8,8 @@ domains, so the rates are never stored between steps: each pass recomputes them
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
@@ -72,15 +74,19 @@ def _rate(steps: list[list[float]], start: float, most: float) -> Column:
 def fit_rates(posteriors: DataFrame, targets: list[float], most_rate: float = 1.0) -> DataFrame:
     """Add ``rate``, the expected number of times each document is used, between 0 and ``most_rate``.
 
-    Minimises the squared gap between the expected tokens per domain and ``targets`` (shares) of
-    the largest total that the scarcest domain allows.  Each pass sums one row per domain.
+    Minimises the squared gap between the expected tokens per domain and ``targets``, shares of all
+    tokens, or of as many as the scarcest domain allows under ``most_rate``.  Domains without any
+    tokens leave their share to the others.  Each pass sums one row per domain.
     """
     def totals(rate: Column) -> list[float]:
         sums = [F.sum(rate * F.col("tokens") * F.get("p", F.lit(d))) for d in range(len(targets))]
         return [float(x or 0.0) for x in posteriors.agg(*[s.alias(f"d{d}") for d, s in enumerate(sums)]).first()]
 
     have = totals(F.lit(1.0))
-    total = min((most_rate * h / t for h, t in zip(have, targets, strict=True) if t and h), default=0.0)
+    present = sum(t for h, t in zip(have, targets, strict=True) if h)
+    targets = [t / present if h and present else 0.0 for h, t in zip(have, targets, strict=True)]
+    total = min((most_rate * h / t for h, t in zip(have, targets, strict=True) if t), default=0.0)
+    total = min(total, sum(have))
     start, steps = (min(most_rate, total / sum(have)) if total else 1.0), []
     while total and len(steps) < STEPS:
         now = totals(_rate(steps, start, most_rate))
@@ -91,23 +97,30 @@ def fit_rates(posteriors: DataFrame, targets: list[float], most_rate: float = 1.
     return posteriors.withColumn("rate", _rate(steps, start, most_rate))
 
 
+def copies(rate: Column, *key: str) -> Column:
+    """``rate`` rounded up or down by a hash of ``key``, so that repeated runs agree."""
+    draw = F.pmod(F.xxhash64(F.lit("mix"), *key), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")
+
+
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], most_rate: float = 1.0) -> DataFrame:
     """How often to use each document so that token shares per domain match ``targets``.
 
     Returns ``doc_id``, ``n_tokens``, ``posteriors`` (in the order of ``targets``), ``rate`` and
     ``copies``: the rate rounded up or down by a hash of the id, so that repeated runs agree.
+    Without a bound (``most_rate`` infinite) the mix has as many tokens as ``docs``, and documents
+    of scarce domains are used several times.
     Empty and NULL texts have no tokens; repeated rows get the same answer; an empty table gives
     no rows.
     """
     weight = sum(targets.values())
     posteriors = domain_posteriors(docs, labelled, list(targets))
     rated = fit_rates(posteriors, [w / weight for w in targets.values()], most_rate)
-    draw = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return rated.select("doc_id", F.col("tokens").cast("long").alias("n_tokens"), F.col("p").alias("posteriors"), "rate",
-                        (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).alias("copies"))
+                        copies(F.col("rate"), "doc_id").alias("copies"))
 
 
 def language_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Rates that bring the ``documents`` table to the target token share of each language."""
     docs = read_table(spark, tables, "documents", ["doc_id", "text", "lang"])
-    return mix(docs, docs.withColumnRenamed("lang", "domain"), TARGETS)
+    return mix(docs, docs.withColumnRenamed("lang", "domain"), TARGETS, math.inf)
