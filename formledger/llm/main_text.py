@@ -1,7 +1,7 @@
 """Main text of web pages: the contiguous stretch of a page that scores best.
 
-A page is read as a row of words and tags.  A word scores plus one, unless it stands in a part of
-the page that is furniture; a tag costs something, more when labelled pages have it mostly outside
+A page is read as a row of words and tags.  A word scores plus one, or nothing in a part of the
+page that is furniture; a tag costs something, more when labelled pages have it mostly outside
 their article.  One linear scan finds the stretch with the highest total, and the blocks of text in
 it are the main text.  Pages that mark their article themselves are the labelled ones.
 """
@@ -22,7 +22,6 @@ from formledger.sources.tables import read_table
 LABELLED_PAGES = 500
 TAG_COST = 2.0
 LEAST_COST = 0.01
-FURNITURE_WORD = -2.0
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -83,8 +82,8 @@ def main_text(html: str | None, costs: dict[str, float]) -> str:
     for k, (name, text, furniture, article) in enumerate(tokens):
         if name:
             total -= LEAST_COST if article else costs.get(name, LEAST_COST if name in INLINE else TAG_COST / 2)
-        else:
-            total += len(text.split()) * (FURNITURE_WORD if furniture else 1.0)
+        elif not furniture:
+            total += len(text.split())
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best[0]:
