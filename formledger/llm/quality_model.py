@@ -1,7 +1,7 @@
 """Quality classifier: random-indexing word vectors, pooled per document, and a small network.
 
 Every word has a fixed sparse random vector.  A word's meaning vector is the sum of the random
-vectors of its neighbours over the training texts; a document is the mean over its words.  A
+vectors of its neighbours over all texts; a document is the mean over its words.  A
 two-layer network turns that into a probability, and a temperature fitted on rows it has not
 seen makes the probabilities honest.  Rare words stand for their shape (capitals, digits, signs).
 """
@@ -27,6 +27,7 @@ NEIGHBOURS = 2
 LABELLED_DOCS = 6_000
 VOCABULARY = 20_000
 LEAST_DOCS = 5
+CHUNK_WORDS = 500_000
 FOLDS = 5
 WORD = re.compile(r"\w+|[^\w\s]+")
 AGAIN = "<again>"
@@ -111,16 +112,32 @@ def word_vectors(texts: DataFrame, vocabulary: int = VOCABULARY) -> QualityModel
     shared = spark.sparkContext.broadcast(rows)  # bounded by ``vocabulary``
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = np.stack([index_vector(w) for w in shared.value])
-        total = np.zeros_like(own)
+        own, get = np.stack([index_vector(w) for w in shared.value]), shared.value.get
+        places = np.argsort(own == 0, axis=1, kind="stable")[:, :4]  # an index vector has at most four entries
+        signs = np.take_along_axis(own, places, 1)
+        total = np.zeros(own.size)
+
+        def add(words: list[int]) -> None:
+            ids = np.array(words, dtype=np.int64)
+            for step in range(1, NEIGHBOURS + 1):
+                near = (ids[:-step] >= 0) & (ids[step:] >= 0)
+                a, b = ids[:-step][near], ids[step:][near]
+                for word, other in ((a, b), (b, a)):
+                    at = word[:, None] * DIMENSIONS + places[other]
+                    total[:] += np.bincount(at.ravel(), signs[other].ravel(), own.size)
+
+        words: list[int] = []
         for batch in batches:
             for text in batch["text"]:
-                ids = np.array([shared.value.get(w, -1) if w in shared.value else shared.value[shape(w)]
-                                for w in WORD.findall(text)], dtype=np.int64)
-                for step in range(1, NEIGHBOURS + 1):
-                    np.add.at(total, ids[:-step], own[ids[step:]])
-                    np.add.at(total, ids[step:], own[ids[:-step]])
-        yield pd.DataFrame({"row": range(len(total)), "vector": list(total.astype(np.float64))})
+                for word in WORD.findall(text):
+                    row = get(word)
+                    words.append(get(shape(word)) if row is None else row)
+                words += [-1] * NEIGHBOURS  # texts are no neighbours
+                if len(words) > CHUNK_WORDS:
+                    add(words)
+                    words = []
+        add(words)
+        yield pd.DataFrame({"row": range(len(own)), "vector": list(total.reshape(own.shape))})
 
     parts = texts.select("text").mapInPandas(sums, "row int, vector array<double>")
     summed = parts.groupBy("row").agg(F.array(*[F.sum(F.get("vector", F.lit(d))) for d in range(DIMENSIONS)]).alias("v"))
@@ -133,16 +150,16 @@ def word_vectors(texts: DataFrame, vocabulary: int = VOCABULARY) -> QualityModel
     return QualityModel(rows, (vectors / np.maximum(length, 1e-9) + own).astype(np.float32))
 
 
-def train_quality(labelled: DataFrame, most_docs: int = LABELLED_DOCS) -> QualityModel:
+def train_quality(labelled: DataFrame, texts: DataFrame, most_docs: int = LABELLED_DOCS) -> QualityModel:
     """Fit a model on at most ``most_docs`` rows of ``labelled`` (``doc_id``, ``text``, ``label``).
 
-    Rows are spread by a hash of the id; a fifth of them only set the temperature.  With fewer
+    Words are counted and get their vectors over all of ``texts`` (``text``).  Labelled rows are spread by a hash of the id; a fifth of them only set the temperature.  With fewer
     than two labels every score is that label's, or one half without any.
     """
     ids = labelled.select("doc_id").filter("doc_id is not null").orderBy(F.xxhash64("doc_id")).limit(most_docs)
     sample = staged(labelled.filter("label is not null").join(F.broadcast(ids), "doc_id", "left_semi").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), "label"), "labelled-texts")
-    model = word_vectors(sample)
+    model = word_vectors(texts.filter("text is not null"))
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
     def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,6 +204,6 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents", ["doc_id", "text"])
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
     labels = read_table(spark, tables, "labels", ["doc_id", "quality"]).filter(~held_out)
-    model = train_quality(docs.join(labels.withColumnRenamed("quality", "label"), "doc_id"))
+    model = train_quality(docs.join(labels.withColumnRenamed("quality", "label"), "doc_id"), docs)
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                              (F.col("score") >= 0.3).cast("int").alias("predicted"))
