@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in stages.
 
 Each stage takes (spark, docs, tables) and returns what it kept; ``docs`` has the columns of
-``documents``.  ``run`` writes each stage's result to the shared folder and hands it to the next.
+``documents``.  Rows are told apart by themselves, not by ``doc_id``, which can be missing or repeated.
+``run`` writes each stage's result to the shared folder and hands it to the next.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from formledger.llm.mixing import TARGETS, mix
 from formledger.llm.near_duplicates import near_duplicates
 from formledger.llm.packing import pack_documents
 from formledger.llm.quality_rules import good_documents
-from formledger.llm.staging import staged, without
+from formledger.llm.staging import first_of_groups, numbered, staged
 from formledger.llm.tokens import tokenizer_json
 from formledger.sources.tables import read_table
 
@@ -28,12 +29,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of documents with equal text, keep the one with the smallest id."""
-    return without(docs, exact_duplicates(docs).filter("not kept").select("doc_id"))
+    rows = numbered(docs)
+    groups = exact_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).filter("group_size > 1")
+    return first_of_groups(rows, groups.select(F.col("doc_id").alias("row_id"), F.col("keep_id").alias("group_id")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of documents that share four fifths of their five-word shingles, keep the smallest id."""
-    return without(docs, near_duplicates(docs).filter("doc_id <> component_id").select("doc_id"))
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    return first_of_groups(rows, groups.select(F.col("doc_id").alias("row_id"), F.col("component_id").alias("group_id")))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -56,11 +56,21 @@ def components(links: DataFrame) -> DataFrame:
         edges.select("b", "b").distinct())
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose ``doc_id`` is in ``ids`` (one column of any name).
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, ``row_id``; written, so that the numbers stay."""
+    return staged(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
 
-    The ids are written first, so Spark knows their size and moves the documents only when the
-    ids are too many for a broadcast.
+
+def first_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` (``row_id``, ``doc_id``, ...) with one row left of each group; drops ``row_id``.
+
+    ``groups`` has ``row_id`` and ``group_id``; rows that it lacks stay.  The smallest ``doc_id`` of
+    a group wins, and a row without one only when the whole group has none.  The rows to drop are
+    written first, so Spark knows their size and moves the documents only when they are too many
+    for a broadcast.
     """
-    gone = staged(ids.toDF("gone_id"), "dropped")
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    groups = staged(groups.join(rows.select("row_id", "doc_id"), "row_id"), "grouped-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
+    firsts = groups.groupBy("group_id").agg(F.min(order)["row_id"].alias("row_id"))
+    gone = staged(groups.select("row_id").join(firsts, "row_id", "left_anti"), "dropped")
+    return rows.join(gone, "row_id", "left_anti").drop("row_id")
