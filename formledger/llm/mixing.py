@@ -2,14 +2,16 @@
 
 A classifier trained on a labelled table gives each document a probability for every domain.
 Projected gradient descent then finds a rate for each document, such that the expected tokens per
-domain match the targets.  A step needs only the gap per domain, a vector as long as the list of
-domains, so the rates are never stored between steps: each pass recomputes them from the gaps so far.
+domain match the targets.  A step needs only the gap per domain, scaled by how far the documents can move it,
+so the rates are never stored between steps: each pass recomputes them from the steps so far.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
@@ -23,8 +25,8 @@ from formledger.sources.tables import read_table
 TARGETS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 LABELLED_DOCS = 5_000
 HASHED_WORDS = 1 << 14
-STEPS = 40
 TOLERANCE = 1e-4
+PATIENCE = 8
 
 
 def _words(docs: DataFrame, *columns: str) -> DataFrame:
@@ -76,24 +78,41 @@ def fit_rates(posteriors: DataFrame, targets: list[float], most_rate: float = 1.
 
     Minimises the squared gap between the expected tokens per domain and ``targets``, shares of all
     tokens, or of as many as the scarcest domain allows under ``most_rate``.  Domains without any
-    tokens leave their share to the others.  Each pass sums one row per domain.
+    tokens leave their share to the others.  Each pass sums one row per domain and pair of domains.  Passes go
+    on until the targets are met; when no rates can meet them, the closest mix stays, with a warning.
     """
-    def totals(rate: Column) -> list[float]:
-        sums = [F.sum(rate * F.col("tokens") * F.get("p", F.lit(d))) for d in range(len(targets))]
-        return [float(x or 0.0) for x in posteriors.agg(*[s.alias(f"d{d}") for d, s in enumerate(sums)]).first()]
-
-    have = totals(F.lit(1.0))
+    size = len(targets)
+
+    def sums(rate: Column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected tokens per domain, and how far a step moves them, over all and over the free documents."""
+        p = [F.get("p", F.lit(d)) for d in range(size)]
+        rows = posteriors.select("tokens", *[x.alias(f"p{d}") for d, x in enumerate(p)], rate.alias("rate"))
+        free = ((F.col("rate") > 0) & (F.col("rate") < most_rate)).cast("int")
+        pairs = [F.col("tokens") * F.col(f"p{i}") * F.col(f"p{j}") for i in range(size) for j in range(size)]
+        found = rows.agg(*[F.sum(x) for x in [*(F.col("rate") * F.col("tokens") * F.col(f"p{d}") for d in range(size)),
+                                              *pairs, *(x * free for x in pairs)]]).first()
+        values = np.array([float(x or 0.0) for x in found])
+        return values[:size], *values[size:].reshape(2, size, size)
+
+    have = sums(F.lit(1.0))[0].tolist()
     present = sum(t for h, t in zip(have, targets, strict=True) if h)
     targets = [t / present if h and present else 0.0 for h, t in zip(have, targets, strict=True)]
     total = min((most_rate * h / t for h, t in zip(have, targets, strict=True) if t), default=0.0)
     total = min(total, sum(have))
     start, steps = (min(most_rate, total / sum(have)) if total else 1.0), []
-    while total and len(steps) < STEPS:
-        now = totals(_rate(steps, start, most_rate))
-        gaps = [n - t * total for n, t in zip(now, targets, strict=True)]
-        if max(map(abs, gaps)) <= TOLERANCE * total:
+    best, stale = math.inf, 0
+    while total:
+        now, everyone, free = sums(_rate(steps, start, most_rate))
+        gaps = now - np.array(targets) * total
+        worst = float(np.abs(gaps).max()) / total
+        if worst <= TOLERANCE:
+            break
+        best, stale = (worst, 0) if worst < 0.9 * best else (best, stale + 1)
+        if stale == PATIENCE:
+            warnings.warn(f"no rates meet the targets: {worst:.2%} of the tokens are in other domains", stacklevel=2)
             break
-        steps.append([g / h if h else 0.0 for g, h in zip(gaps, have, strict=True)])
+        # a step over the free documents can overshoot when others become free, one over all never does
+        steps.append((np.linalg.pinv(everyone if stale else free, rcond=1e-9) @ gaps).tolist())
     return posteriors.withColumn("rate", _rate(steps, start, most_rate))
 
 

@@ -3,8 +3,12 @@
 Menus, notices and licence lines come back on page after page of a host.  Every line is
 normalised and hashed, the distinct documents of each host that hold it are counted, and lines
 above the limit are taken as page furniture and removed.  A document with too few words left
-without them is rejected.  Copies of one document share all their lines without any being furniture, so
-documents that hold a line count once for each longest other line they have.
+without them is rejected.
+
+Copies of one document share all their lines without any being furniture.  Exact copies count as one
+document.  Near copies each differ a little, but what is left of them without their common lines is mostly
+nothing, or an edited form of such a line; pages around a menu or notice have something of their own left.
+So a line is furniture only when most documents that hold it differ in what is left.
 """
 
 from __future__ import annotations
@@ -41,11 +45,12 @@ FROM t LEFT JOIN rep USING (doc_id)
 class LineLimits:
     """A line is furniture from ``min_docs`` documents and ``min_share`` of its host's documents on.
 
-    A document is depleted when fewer than ``min_words`` words are left without its furniture.
+    At least ``min_own`` of these documents must also differ in their other lines.  A document is depleted when fewer than ``min_words`` words are left without its furniture.
     """
 
     min_docs: int = 20
     min_share: float = 0.002
+    min_own: float = 0.5
     min_words: int = 10
 
 
@@ -101,32 +106,40 @@ def shared_lines(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFram
     number of lines in a document, not by the number of documents.
     """
     lines = F.filter(F.array_distinct(_even_lines(F.col("text"))), lambda line: line != "")
-    rows = docs.filter("text is not null").select(_host().alias("host"), lines.alias("lines"))
-    by_length = F.sort_array(F.transform("lines", lambda x: F.named_struct(
-        F.lit("length"), F.length(x), F.lit("hash"), F.xxhash64(x))), False)
-    rows = rows.select("host", F.slice(by_length, 1, 2)["hash"].alias("longest"), F.explode("lines").alias("line"))
-    other = F.when(F.get("longest", F.lit(0)) == F.col("hash"), F.get("longest", F.lit(1))).otherwise(
-        F.get("longest", F.lit(0)))
-    rows = rows.select("host", "longest", F.xxhash64("line").alias("hash"))
-    rows = staged(rows.select("host", F.xxhash64("longest").alias("document"), F.col("hash").alias("line"),
-                              other.alias("mark")), "lines")
+    texts = docs.filter("text is not null").select(_host().alias("host"), lines.alias("lines"))
+    # a line with one word changed mostly keeps its word with the least hash
+    least = F.array_min(F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
+    rows = staged(texts.select("host", F.xxhash64("lines").alias("document"), F.explode("lines").alias("line")).select(
+        "host", "document", F.xxhash64("line").alias("line"), least.alias("word")).distinct(), "lines")
     per_host = rows.groupBy("host").agg(F.approx_count_distinct("document", 0.02).alias("host_docs"))
-    shared = (rows.groupBy("host", "line", "mark").count().groupBy("host", "line")
-              .agg(F.count("*").alias("docs")).filter(F.col("docs") >= limits.min_docs)
-              .join(per_host, "host").filter(F.col("docs") >= limits.min_share * F.col("host_docs")))
+    enough = F.greatest(F.lit(float(limits.min_docs)), limits.min_share * F.col("host_docs"))
+    common = staged(rows.groupBy("host", "line").agg(F.count("*").alias("docs"), F.min("word").alias("word"))
+                    .join(per_host, "host").filter(F.col("docs") >= enough), "common-lines")
+
+    holders = rows.join(common.select("host", "line", F.lit(True).alias("is_common")), ["host", "line"], "left")
+    words = common.select("host", "word", F.lit(True).alias("is_edited")).distinct()
+    rest = F.min(F.when(F.col("is_common").isNull() & F.col("is_edited").isNull(), F.col("line")))
+    left = holders.join(words, ["host", "word"], "left").groupBy("host", "document").agg(
+        rest.alias("rest"), F.count("is_common").alias("n")).filter("n > 0").select("host", "document", "rest")
+    differ = (holders.filter("is_common").join(left, ["host", "document"]).select("host", "line", "rest").distinct()
+              .groupBy("host", "line").agg(F.count("rest").alias("differ")))
+    shared = common.join(differ, ["host", "line"]).filter(F.col("differ") >= limits.min_own * F.col("docs"))
     return staged(shared.groupBy("host").agg(F.collect_set("line").alias("furniture")), "shared-lines")
 
 
 def without_shared_lines(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
     """Add ``own_text``, the text less the lines shared across its host, and ``own_words``, its words."""
     shared = shared_lines(docs, limits).withColumnRenamed("host", "_host")
-    lines = F.arrays_zip(F.split("text", "\n").alias("raw"), _even_lines(F.col("text")).alias("even"))
-    own = F.filter(lines, lambda line: ~F.array_contains("furniture", F.xxhash64(line["even"])))
-    own_text = F.when(F.col("furniture").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(own, lambda line: line["raw"]), "\n"))
-    return (docs.withColumn("_host", _host()).join(shared, "_host", "left").withColumn("own_text", own_text)
+    df = docs.withColumn("_host", _host()).join(shared, "_host", "left")
+    df = df.withColumn("_hashes", F.when(F.col("furniture").isNotNull(), F.transform(
+        _even_lines(F.col("text")), lambda line: F.xxhash64(line))))
+    df = df.withColumn("_found", F.array_intersect("_hashes", "furniture"))  # few, however long the host's list is
+    own = F.filter(F.arrays_zip(F.split("text", "\n").alias("raw"), F.col("_hashes").alias("hash")),
+                   lambda line: ~F.array_contains("_found", line["hash"]))
+    own_text = F.when(F.size("_found") > 0, F.array_join(F.transform(own, lambda line: line["raw"]), "\n")).otherwise(F.col("text"))
+    return (df.withColumn("own_text", own_text)
             .withColumn("own_words", F.coalesce(F.regexp_count("own_text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)))
-            .drop("_host", "furniture"))
+            .drop("_host", "furniture", "_hashes", "_found"))
 
 
 def depleted_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
@@ -159,11 +172,12 @@ def good_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFr
 
     ``n_chars``, where there is one, follows the text.
     """
-    # written first: a filter on the verdicts would otherwise repeat their long expressions
     rows = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text", "source")
-    judged = staged(_judged(rows, limits).select("_row", "own_text", "kept"), "verdicts")
+    judged = _judged(rows, limits)
     fresh = {"text": F.col("own_text"), "n_chars": F.length("own_text").cast(dict(docs.dtypes).get("n_chars", "long"))}
-    return judged.filter("kept").select(*[fresh.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
+    row = F.struct(*[fresh.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
+    # a filter on the verdicts would repeat their long expressions; a list of one row or none does not
+    return judged.select(F.explode(F.when(F.col("kept"), F.array(row))).alias("row")).select("row.*")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,12 +3,34 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formledger.session import shared_dir
 
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
+@contextmanager
+def noting(folders: list[str]) -> Iterator[None]:
+    """Add every folder that ``staged`` makes inside to ``folders``, so that it can be discarded later."""
+    before = _noted.set(folders)
+    try:
+        yield
+    finally:
+        _noted.reset(before)
+
+
+def discard(spark: SparkSession, folders: list[str]) -> None:
+    """Delete ``folders``, which ``noting`` gave, and empty the list; nothing may read them any more."""
+    while folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folders.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
@@ -17,6 +39,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     twice, and values such as generated numbers stay the same when an executor is lost.
     """
     path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    if (folders := _noted.get()) is not None:
+        folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -57,20 +81,20 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row, ``row_id``; written, so that the numbers stay."""
-    return staged(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+    """Each row of ``docs`` as ``row`` with a number of its own, ``row_id``; written, so that the numbers stay."""
+    return staged(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("row_id")), "rows")
 
 
 def first_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """``rows`` (``row_id``, ``doc_id``, ...) with one row left of each group; drops ``row_id``.
+    """The columns of ``row`` of ``numbered`` rows, with one row left of each group.
 
     ``groups`` has ``row_id`` and ``group_id``; rows that it lacks stay.  The smallest ``doc_id`` of
     a group wins, and a row without one only when the whole group has none.  The rows to drop are
     written first, so Spark knows their size and moves the documents only when they are too many
     for a broadcast.
     """
-    groups = staged(groups.join(rows.select("row_id", "doc_id"), "row_id"), "grouped-rows")
+    groups = staged(groups.join(rows.select("row_id", "row.doc_id"), "row_id"), "grouped-rows")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
     firsts = groups.groupBy("group_id").agg(F.min(order)["row_id"].alias("row_id"))
     gone = staged(groups.select("row_id").join(firsts, "row_id", "left_anti"), "dropped")
-    return rows.join(gone, "row_id", "left_anti").drop("row_id")
+    return rows.join(gone, "row_id", "left_anti").select("row.*")
