@@ -114,7 +114,7 @@ def shared_lines(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFram
     per_host = rows.groupBy("host").agg(F.approx_count_distinct("document", 0.02).alias("host_docs"))
     enough = F.greatest(F.lit(float(limits.min_docs)), limits.min_share * F.col("host_docs"))
     common = staged(rows.groupBy("host", "line").agg(F.count("*").alias("docs"), F.min("word").alias("word"))
-                    .join(per_host, "host").filter(F.col("docs") >= enough), "common-lines")
+                    .filter(F.col("docs") >= limits.min_docs).join(per_host, "host").filter(F.col("docs") >= enough), "common-lines")
 
     holders = rows.join(common.select("host", "line", F.lit(True).alias("is_common")), ["host", "line"], "left")
     words = common.select("host", "word", F.lit(True).alias("is_edited")).distinct()
