@@ -1,11 +1,11 @@
 """Registering intake drops continuously as their files land.
 
 The landing table is read as a file stream.  Each micro-batch appends its file
-rows to a landing copy under the state folder (a replayed epoch is read once)
+rows to a landing copy under the state folder
 and then registers every drop that is ready: its request
 has landed and no file of the drop is newer than ``settle_seconds`` before the
-newest file seen.  Registration is the batch intake job over the landed
-files, which skips files an earlier published run already registered, so each
+newest file seen.  Paths and times are compared first; content is read only of files that
+no earlier published run registered, and only from the micro-batches that brought them, so each
 file is registered exactly once even across restarts.  When an
 ``available_now`` run ends, the drops still settling are registered too; a scan that
 lands later becomes a further batch on its drop's order line.
@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formledger.plans.intake import BATCH_OUTPUT, run_intake_job
+from formledger.plans.intake import BATCH_OUTPUT, run_intake_job, unregistered_files
 from formledger.session import shared_dir
 from formledger.sources.sinks import LedgerStore, new_version
-from formledger.streaming.tables import EpochTable, stream_table
+from formledger.streaming.tables import ChangeTable, stream_table
 
 _DROP = r"^intake/([^/]+)/"
 
@@ -51,20 +51,25 @@ class IntakeRegistrar:
         self.root = root
         self.as_of = as_of
         self.settle_seconds = settle_seconds
-        self.landing = EpochTable(spark, f"{root}/landing", ["path"], schema, compact_every=0)
-
-    def landed(self) -> DataFrame:
-        return self.landing.rows()
+        self.landing = ChangeTable(spark, f"{root}/landing", ["path"], schema)
 
     def register(self, settle_seconds: int) -> None:
-        landed = self.landed()
-        if landed.limit(1).count() == 0:
+        landed = self.landing.rows().select("path", "modificationTime", "epoch")
+        if landed.isEmpty():
             return
-        files = ready_files(landed, settle_seconds)
-        run_intake_job(self.spark, self.tables, f"{self.root}/ledger", self.as_of, files=files)
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        self.landing.merge(batch, epoch_id)
+        ready = ready_files(landed, settle_seconds)
+        store = LedgerStore(self.spark, f"{self.root}/ledger")
+        done = store.read("intake_log")
+        if done is not None:
+            ready = unregistered_files(ready, done, store.read("intake_batches"))
+        wanted = ready.select("path", "epoch").distinct()
+        epochs = [r.epoch for r in wanted.select("epoch").distinct().collect()]
+        if epochs:
+            files = self.landing.rows().filter(F.col("epoch").isin(epochs)).join(wanted, ["path", "epoch"], "left_semi")
+            run_intake_job(self.spark, self.tables, f"{self.root}/ledger", self.as_of, files=files.dropDuplicates(["path"]))
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        self.landing.add(batch, epoch)
         self.register(self.settle_seconds)
 
 

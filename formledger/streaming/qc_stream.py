@@ -4,8 +4,8 @@ Records may arrive in any order, a workbook split over several files and
 arriving late; Spark's state store keeps one running count row per workbook,
 so every row is counted once.  Progress and state live in the checkpoint
 folder: after a stop the query resumes where it was, without losing or
-counting a file twice.  Each micro-batch writes the workbooks it changed to an
-epoch table whose newest rows are the current counts.
+counting a file twice.  Each micro-batch adds the workbooks it changed to a
+table whose newest rows are the current counts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formledger.plans.qc import _FLAG_INPUTS, Geography, flag_counts, flag_records
 from formledger.session import shared_dir
 from formledger.sources.sinks import new_version
-from formledger.streaming.tables import EpochTable, stream_table
+from formledger.streaming.tables import ChangeTable, stream_table
 
 
 def qc_counts_stream(records: DataFrame, geo: Geography) -> DataFrame:
@@ -33,8 +33,8 @@ def run_qc_stream(spark: SparkSession, tables: str, state_root: str,
     root = state_root.rstrip("/")
     counts = qc_counts_stream(stream_table(spark, tables, "keyed_records", max_files),
                               Geography.load(spark, tables))
-    table = EpochTable(spark, f"{root}/qc_counts", ["source_file"], counts.schema)
-    writer = (counts.writeStream.outputMode("update").foreachBatch(table.merge)
+    table = ChangeTable(spark, f"{root}/qc_counts", ["source_file"], counts.schema)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(table.add)
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()

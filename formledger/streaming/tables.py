@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formledger.sources.sinks import new_version
 from formledger.sources.tables import table_path
 
 
@@ -24,104 +23,32 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     return reader.parquet(table_path(root, name)[:-1] + "[t]")
 
 
-class EpochTable:
-    """Rows written by a stream's micro-batches, read back exactly once per epoch.
+class ChangeTable:
+    """Rows that a stream's micro-batches write; the newest row of each key is the table's content.
 
-    Each micro-batch writes its rows to a new folder
-    ``<path>/epoch=<id>/attempt=<a>`` and then a commit marker under
-    ``<path>/_commits``.  A replayed batch (after a failure) writes a new
-    attempt; readers take only the newest committed attempt of each epoch, so
-    every epoch counts once and nothing is ever deleted or overwritten.  For
-    keyed tables the current content is the newest row of every key.
-
-    Every ``compact_every`` epochs the current content is also written, the
-    same way, under ``<path>/_compact``; reads then start from the newest
-    compacted copy and only the epochs after it (picked by partition pruning),
-    so reading stays proportional to the table, not to the stream's age.
+    Each micro-batch appends its rows with its number, ``epoch``.  One that runs again after a stop appends the
+    same rows once more, which changes nothing, since a key's rows of one epoch are equal.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType,
-                 compact_every: int = 50, full_each_epoch: bool = False):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str | T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
-        self.schema = schema
-        self.compact_every = compact_every
-        self.full_each_epoch = full_each_epoch
-
-    @property
-    def _stored(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField("epoch", T.LongType()),
-                             T.StructField("attempt", T.StringType())])
-
-    def _committed(self, root: str) -> DataFrame | None:
-        """Rows of the newest committed attempt of every epoch under ``root``."""
-        try:
-            commits = (self.spark.read.schema("epoch long, attempt string")
-                       .option("recursiveFileLookup", "true").json(f"{root}/_commits"))
-            data = self.spark.read.schema(self._stored).parquet(root)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        newest = commits.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
-        return data.join(newest, ["epoch", "attempt"], "left_semi").drop("attempt")
-
-    def _write(self, rows: DataFrame, root: str, epoch_id: int) -> None:
-        attempt = new_version()
-        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
-            f"{root}/epoch={epoch_id}/attempt={attempt}")
-        marker = self.spark.createDataFrame([(epoch_id, attempt)], "epoch long, attempt string")
-        marker.coalesce(1).write.mode("errorifexists").json(
-            f"{root}/_commits/{epoch_id}-{attempt}")
-
-    @staticmethod
-    def _newest(df: DataFrame | None) -> int | None:
-        if df is None:
-            return None
-        value = df.agg(F.max("epoch").alias("e")).collect()[0].e
-        return int(value) if value is not None else None
-
-    def merge(self, updates: DataFrame, epoch_id: int) -> None:
-        self._write(updates, self.path, epoch_id)
-        if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
-            content = self.snapshot() if self.full_each_epoch else self.current()
-            self._write(content, f"{self.path}/_compact", epoch_id)
-
-    def history(self) -> DataFrame:
-        """Rows of the newest compacted copy (as its epoch) and of every later epoch."""
-        compacted = self._committed(f"{self.path}/_compact")
-        base = self._newest(compacted)
-        updates = self._committed(self.path)
-        parts = []
-        if base is not None:
-            parts.append(compacted.filter(F.col("epoch") == base))
-            if updates is not None:
-                updates = updates.filter(F.col("epoch") > base)
-        if updates is not None:
-            parts.append(updates)
-        if not parts:
-            return self.spark.createDataFrame(
-                [], T.StructType([*self.schema.fields, T.StructField("epoch", T.LongType())]))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def current(self) -> DataFrame:
-        rest = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = self.history().groupBy(*self.keys).agg(
-            F.max_by(F.struct(*rest), F.col("epoch")).alias("_row"))
-        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+        empty = spark.createDataFrame([], schema)
+        self.columns = empty.columns
+        self.stored = T.StructType([*empty.schema.fields, T.StructField("epoch", T.LongType())])
+        empty.write.mode("ignore").parquet(f"{self.path}/epoch=-1")  # so that a new table can be read
 
-    def snapshot(self) -> DataFrame:
-        """For tables where every epoch writes the full content: the newest epoch's rows."""
-        hist = self.history()
-        newest = self._newest(hist)
-        if newest is None:
-            return hist.select(*self.schema.fieldNames())
-        return hist.filter(F.col("epoch") == newest).select(*self.schema.fieldNames())
+    def add(self, rows: DataFrame, epoch: int) -> None:
+        rows.select(*self.columns, F.lit(epoch).alias("epoch")).write.mode("append").partitionBy("epoch").parquet(self.path)
 
     def rows(self) -> DataFrame:
-        """Every committed row of every epoch, for append-only tables."""
-        return self.history().select(*self.schema.fieldNames())
+        """Every row with its ``epoch``; a filter on that column reads only the folders it needs."""
+        return self.spark.read.schema(self.stored).parquet(self.path)
+
+    def current(self, only: DataFrame | None = None) -> DataFrame:
+        """The newest row of every key, or of the keys whose columns ``only`` lists."""
+        rows = self.rows() if only is None else self.rows().join(only, only.columns, "left_semi")
+        rest = [c for c in self.columns if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), F.col("epoch")).alias("_row"))
+        return newest.select(*[F.col(f"_row.{c}").alias(c) if c in rest else F.col(c) for c in self.columns])
