@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formledger.operators.joins import bounded_broadcast
+
 
 def null_violations(df: DataFrame, table: str, columns: list[str], id_col: str = "id") -> DataFrame:
     """(table_name, column_name, id, n): rows holding NULL in a required column."""
@@ -66,5 +68,40 @@ def negative_values(df: DataFrame, table: str, column: str, id_col: str = "id")
             .select("table_name", "column_name", "id", F.lit("negative").alias("rule"), "n"))
 
 
+def _keys(df: DataFrame, column: str) -> DataFrame:
+    """The non-NULL values of a whole-number column as ``key``, with the ``bucket`` of the bitmap they are in."""
+    keys = df.select(F.col(column).cast("long").alias("key")).filter("key is not null")
+    return keys.withColumn("bucket", F.bitmap_bucket_number("key"))
+
+
+def missing_keys(refs: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:
+    """The distinct values of ``column`` (as ``key``) that no row of ``target`` has.
+
+    Both sides are first reduced to bitmaps, one bit per key and 4 KB per 32,768 neighbouring keys, on the
+    tasks that read them.  Where adding the references sets no further bit, none is missing.  Only keys of the
+    other bitmaps are compared one by one, so rows with good references are never shuffled.
+    """
+    def known(of_target: bool) -> Column:
+        return F.lit(of_target).alias("known")
+
+    both = _keys(refs, column).select("*", known(False)).union(_keys(target, target_column).select("*", known(True)))
+    bit = F.bitmap_bit_position("key")
+    count = lambda place: F.bitmap_count(F.bitmap_construct_agg(place))
+    broken = (both.groupBy("bucket").agg(count(bit).alias("n_all"), count(F.when(F.col("known"), bit)).alias("n_known"))
+              .filter("n_all > n_known").select("bucket"))
+    broken = bounded_broadcast(broken)
+    found, there = (_keys(df, c).join(broken, "bucket", "left_semi").select("key").distinct()
+                    for df, c in ((refs, column), (target, target_column)))
+    return found.join(there, "key", "left_anti")
+
+
+def repeated_keys(df: DataFrame, column: str) -> DataFrame:
+    """The values of ``column`` (as ``key``) that several rows have; only bitmaps with fewer bits than rows are searched."""
+    keys = _keys(df, column)
+    full = keys.groupBy("bucket").agg(F.count("*").alias("n"), F.bitmap_count(
+        F.bitmap_construct_agg(F.bitmap_bit_position("key"))).alias("n_keys")).filter("n > n_keys").select("bucket")
+    return keys.join(bounded_broadcast(full), "bucket", "left_semi").groupBy("key").count().filter("count > 1").select("key")
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

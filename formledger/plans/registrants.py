@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formledger.functions.ids import parse_batch_id
 from formledger.functions.text import strip_ws
 from formledger.operators.components import connected_components
+from formledger.operators.integrity import missing_keys, repeated_keys, union_all
 from formledger.operators.joins import skew_safe_join
 from formledger.operators.keys import prefix_sums, sequential_ids
 from formledger.plans.returns import Returns
@@ -132,10 +133,35 @@ def _load(spark: SparkSession, tables: str, *columns: str) -> tuple[DataFrame, D
     return spread(t("keyed_records", *KEY, "received_at", "Batch_ID", *columns)), t("ledger_batches")
 
 
-def run_registrants_job(spark: SparkSession, tables: str, out_root: str) -> DataFrame:
-    """Write the registrant, address and registrant_address tables to a new version folder.
+def broken_registrants(registrant: DataFrame, address: DataFrame, links: DataFrame, batches: DataFrame) -> DataFrame:
+    """Audit the registrant tables for repeated ids and for links that lead nowhere.
 
-    Values longer than their ledger column allows are kept whole and listed in ``too_long``.  Returns the registrants as written.
+    Returns ``rule``, ``source_file``, ``row_no`` and ``address_type`` of the form or address link, and ``n``, the
+    stored rows that break the rule there.  Rules: ``repeated_id`` (a registrant's id is on several rows),
+    ``no_batch``, ``no_registrant``, ``no_address`` (what a row names is not stored), ``repeated_link``, and
+    ``repeated_address`` (a link whose address is stored several times).  Sound tables give no rows.
+    """
+    def rule(name: str, rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+        kind = F.col("address_type") if "address_type" in rows.columns else F.lit(None).cast("string")
+        rows = rows.select(F.col(column).cast("long").alias("key"), *KEY, kind.alias("address_type"))
+        bad = skew_safe_join(rows, keys, ["key"], how="left_semi", row_id=KEY)
+        return bad.groupBy(F.lit(name).alias("rule"), *KEY, "address_type").agg(F.count("*").alias("n"))
+
+    return union_all([
+        rule("repeated_id", registrant, "id", repeated_keys(registrant, "id")),
+        rule("no_batch", registrant, "batch_id", missing_keys(registrant, "batch_id", batches, "idbatches")),
+        rule("no_registrant", links, "registrant_id", missing_keys(links, "registrant_id", registrant, "id")),
+        rule("no_address", links, "address_id", missing_keys(links, "address_id", address, "id")),
+        rule("repeated_link", links, "id", repeated_keys(links, "id")),
+        rule("repeated_address", links, "address_id", repeated_keys(address, "id")),
+    ])
+
+
+def run_registrants_job(spark: SparkSession, tables: str, out_root: str) -> str:
+    """Write the registrant, address and registrant_address tables to a new version folder; returns the folder.
+
+    Values longer than their ledger column allows are kept whole and listed in ``too_long``; ``broken`` lists what
+    ``broken_registrants`` finds in the written tables.  ``links`` has the address links with the addresses' parts.
     """
     root = f"{out_root.rstrip('/')}/v={new_version()}"
     registrants_from(*_load(spark, tables, *REGISTRANT_COLUMNS.values())).write.parquet(f"{root}/registrant")
@@ -144,22 +170,29 @@ def run_registrants_job(spark: SparkSession, tables: str, out_root: str) -> Data
     too_long_values(spark.read.parquet(f"{root}/registrant")).write.parquet(f"{root}/too_long")
     links.select(F.col("address_id").alias("id"), *ADDRESS_PARTS).distinct().write.parquet(f"{root}/address")
     ids = spark.read.parquet(f"{root}/registrant")
+    # a registrant has one link of each type
+    place = F.array_position(F.array(*map(F.lit, ADDRESS_COLUMNS)), F.col("address_type"))
     links.select(*KEY, "address_type", "address_id").join(ids.select(*KEY, F.col("id").alias("registrant_id")), KEY).select(
-        "registrant_id", "address_id", "address_type").write.parquet(f"{root}/registrant_address")
-    return ids
+        (F.col("registrant_id") * len(ADDRESS_COLUMNS) + place).alias("id"), "registrant_id", "address_id", "address_type",
+        *KEY).write.parquet(f"{root}/registrant_address")
+    stored = [spark.read.parquet(f"{root}/{name}") for name in ("registrant", "address", "registrant_address")]
+    broken_registrants(*stored, Tables(spark, tables)("ledger_batches", "idbatches")).write.parquet(f"{root}/broken")
+    return root
 
 
-def load_registrants(spark: SparkSession, tables: str) -> DataFrame:
-    """Load every returned form as a registrant, with its addresses, into a new folder.
+def registrants_root(spark: SparkSession) -> str:
+    """Where jobs without a folder of their own write: under the session's shared checkpoint folder."""
+    return f"{shared_dir(spark).rstrip('/')}/formledger-registrants"
 
-    The folder lies under the session's shared checkpoint folder; ``run_registrants_job`` takes another.
-    """
-    return run_registrants_job(spark, tables, f"{shared_dir(spark).rstrip('/')}/formledger-registrants")
+
+def load_registrants(spark: SparkSession, tables: str) -> DataFrame:
+    """Load every returned form as a registrant, with its addresses, into a new folder."""
+    return spark.read.parquet(f"{run_registrants_job(spark, tables, registrants_root(spark))}/registrant")
 
 
 def registrant_addresses(spark: SparkSession, tables: str) -> DataFrame:
-    """The addresses of every loaded registrant."""
-    return registrant_addresses_from(*_load(spark, tables, *sum(ADDRESS_COLUMNS.values(), [])))
+    """Load every returned form like ``load_registrants``; returns the addresses of every registrant."""
+    return spark.read.parquet(f"{run_registrants_job(spark, tables, registrants_root(spark))}/links")
 
 
 def resolve_registrants(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,7 +26,7 @@ from formledger.operators.joins import skew_safe_join
 from formledger.plans.billing import BILLING_LINES_SQL, REPORT_SQL_TEMPLATE, billing_report_for_batches
 from formledger.schemas import SHEET_COLUMNS
 from formledger.session import shared_dir
-from formledger.sources.sinks import LedgerStore, fixed_columns, new_version, write_csv
+from formledger.sources.sinks import LedgerStore, fixed_columns, new_version, write_csv, write_csv_files
 from formledger.sources.tables import Tables, spread
 
 LEDGER_BATCH_COLUMNS = [
@@ -227,6 +227,16 @@ def returns_export(spark: SparkSession, tables: str) -> DataFrame:
     return rows
 
 
+def returns_delivery(spark: SparkSession, tables: str) -> DataFrame:
+    """Write each accepted workbook as one CSV file for the client, and list the files with their digests.
+
+    The files lie in a new folder under the session's shared checkpoint folder.
+    """
+    rows = returns_export_from(_load(spark, tables, SHEET_COLUMNS))
+    folder = f"{shared_dir(spark).rstrip('/')}/formledger-returns-delivery-{new_version()}"
+    return write_csv_files(rows, folder, "source_file", "row_no", ["Batch_Name", *SHEET_COLUMNS])
+
+
 def return_reconciliation_from(r: Returns) -> DataFrame:
     latest = r.latest_counts().select(F.col("batch_id").alias("idbatches"),
                                       F.col("records").alias("returned_records"))

@@ -9,8 +9,13 @@ overwritten; a stopped run leaves only unpublished folders that readers ignore.
 from __future__ import annotations
 
 import datetime
+import hashlib
 import uuid
+from collections.abc import Iterator
+from itertools import groupby
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,6 +87,52 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.csv(path)
 
 
+def csv_line(columns: list[str]) -> Column:
+    """One CSV line with its CR LF; cells are quoted only where they must be, and NULL is nothing."""
+    def cell(name: str) -> Column:
+        value = F.col(f"`{name}`").cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(value.rlike('[",\\r\\n]'), quoted).otherwise(value), F.lit(""))
+    return F.concat(F.concat_ws(",", *map(cell, columns)), F.lit("\r\n"))
+
+
+def write_csv_files(df: DataFrame, folder: str, name: str, order_by: str, header: list[str]) -> DataFrame:
+    """Write one plain CSV file per value of ``name``, ``<folder>/<value>.csv``, with the ``header`` columns.
+
+    The rows of a file are in the order of ``order_by``.  One task writes a file from rows that Spark has sorted,
+    so it holds few of them at a time however large the file is.  It writes under a temporary name and renames the
+    finished file, so a file under its final name is whole; a task that runs again puts the same file there.
+    Returns the list of files, which is written beside the folder: ``name``, ``path`` inside the folder, ``n_rows``,
+    ``length`` and ``sha256``.
+    """
+    spark = df.sparkSession
+    first = (",".join(header) + "\r\n").encode()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = FileSystem.from_uri(folder)
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(),
+                                                       strict=True))
+        for value, lines in groupby(rows, key=lambda row: row[0]):
+            target = f"{top}/{value}.csv"
+            part = f"{target}.{uuid.uuid4().hex}.part"
+            store.create_dir(target.rsplit("/", 1)[0], recursive=True)
+            digest, n_rows, length = hashlib.sha256(first), 0, len(first)
+            with store.open_output_stream(part, compression=None, buffer_size=1 << 20) as out:
+                out.write(first)
+                for _, line in lines:
+                    out.write(line)
+                    digest.update(line)
+                    n_rows, length = n_rows + 1, length + len(line)
+            store.move(part, target)
+            yield pa.RecordBatch.from_pylist([{name: value, "path": f"{value}.csv", "n_rows": n_rows, "length": length,
+                                               "sha256": digest.hexdigest()}])
+
+    lines = df.select(name, order_by, csv_line(header).alias("line")).repartition(name).sortWithinPartitions(name, order_by)
+    listing = f"{folder.rstrip('/')}-files"
+    lines.select(name, "line").mapInArrow(write, f"{name} string, path string, n_rows long, length long, sha256 string").write.parquet(listing)
+    return spark.read.parquet(listing)
+
+
 def new_version() -> str:
     """A sortable, unique version name: UTC time plus a random suffix."""
     now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
