@@ -1,9 +1,10 @@
 """Main text of web pages: the contiguous stretch of a page that scores best.
 
 A page is read as a row of words and tags.  A word scores plus one, or nothing in a part of the
-page that is furniture; a tag costs something, more when labelled pages have it mostly outside
-their article.  One linear scan finds the stretch with the highest total, and the blocks of text in
-it are the main text.  Pages that mark their article themselves are the labelled ones.
+page that is furniture.  A tag costs as much as several times the words that mostly follow it outside
+the article of labelled pages, so a block like those is worth less than its own tags; tags that such pages
+have inside their article cost next to nothing.  One linear scan finds the stretch with the highest total,
+and the blocks of text in it are the main text.  Pages that mark their article themselves are the labelled ones.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from formledger.sources.tables import read_table
 
 LABELLED_PAGES = 500
-TAG_COST = 2.0
+BLOCK_SHARE = 0.95
+TIMES_BLOCK = 3.0
+UNKNOWN_COST = 1.0
 LEAST_COST = 0.01
 
 TOKEN = re.compile(
@@ -29,9 +32,11 @@ TOKEN = re.compile(
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements that never hold the article, and words in class, id or role that say the same.
 FURNITURE = {"nav", "footer", "aside", "form", "head", "button", "select", "dialog", "menu"}
-FURNITURE_MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|comments?|respond|notices?|cookies?|consent|"
-    r"newsletter|subscribe|popup|modal|menu|nav\w*|breadcrumbs?|footer|share|social|related|widget)(?=$|[\s_-])", re.I)
+FURNITURE_WORD = re.compile(
+    r"ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|comments?|respond|notices?|cookies?|consent|newsletter|subscribe|"
+    r"popup|modal|menu|nav\w*|breadcrumbs?|footer|copyright|share|social|related|widget")
+# Before such a word, these say that the element is something else: "no-sidebar", "content-with-menu".
+NOT_ITSELF = {"no", "not", "has", "with", "without", "hide", "is"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "td", "th", "time", "u",
           "var", "wbr"}
@@ -40,9 +45,25 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 ARTICLE = {"article", "main"}
 
 
+def marked_as_furniture(attributes: str) -> bool:
+    """Whether a whole name in the class, id or role of an element says that it is no part of the article."""
+    for names in MARKS.findall(attributes):
+        for name in "".join(names).lower().split():
+            words = re.split("[-_]+", name)
+            if any(FURNITURE_WORD.fullmatch(w) and before not in NOT_ITSELF for before, w in zip(["", *words], words)):
+                return True
+    return False
+
+
 def page_tokens(html: str) -> Iterator[tuple[str, str, bool, bool]]:
     """The page as (tag name or '', text, in furniture, in article), in page order."""
     open_tags: list[tuple[str, bool, bool]] = [("", False, False)]
+    n_open: Counter[str] = Counter()
+
+    def close(at: int) -> None:
+        n_open.subtract(name for name, _, _ in open_tags[at:])
+        del open_tags[at:]
+
     for match in TOKEN.finditer(html):
         closing, name, attributes, text = match.group(2, 3, 4, 5)
         _, furniture, article = open_tags[-1]
@@ -51,45 +72,59 @@ def page_tokens(html: str) -> Iterator[tuple[str, str, bool, bool]]:
         elif name:
             name = name.lower()
             if closing:
-                at = next((k for k in range(len(open_tags) - 1, 0, -1) if open_tags[k][0] == name), 0)
-                if at:
-                    del open_tags[at:]
-            elif name not in INLINE and name not in VOID and name != "p":
-                marks = " ".join("".join(m) for m in MARKS.findall(attributes)) if attributes else ""
+                if n_open[name] > 0:
+                    close(next(k for k in range(len(open_tags) - 1, 0, -1) if open_tags[k][0] == name))
+            elif name not in VOID:
+                if name not in INLINE and n_open["p"] > 0:  # a block ends the paragraph it stands in
+                    at = len(open_tags) - 1
+                    while open_tags[at][0] in INLINE:
+                        at -= 1
+                    if open_tags[at][0] == "p":
+                        close(at)
+                        _, furniture, article = open_tags[-1]
                 furniture = (furniture or name in FURNITURE or (name == "header" and not article)
-                             or bool(marks and name not in ("html", "body") and FURNITURE_MARKS.search(marks)))
+                             or (bool(attributes) and name not in ("html", "body") and marked_as_furniture(attributes)))
                 article = article or (name in ARTICLE and not furniture)
                 open_tags.append((name, furniture, article))
+                n_open[name] += 1
             yield name, "", furniture, article
 
 
-def tag_counts(html: str) -> Counter:
-    """How often each tag is inside and outside the article of a page that marks it."""
-    return Counter((name, article) for name, _, _, article in page_tokens(html) if name)
-
-
-def tag_costs(counts: dict[tuple[str, bool], int]) -> dict[str, float]:
-    """Cost of each tag: ``TAG_COST`` times the share of its uses outside the article."""
-    names = {name for name, _ in counts}
-    return {n: max(LEAST_COST, TAG_COST * counts.get((n, False), 0) /
-                   (counts.get((n, False), 0) + counts.get((n, True), 0))) for n in names}
+def words_after_tags(html: str) -> Iterator[tuple[str, bool, int]]:
+    """Each tag of a page, whether it is inside the article, and the words between it and the next tag."""
+    tag, words = None, 0
+    for name, text, _, article in page_tokens(html):
+        if name:
+            if tag:
+                yield *tag, words
+            tag, words = (name, article), 0
+        else:
+            words += len(text.split())
+    if tag:
+        yield *tag, words
+
+
+def best_stretch(scores: list[float]) -> tuple[int, int]:
+    """Start and end of the contiguous stretch with the highest sum; empty when no score is above 0."""
+    best, total, start, found = 0.0, 0.0, 0, (0, 0)
+    for k, score in enumerate(scores):
+        total += score
+        if total <= 0:
+            total, start = 0.0, k + 1
+        elif total > best:
+            best, found = total, (start, k + 1)
+    return found
 
 
 def main_text(html: str | None, costs: dict[str, float]) -> str:
     """The best-scoring stretch of ``html`` as blocks joined by empty lines."""
-    tokens, best, total = list(page_tokens(html or "")), (0.0, 0, 0), 0.0
-    start = 0
-    for k, (name, text, furniture, article) in enumerate(tokens):
-        if name:
-            total -= LEAST_COST if article else costs.get(name, LEAST_COST if name in INLINE else TAG_COST / 2)
-        elif not furniture:
-            total += len(text.split())
-        if total <= 0:
-            total, start = 0.0, k + 1
-        elif total > best[0]:
-            best = (total, start, k + 1)
+    tokens = list(page_tokens(html or ""))
+    start, end = best_stretch([
+        (0 if furniture else len(text.split())) if not name else
+        -(LEAST_COST if article else costs.get(name, LEAST_COST if name in INLINE else UNKNOWN_COST))
+        for name, text, furniture, article in tokens])
     blocks: list[list[str]] = [[]]
-    for name, text, furniture, _ in tokens[best[1]:best[2]]:
+    for name, text, furniture, _ in tokens[start:end]:
         if name in SPACING:
             blocks[-1].append(" ")
         elif name and name not in INLINE:
@@ -100,17 +135,23 @@ def main_text(html: str | None, costs: dict[str, float]) -> str:
 
 
 def train_costs(pages: DataFrame, most_pages: int = LABELLED_PAGES) -> dict[str, float]:
-    """Learn tag costs from at most ``most_pages`` pages that mark their article, spread by a hash."""
+    """Learn tag costs from at most ``most_pages`` pages that mark their article, spread by a hash.
+
+    A tag costs ``TIMES_BLOCK`` times the words that follow it in a long block outside the article, less the
+    share of its uses inside.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = sum(map(tag_counts, batch["html"]), Counter())
-            yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["name", "inside", "n"])
-
-    ids = pages.select("page_id").filter("page_id is not null").orderBy(F.xxhash64("page_id")).limit(most_pages)
-    labelled = pages.join(F.broadcast(ids), "page_id", "left_semi").filter(
-        F.lower("html").rlike("<(article|main)[ >]")).select("html")
-    rows = labelled.mapInPandas(count, "name string, inside boolean, n long").groupBy("name", "inside").sum("n")
-    return tag_costs({(r[0], r[1]): r[2] for r in rows.collect()})
+            yield pd.DataFrame([row for html in batch["html"] for row in words_after_tags(html)],
+                               columns=["name", "inside", "words"])
+
+    marked = pages.filter(F.col("page_id").isNotNull() & F.lower("html").rlike("<(article|main)[ >]"))
+    ids = marked.select("page_id").orderBy(F.xxhash64("page_id")).limit(most_pages)
+    labelled = marked.join(F.broadcast(ids), "page_id", "left_semi").select("html")
+    outside = F.when(~F.col("inside"), F.col("words"))
+    rows = labelled.mapInPandas(count, "name string, inside boolean, words long").groupBy("name").agg(
+        F.percentile_approx(outside, BLOCK_SHARE).alias("block"), F.avg((~F.col("inside")).cast("double")).alias("share"))
+    return {r.name: max(LEAST_COST, TIMES_BLOCK * (r.block or 0) * r.share) for r in rows.collect()}
 
 
 def extract_pages(pages: DataFrame, costs: dict[str, float]) -> DataFrame:

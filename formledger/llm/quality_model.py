@@ -3,7 +3,8 @@
 Every word has a fixed sparse random vector.  A word's meaning vector is the sum of the random
 vectors of its neighbours over all texts; a document is the mean over its words.  A
 two-layer network turns that into a probability, and a temperature fitted on rows it has not
-seen makes the probabilities honest.  Rare words stand for their shape (capitals, digits, signs).
+seen makes the probabilities honest.  Words too rare for a vector of their own making take the one of their
+shape (capitals, digits, signs) and add their random vector, which follows from the word itself.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formledger.llm.shingles import ODD, mixed
 from formledger.llm.staging import staged
 from formledger.sources.tables import read_table
 
@@ -30,7 +32,7 @@ LEAST_DOCS = 5
 CHUNK_WORDS = 500_000
 FOLDS = 5
 WORD = re.compile(r"\w+|[^\w\s]+")
-AGAIN = "<again>"
+OWN_SHARE = 0.5
 
 
 def shape(word: str) -> str:
@@ -40,13 +42,11 @@ def shape(word: str) -> str:
     return "<number>" if word.isdigit() else "<mixed>" if word[0].isalnum() else f"<sign{min(len(word), 4)}>"
 
 
-def index_vector(word: str) -> np.ndarray:
-    """The word's own random vector: four entries of plus or minus one."""
-    out, seed = np.zeros(DIMENSIONS, dtype=np.float32), zlib.crc32(word.encode())
-    for k in range(4):
-        seed = zlib.crc32(seed.to_bytes(4, "little"), k)
-        out[(seed >> 1) % DIMENSIONS] += 1 - 2 * (seed & 1)
-    return out
+def index_entries(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The random vectors of ``words``: the places of their four entries, and these entries, plus or minus one."""
+    codes = np.fromiter((zlib.crc32(w.encode()) for w in words), np.uint64, len(words))
+    draws = mixed(codes[:, None] + np.arange(1, 5, dtype=np.uint64) * ODD)
+    return ((draws >> np.uint64(1)) % np.uint64(DIMENSIONS)).astype(np.int64), 1.0 - 2.0 * (draws & np.uint64(1))
 
 
 @dataclass
@@ -58,17 +58,27 @@ class QualityModel:
     layers: tuple[np.ndarray, ...] = ()
     temperature: float = 1.0
 
-    def pooled(self, text: str | None) -> np.ndarray:
-        """Mean vector of a text, and the share of its words that repeat the one before."""
-        words = WORD.findall(text or "")
-        counts = Counter(words)
-        known, get = [], self.rows.get
-        for word in counts:
-            row = get(word)
-            known.append(row if row is not None else get(shape(word), 0))
-        again = sum(a == b for a, b in zip(words, words[1:]))
-        mean = np.fromiter(counts.values(), np.float32, len(counts)) @ self.vectors[known] if words else 0
-        return np.append(mean / max(len(words), 1) + np.zeros(DIMENSIONS), again / max(len(words), 1))
+    def pooled(self, texts: Iterable[str | None]) -> np.ndarray:
+        """A row per text: its mean word vector, and the share of its words that repeat the one before."""
+        rows, rare, owners, times = [], [], [], []
+        for k, text in enumerate(texts):
+            words = WORD.findall(text or "")
+            counts, known, get = Counter(words), [], self.rows.get
+            for word, n in counts.items():
+                row = get(word)
+                if row is None:
+                    row = get(shape(word), 0)
+                    rare.append(word)
+                    owners.append(k)
+                    times.append(n / len(words))
+                known.append(row)
+            again = sum(a == b for a, b in zip(words, words[1:]))
+            mean = np.fromiter(counts.values(), np.float32, len(counts)) @ self.vectors[known] if words else 0
+            rows.append(np.append(mean / max(len(words), 1) + np.zeros(DIMENSIONS), again / max(len(words), 1)))
+        out = np.stack(rows)
+        places, signs = index_entries(rare)
+        np.add.at(out, (np.array(owners, dtype=np.int64)[:, None], places), signs * np.array(times)[:, None] * OWN_SHARE)
+        return out
 
     def logits(self, x: np.ndarray) -> np.ndarray:
         centre, spread, w1, b1, w2, b2 = self.layers
@@ -99,23 +109,30 @@ def train_network(x: np.ndarray, y: np.ndarray, hidden: int = 24, rounds: int =
 def word_vectors(texts: DataFrame, vocabulary: int = VOCABULARY) -> QualityModel:
     """Learn vectors for the words of ``texts`` that at least ``LEAST_DOCS`` documents hold.
 
-    At most ``vocabulary`` words, the most common ones, get a vector; others share their shape's.
+    At most ``vocabulary`` words get one, the most common ones; others are made from their shape and themselves.
     """
     spark = texts.sparkSession
     pattern = F.lit(r"(?U)\w+|[^\w\s]+")
-    counts = (texts.select(F.explode(F.array_distinct(F.regexp_extract_all("text", pattern, F.lit(0)))).alias("word"))
-              .groupBy("word").count().filter(F.col("count") >= LEAST_DOCS)
-              .orderBy(F.desc("count"), "word").limit(vocabulary))
+    counts = staged(texts.select(F.explode(F.array_distinct(F.regexp_extract_all("text", pattern, F.lit(0)))).alias("word"))
+                    .groupBy("word").count().filter(F.col("count") >= LEAST_DOCS)
+                    .withColumn("level", F.floor(8 * F.log2("count")).cast("int")), "word-counts")
+    # words of about the same count enter together, so no task has to send its own most common ones
+    room, least = vocabulary, 1 << 20
+    for level in counts.groupBy("level").count().orderBy(F.desc("level")).collect():
+        room -= level["count"]
+        if room < 0:
+            break
+        least = level.level
+    counts = counts.filter(F.col("level") >= least)
     shapes = ["<word>", "<capitals>", "<number>", "<mixed>", "<sign1>", "<sign2>", "<sign3>", "<sign4>"]
-    names = shapes + [r.word for r in counts.select("word").collect()]
+    names = shapes + sorted(r.word for r in counts.select("word").collect())
     rows = {w: k for k, w in enumerate(names)}
     shared = spark.sparkContext.broadcast(rows)  # bounded by ``vocabulary``
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, get = np.stack([index_vector(w) for w in shared.value]), shared.value.get
-        places = np.argsort(own == 0, axis=1, kind="stable")[:, :4]  # an index vector has at most four entries
-        signs = np.take_along_axis(own, places, 1)
-        total = np.zeros(own.size)
+        get, size = shared.value.get, len(shared.value)
+        places, signs = index_entries(list(shared.value))
+        total = np.zeros(size * DIMENSIONS)
 
         def add(words: list[int]) -> None:
             ids = np.array(words, dtype=np.int64)
@@ -124,7 +141,7 @@ def word_vectors(texts: DataFrame, vocabulary: int = VOCABULARY) -> QualityModel
                 a, b = ids[:-step][near], ids[step:][near]
                 for word, other in ((a, b), (b, a)):
                     at = word[:, None] * DIMENSIONS + places[other]
-                    total[:] += np.bincount(at.ravel(), signs[other].ravel(), own.size)
+                    total[:] += np.bincount(at.ravel(), signs[other].ravel(), len(total))
 
         words: list[int] = []
         for batch in batches:
@@ -137,7 +154,7 @@ def word_vectors(texts: DataFrame, vocabulary: int = VOCABULARY) -> QualityModel
                     add(words)
                     words = []
         add(words)
-        yield pd.DataFrame({"row": range(len(own)), "vector": list(total.reshape(own.shape))})
+        yield pd.DataFrame({"row": range(size), "vector": list(total.reshape(size, DIMENSIONS))})
 
     parts = texts.select("text").mapInPandas(sums, "row int, vector array<double>")
     summed = parts.groupBy("row").agg(F.array(*[F.sum(F.get("vector", F.lit(d))) for d in range(DIMENSIONS)]).alias("v"))
@@ -146,15 +163,18 @@ def word_vectors(texts: DataFrame, vocabulary: int = VOCABULARY) -> QualityModel
         vectors[r.row] = r.v
     # the word's own vector keeps words with like neighbours apart
     length = np.linalg.norm(vectors, axis=1, keepdims=True)
-    own = np.stack([index_vector(w) for w in names]) / 2
-    return QualityModel(rows, (vectors / np.maximum(length, 1e-9) + own).astype(np.float32))
+    vectors /= np.maximum(length, 1e-9)
+    places, signs = index_entries(names)
+    np.add.at(vectors, (np.arange(len(names))[:, None], places), signs * OWN_SHARE)
+    return QualityModel(rows, vectors.astype(np.float32))
 
 
 def train_quality(labelled: DataFrame, texts: DataFrame, most_docs: int = LABELLED_DOCS) -> QualityModel:
     """Fit a model on at most ``most_docs`` rows of ``labelled`` (``doc_id``, ``text``, ``label``).
 
-    Words are counted and get their vectors over all of ``texts`` (``text``).  Labelled rows are spread by a hash of the id; a fifth of them only set the temperature.  With fewer
-    than two labels every score is that label's, or one half without any.
+    Words are counted and get their vectors over all of ``texts`` (``text``).  Labelled rows are spread by a
+    hash of the id; a fifth of them only set the temperature.  With fewer than two labels every score is that
+    label's, or one half without any.
     """
     ids = labelled.select("doc_id").filter("doc_id is not null").orderBy(F.xxhash64("doc_id")).limit(most_docs)
     sample = staged(labelled.filter("label is not null").join(F.broadcast(ids), "doc_id", "left_semi").select(
@@ -163,8 +183,8 @@ def train_quality(labelled: DataFrame, texts: DataFrame, most_docs: int = LABELL
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
     def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["x"] = [shared.value.pooled(t) for t in batch.pop("text")]
+        for batch in filter(len, batches):
+            batch["x"] = list(shared.value.pooled(batch.pop("text")))
             yield batch
 
     rows = sample.mapInPandas(pool, "doc_id long, label int, x array<double>").toPandas().sort_values("doc_id")
@@ -185,14 +205,14 @@ def train_quality(labelled: DataFrame, texts: DataFrame, most_docs: int = LABELL
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Score each whole text: ``doc_id`` and ``score``, the probability of label 1.
 
-    NULL and empty texts are scored as a text without words; an empty table gives no rows.
+    NULL and empty texts are scored as a text without words, very long ones whole.  Repeated rows get the same
+    score; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the vocabulary
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            x = np.stack([shared.value.pooled(t) for t in batch.pop("text")])
-            batch["score"] = shared.value.score(x)
+        for batch in filter(len, batches):
+            batch["score"] = shared.value.score(shared.value.pooled(batch.pop("text")))
             yield batch
 
     kept = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(run, "doc_id string, score double")
