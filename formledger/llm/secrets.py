@@ -1,13 +1,14 @@
 """Finding secrets in text: known forms by pattern, random-looking strings by character models.
 
 Two first-order Markov models over characters are trained from labelled samples, one on random
-strings and one on ordinary words and identifiers.  A long run of key characters is reported when
+strings and one on ordinary ones: identifiers and paths made of words, numbers, dates, ids and rulers.  A long run of key characters is reported when
 its log-likelihood ratio says random.  Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +27,9 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 SAMPLE_DOCS = 2_000
 SAMPLE_STRINGS = 20_000
-LEAST_RATIO = 10.0
+LEAST_RATIO = 2.7  # a character, on the average
 PRIOR = 10.0
+KIND_PAIRS = 1_000_000
 
 
 def spans_of(text: str, pattern: str, kind: str) -> Column:
@@ -50,37 +52,56 @@ def spans_of(text: str, pattern: str, kind: str) -> Column:
 
 
 def random_samples(spark: SparkSession, count: int = SAMPLE_STRINGS) -> DataFrame:
-    """Labelled random strings: digests written in base 64 and in hexadecimal."""
-    digest = F.sha2(F.col("id").cast("string"), 256)
-    return spark.range(count).select(F.when(F.col("id") % 4 == 0, digest).otherwise(
-        F.base64(F.unhex(digest))).alias("sample"), F.lit(1).alias("is_random"))
+    """Labelled random strings: digests written in base 64."""
+    return spark.range(count).select(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))).alias("sample"),
+                                     F.lit("random").alias("kind"), F.lit(1).alias("is_random"))
 
 
-def ordinary_samples(docs: DataFrame, most_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """Labelled ordinary strings: words of at most ``most_docs`` documents, alone and joined as identifiers."""
+def ordinary_samples(docs: DataFrame, most_docs: int = SAMPLE_DOCS, count: int = SAMPLE_STRINGS) -> DataFrame:
+    """Labelled ordinary strings of several kinds.
+
+    Words of at most ``most_docs`` documents are joined as identifiers and paths; ``count`` each of numbers,
+    dates, ids of grouped hexadecimal digits, and rulers follow from a rule.
+    """
     ids = docs.select("doc_id").filter("doc_id is not null").orderBy(F.xxhash64("doc_id")).limit(most_docs)
     words = F.regexp_extract_all(F.col("text"), F.lit("[A-Za-z]{2,30}"), F.lit(0))
     few = docs.join(F.broadcast(ids), "doc_id", "left_semi").select(words.alias("w"))
-    joined = F.array(F.array_join("w", "_"), F.array_join("w", "-"), F.array_join(F.transform("w", F.initcap), ""))
-    return few.select(F.explode(joined).alias("sample"), F.lit(0).alias("is_random"))
+    digest = F.sha2(F.concat(F.lit("ordinary"), F.col("id").cast("string")), 256)
+    day = F.date_add(F.lit("1990-01-01").cast("date"), (F.col("id") % 15_000).cast("int"))
+
+    def kinds(**samples: Column) -> Column:
+        return F.inline(F.array(*[F.struct(v.alias("sample"), F.lit(k).alias("kind"), F.lit(0).alias("is_random"))
+                                  for k, v in samples.items()]))
+
+    joined = few.select(kinds(snake=F.array_join("w", "_"), kebab=F.array_join("w", "-"), path=F.array_join("w", "/"),
+                              camel=F.array_join(F.transform("w", F.initcap), "")))
+    ruled = docs.sparkSession.range(count).select(kinds(
+        number=F.regexp_replace(digest, "[a-f]", ""),
+        date=F.concat(F.date_format(day, "yyyy-MM-dd/"), F.date_format(day, "yyyy/MM/dd/")),
+        grouped=F.regexp_replace(F.substring(digest, 1, 32), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
+        ruler=F.repeat(F.substring(F.lit("=-_+/"), (F.col("id") % 5 + 1).cast("int"), F.lit(1)), F.lit(40))))
+    return joined.union(ruled)
 
 
 def train_ratio(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratios of character pairs from ``samples`` (``sample``, ``is_random``).
+    """Log-likelihood ratios of character pairs from ``samples`` (``sample``, ``kind``, ``is_random``).
 
     The entry for characters ``a``, ``b`` is at ``place(a) * size + place(b)``, where a character's
     place is its position in ``ALPHABET`` from 1, or 0 for any other.  At most one row per pair
-    and label reaches the driver.  Rare pairs lean on how common their second character is.
+    and kind reaches the driver; every kind of a label weighs the same, however many samples it has.  Rare pairs lean on how common their second character is.
     """
     size = len(ALPHABET) + 1
     chars = F.transform(F.split("sample", ""), lambda c: F.when(c == "", 0).otherwise(F.instr(F.lit(ALPHABET), c)))
-    pairs = (samples.select("is_random", chars.alias("c")).select("is_random", F.explode(F.arrays_zip(
+    pairs = (samples.select("kind", "is_random", chars.alias("c")).select("kind", "is_random", F.explode(F.arrays_zip(
         F.slice("c", 1, F.greatest(F.size("c") - 1, F.lit(0))).alias("a"),
         F.slice("c", 2, F.greatest(F.size("c") - 1, F.lit(0))).alias("b"))).alias("p"))
-        .groupBy("is_random", "p.a", "p.b").count().collect())
+        .groupBy("kind", "is_random", "p.a", "p.b").count().collect())
     counts = [[0.0] * (size * size) for _ in range(2)]
+    totals: Counter[str] = Counter()
+    for row in pairs:
+        totals[row.kind] += row["count"]
     for row in pairs:
-        counts[row.is_random][row.a * size + row.b] += row["count"]
+        counts[row.is_random][row.a * size + row.b] += KIND_PAIRS * row["count"] / totals[row.kind]
     logs = []
     for table in counts:
         single = [sum(table[b::size]) + 1 for b in range(size)]
@@ -116,7 +137,8 @@ def _of_kind(kind: str) -> Callable[[Column], Column]:
 def find_secrets(docs: DataFrame, weights: list[float], least_ratio: float = LEAST_RATIO) -> DataFrame:
     """All secrets of each whole text as sorted spans: ``doc_id`` and ``found``, an array.
 
-    Random-looking strings are added where they touch no span of a known form.  NULL and empty
+    Random-looking strings, whose ratio is at least ``least_ratio`` a character, are added where they touch no span
+    of a known form.  NULL and empty
     texts have none; repeated rows are judged alone; an empty table gives no rows.
     """
     df = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -125,7 +147,7 @@ def find_secrets(docs: DataFrame, weights: list[float], least_ratio: float = LEA
     df = df.withColumn("known", F.concat(*[form[0] for form in FORMS])).withColumn(
         "runs", spans_of("text", CANDIDATE, RANDOM))
     apart = F.filter("runs", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))
-                     & (ratio(r["found"], weights) >= least_ratio))
+                     & (ratio(r["found"], weights) >= least_ratio * F.length(r["found"])))
     return df.select("doc_id", F.array_sort(F.concat("known", apart)).alias("found"))
 
 
