@@ -166,18 +166,15 @@ def _records(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
     return spread(Tables(spark, tables)("keyed_records", *columns))
 
 
-def run_qc_from(records: DataFrame, geo: Geography) -> DataFrame:
-    return qc_records(records, geo).select(*KEY, *QC_FLAGS, *COMBINED_FIELDS)
-
-
 def run_qc(spark: SparkSession, tables: str) -> DataFrame:
     """Flag every keyed record and add its combined fields.
 
     Runs the whole job - a CSV per workbook and the report - into a new folder under the
     session's shared checkpoint folder; use ``run_qc_job`` to choose the folder.
     """
-    run_qc_job(spark, tables, f"{shared_dir(spark).rstrip('/')}/formledger-qc-{new_version()}")
-    return run_qc_from(_records(spark, tables), Geography.load(spark, tables))
+    root = f"{shared_dir(spark).rstrip('/')}/formledger-qc-{new_version()}"
+    flagged, _ = _write_qc(spark, tables, root)
+    return flagged.select(*KEY, *QC_FLAGS, *COMBINED_FIELDS)
 
 
 def combined_fields(spark: SparkSession, tables: str) -> DataFrame:
@@ -405,7 +402,7 @@ def qc_export(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_qc_job(spark: SparkSession, tables: str, out_root: str, records: DataFrame | None = None) -> DataFrame:
-    """QC every keyed record; write one CSV folder per workbook and the report.
+    """QC every keyed record; write the flagged records, one CSV folder per workbook and the report.
 
     Fails before writing anything when the records have no CurrentState
     column.  The export has the 67 QC columns (flags as True, False or empty)
@@ -415,6 +412,11 @@ def run_qc_job(spark: SparkSession, tables: str, out_root: str, records: DataFra
     or ``read_workbooks``) replaces the keyed_records table when given; columns it lacks are
     empty.
     """
+    return _write_qc(spark, tables, out_root, records)[1]
+
+
+def _write_qc(spark: SparkSession, tables: str, out_root: str, records: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Flag the records once and write them; the CSVs and the report are made from the written rows."""
     from formledger.schemas import QC_EXPORT_COLUMNS
     from formledger.sources.sinks import fixed_columns, write_csv
 
@@ -424,11 +426,11 @@ def run_qc_job(spark: SparkSession, tables: str, out_root: str, records: DataFra
     geo = Geography.load(spark, tables)
     version = new_version()
     root = out_root.rstrip("/")
-    flagged = qc_records(records, geo)
+    qc_records(records, geo).write.mode("errorifexists").parquet(f"{root}/qc_records/v={version}")
+    flagged = spark.read.parquet(f"{root}/qc_records/v={version}")
     write_csv(fixed_columns(flagged, [*QC_EXPORT_COLUMNS, "source_file"], keep=["row_no"]),
               f"{root}/qc_export/v={version}", partition_by=["source_file"], order_by="row_no",
               keep_order_column=False)
-    report = qc_report_from(qc_counts_from(flag_records(
-        records.select("source_file", *[c for c in _FLAG_INPUTS if c in records.columns]), geo)))
+    report = qc_report_from(qc_counts_from(flagged))
     report.write.mode("errorifexists").parquet(f"{root}/qc_report/v={version}")
-    return spark.read.parquet(f"{root}/qc_report/v={version}")
+    return flagged, spark.read.parquet(f"{root}/qc_report/v={version}")

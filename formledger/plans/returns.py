@@ -217,12 +217,13 @@ def returns_export_from(r: Returns) -> DataFrame:
 def returns_export(spark: SparkSession, tables: str) -> DataFrame:
     """Every record of accepted workbooks: batch name first, vendor columns unchanged.
 
-    Also writes them as one CSV folder per workbook into a new folder under the session's
-    shared checkpoint folder.
+    Also writes them into a new folder under the session's shared checkpoint folder: once as a
+    table, and from it as one CSV folder per workbook.
     """
-    rows = returns_export_from(_load(spark, tables, SHEET_COLUMNS))
     root = f"{shared_dir(spark).rstrip('/')}/formledger-returns-export-{new_version()}"
-    write_csv(fixed_columns(rows, ["Batch_Name", *SHEET_COLUMNS, "source_file"], keep=["row_no"]), root,
+    returns_export_from(_load(spark, tables, SHEET_COLUMNS)).write.parquet(f"{root}/records")
+    rows = spark.read.parquet(f"{root}/records")
+    write_csv(fixed_columns(rows, ["Batch_Name", *SHEET_COLUMNS, "source_file"], keep=["row_no"]), f"{root}/csv",
               partition_by=["source_file"], order_by="row_no", keep_order_column=False)
     return rows
 
