@@ -72,27 +72,29 @@ class Migration:
         return cls({name: t(name) for name in LEGACY_TABLES})
 
     # new entities -----------------------------------------------------------------
+    def user_values(self) -> DataFrame:
+        return self.legacy["ledger_contacts"].select("name", "email").distinct()
+
     def users(self) -> DataFrame:
         if self._users is None:
-            pairs = self.legacy["ledger_contacts"].select("name", "email").distinct()
-            self._users = sequential_ids(pairs, ["name", "email"]).select("id", "name", "email")
+            self._users = sequential_ids(self.user_values(), ["name", "email"]).select("id", "name", "email")
         return self._users
 
+    def address_values(self) -> DataFrame:
+        """Distinct billing addresses (``_part`` 0), then client shipping addresses not already among them (1)."""
+        billing = (self.legacy["ledger_billables"]
+                   .select(F.col("billing_address").alias("street1"), "city", "state",
+                           F.col("zip").alias("zipcode")).distinct())
+        shipping = (self.legacy["ledger_clients"]
+                    .select(F.col("shipping_address").alias("street1"), "city", "state",
+                            F.col("zip").alias("zipcode")).distinct())
+        new = shipping.alias("s").join(
+            billing.alias("b"), [F.col(f"s.{k}") == F.col(f"b.{k}") for k in ADDRESS_KEY], "left_anti")
+        return billing.withColumn("_part", F.lit(0)).unionByName(new.withColumn("_part", F.lit(1)))
+
     def addresses(self) -> DataFrame:
-        """Distinct billing addresses, then client shipping addresses not already loaded."""
         if self._addresses is None:
-            billing = (self.legacy["ledger_billables"]
-                       .select(F.col("billing_address").alias("street1"), "city", "state",
-                               F.col("zip").alias("zipcode")).distinct())
-            shipping = (self.legacy["ledger_clients"]
-                        .select(F.col("shipping_address").alias("street1"), "city", "state",
-                                F.col("zip").alias("zipcode")).distinct())
-            loaded = billing.alias("b")
-            new = shipping.alias("s").join(
-                loaded, [F.col(f"s.{k}") == F.col(f"b.{k}") for k in ADDRESS_KEY], "left_anti")
-            both = (billing.withColumn("_part", F.lit(0))
-                    .unionByName(new.withColumn("_part", F.lit(1))))
-            numbered = sequential_ids(both, ["_part", *ADDRESS_KEY])
+            numbered = sequential_ids(self.address_values(), ["_part", *ADDRESS_KEY])
             self._addresses = numbered.select(
                 "id", "street1", F.lit(None).cast("string").alias("street2"), "city", "state",
                 "zipcode")
@@ -155,11 +157,13 @@ class Migration:
             F.col("c.added_date").alias("added_date"),
             F.col("c.modified_date").alias("modified_date")).distinct()
 
+    def client_contact_values(self) -> DataFrame:
+        return (self.legacy["ledger_client_contacts"]
+                .select(F.col("clients_idclients").alias("client_id"),
+                        F.col("contacts_idcontacts").alias("contact_id"), "order").distinct())
+
     def client_contacts(self) -> DataFrame:
-        links = (self.legacy["ledger_client_contacts"]
-                 .select(F.col("clients_idclients").alias("client_id"),
-                         F.col("contacts_idcontacts").alias("contact_id"), "order").distinct())
-        return sequential_ids(links, ["client_id", "contact_id", "order"]).select(
+        return sequential_ids(self.client_contact_values(), ["client_id", "contact_id", "order"]).select(
             "id", "client_id", "contact_id", "order")
 
     # renamed tables -----------------------------------------------------------------
@@ -446,16 +450,21 @@ def legacy_integrity_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_migration_job(spark: SparkSession, tables: str, snapshot_root: str,
                       as_of: datetime.date | None = None) -> tuple[str, DataFrame]:
-    """Migrate, audit and write one dated snapshot; returns (version, row counts).
+    """Migrate, audit and write one dated snapshot; returns (version, row counts)."""
+    return write_snapshot(Migration.load(spark, tables), LedgerStore(spark, snapshot_root), new_version(), as_of)
+
+
+def write_snapshot(m: Migration, store: LedgerStore, version: str, as_of: datetime.date | None = None,
+                   also: list[str] = ()) -> tuple[str, DataFrame]:
+    """Write the migrated ledger as one dated snapshot; returns (version, row counts).
 
     Every migrated table is written sorted by id, then the four audits and the
     dropped legacy rows; the snapshot is published last, so a stopped run is
-    never visible.  Earlier snapshots are never overwritten.
+    never visible.  Earlier snapshots are never overwritten.  ``also`` names
+    tables that the caller has already written under ``version``.
     """
-    m = Migration.load(spark, tables)
-    store = LedgerStore(spark, snapshot_root)
+    spark = store.spark
     stamp = (as_of or datetime.date.today()).isoformat()
-    version = new_version()
     written = {}
     # TARGET_TABLES lists every table after those it is built from.
     for name in TARGET_TABLES:
@@ -471,7 +480,7 @@ def run_migration_job(spark: SparkSession, tables: str, snapshot_root: str,
     }
     for name, df in audits.items():
         store.write(df, name, version)
-    store.publish(version, [*TARGET_TABLES, *audits], note=f"migration as of {stamp}")
+    store.publish(version, [*TARGET_TABLES, *audits, *also], note=f"migration as of {stamp}")
     counts = integrity.union_all([
         written[t].groupBy().agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(t).alias("table_name"), "row_count") for t in TARGET_TABLES])
