@@ -70,3 +70,31 @@ def skew_safe_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "
         salted_small = (kept.join(hot, on, "left")
                         .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))).drop("_salts"))
     return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")
+
+
+# Rows of one key that a cell of a grid takes from each side.
+CELL_ROWS = 20_000
+
+
+def grid_join(left: DataFrame, right: DataFrame, on: str, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Inner join on ``on`` for keys that repeat on both sides, where the pairs outgrow the rows.
+
+    A key with more than ``cell_rows`` rows on a side is laid out as a grid: its left rows are dealt over the
+    grid's rows and its right rows over the columns, and each cell is joined by itself.  Every pair meets in
+    exactly one cell, and no task makes more than about ``cell_rows`` squared pairs of a key.  Other keys are
+    one cell.  NULL keys match nothing.
+    """
+    sizes = (left.groupBy(on).agg(F.count("*").alias("_n_left"))
+             .join(right.groupBy(on).agg(F.count("*").alias("_n_right")), on)
+             .filter(F.greatest("_n_left", "_n_right") > cell_rows)
+             .select(on, F.ceil(F.col("_n_left") / cell_rows).alias("_rows"), F.ceil(F.col("_n_right") / cell_rows).alias("_columns")))
+    large = bounded_broadcast(sizes)
+    rows, columns = (F.coalesce(c, F.lit(1)) for c in ("_rows", "_columns"))
+
+    def dealt(df: DataFrame, own: str, own_cells, other: str, other_cells) -> DataFrame:
+        place = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), own_cells)
+        return (df.join(large, on, "left").withColumn(own, place)
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), other_cells - 1))).drop("_rows", "_columns"))
+
+    return (dealt(left, "_row", rows, "_column", columns)
+            .join(dealt(right, "_column", columns, "_row", rows), [on, "_row", "_column"]).drop("_row", "_column"))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formledger.operators import integrity
+from formledger.operators.joins import grid_join
 from formledger.operators.keys import sequential_ids
 from formledger.plans.billing import latest_projects_from
 from formledger.session import shared_dir
@@ -129,16 +130,19 @@ class Migration:
             F.col("b.billable_org").alias("org_name")).distinct()
 
     def projects(self) -> DataFrame:
-        p = self.legacy["ledger_projects"].alias("p")
-        ob = self.legacy["ledger_billables"].select("idtable1", "billable_org").alias("ob")
-        nb = self.table("billable").select("id", "org_name").alias("nb")
-        joined = (p.join(ob, F.col("ob.idtable1") == F.col("p.billable_idtable1"))
-                  .join(nb, F.col("nb.org_name") == F.col("ob.billable_org")))
-        return joined.select(
-            F.col("p.idprojects").alias("id"), F.col("nb.id").alias("billable_id"),
-            *[F.col(f"p.{c}").alias(c) for c in (
-                "start_date", "end_date", "order_frequency", "estimated_item_count", "notes",
-                "added_date", "modified_date", "invoice_date")]).distinct()
+        """Each project once per new billable with the organisation name of its old one.
+
+        A name can stand for many billables and many projects, so their pairs are spread over tasks."""
+        named = self.legacy["ledger_billables"].select(F.col("idtable1").alias("billable_idtable1"),
+                                                       F.col("billable_org").alias("org_name"))
+        old = self.legacy["ledger_projects"].select(F.col("idprojects").alias("id"), "billable_idtable1").join(
+            named, "billable_idtable1").distinct()
+        new = self.table("billable").select(F.col("id").alias("billable_id"), "org_name").distinct()
+        pairs = grid_join(old, new, "org_name").drop("org_name").distinct()
+        columns = ["start_date", "end_date", "order_frequency", "estimated_item_count", "notes", "added_date", "modified_date",
+                   "invoice_date"]
+        rows = self.legacy["ledger_projects"].select(F.col("idprojects").alias("id"), "billable_idtable1", *columns)
+        return rows.join(pairs, ["id", "billable_idtable1"]).select("id", "billable_id", *columns).distinct()
 
     def latest_projects(self) -> DataFrame:
         return latest_projects_from(self.legacy["ledger_clients"], self.legacy["ledger_projects"])
@@ -212,11 +216,12 @@ class Migration:
     def use_written(self, name: str, df: DataFrame) -> None:
         self._written[name] = df
 
-    def checkpointed(self, names: list[str] = TARGET_TABLES) -> dict[str, DataFrame]:
+    def checkpointed(self, names: list[str] = TARGET_TABLES, columns: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
         """The named tables, each computed once: they and the tables they are built
         from are checkpointed to the shared checkpoint folder in build order, and
         later tables read those copies.  Tables numbered by ``sequential_ids`` are
-        already checkpointed there and are not copied again."""
+        already checkpointed there and are not copied again.  ``columns`` names the
+        columns to keep of each table, for callers that need only some."""
         shared_dir(self.legacy["ledger_clients"].sparkSession)
         wanted = set(names)
         for name in reversed(TARGET_TABLES):
@@ -224,7 +229,8 @@ class Migration:
                 wanted.update(BUILT_FROM.get(name, []))
         for name in TARGET_TABLES:
             if name in wanted and name not in NUMBERED and name not in self._written:
-                self.use_written(name, self.table(name).checkpoint(eager=True))
+                table = self.table(name)
+                self.use_written(name, (table.select(*columns[name]) if columns else table).checkpoint(eager=True))
         return {name: self.table(name) for name in names}
 
     def tables(self) -> dict[str, DataFrame]:
@@ -282,6 +288,10 @@ REFERENCES = [
     ("batch", "part_id", "part"), ("batch", "committee_id", "committee"),
 ]
 
+# Ids and references of each table, and the name by which projects find their billable.
+KEY_COLUMNS = {t: ["id", *[c for table, c, _ in REFERENCES if table == t], *(["org_name"] if t == "billable" else [])]
+               for t in TARGET_TABLES}
+
 # Text length limits (characters); columns not listed are unlimited.
 TEXT_LIMITS = {
     "user": {"name": 255, "email": 255},
@@ -425,7 +435,7 @@ def check_not_null(spark: SparkSession, tables: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, tables: str) -> DataFrame:
     """Repeated primary keys and repeated contact user ids in the migrated ledger."""
-    return check_unique_from(_m(spark, tables).checkpointed())
+    return check_unique_from(_m(spark, tables).checkpointed(columns=KEY_COLUMNS))
 
 
 def check_foreign_keys(spark: SparkSession, tables: str) -> DataFrame:
@@ -433,9 +443,9 @@ def check_foreign_keys(spark: SparkSession, tables: str) -> DataFrame:
 
     Most migrated tables are both referenced and referencing, and several are
     built from others, so each is built once (``Migration.checkpointed``)
-    before the fourteen checks read it.
+    before the fourteen checks read it, and only its keys are kept.
     """
-    return check_foreign_keys_from(_m(spark, tables).checkpointed(), spark)
+    return check_foreign_keys_from(_m(spark, tables).checkpointed(columns=KEY_COLUMNS), spark)
 
 
 def check_domains(spark: SparkSession, tables: str) -> DataFrame:

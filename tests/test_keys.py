@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from formledger.operators.joins import grid_join
 from formledger.operators.keys import prefix_sums, sequential_ids
 
 
@@ -34,3 +35,13 @@ def test_ids_independent_of_input_partitioning(spark):
     a = sequential_ids(df.repartition(1), ["k"], partitions=4).collect()
     b = sequential_ids(df.repartition(13), ["k"], partitions=9).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_grid_join_keeps_every_pair_of_a_key_repeated_on_both_sides(spark):
+    left = spark.createDataFrame([("hot", i) for i in range(250)] + [("few", 1), ("few", 1), ("left", 2), (None, 3)], "k string, a int")
+    right = spark.createDataFrame([("hot", i) for i in range(130)] + [("few", 7), ("right", 8), (None, 9)], "k string, b int")
+    joined = grid_join(left, right, "k", cell_rows=40)
+    got = sorted(tuple(r) for r in joined.collect())
+    assert joined.columns == ["k", "a", "b"]
+    assert got == sorted([("hot", a, b) for a in range(250) for b in range(130)] + [("few", 1, 7)] * 2)
+    assert grid_join(left.limit(0), right, "k").count() == 0
