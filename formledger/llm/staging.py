@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formledger.session import shared_dir
@@ -52,13 +52,18 @@ def components(links: DataFrame) -> DataFrame:
 
     Each round first links every larger neighbour of an id to the id's smallest
     neighbour, then every smaller one; both keep the components and turn them into stars
-    in a number of rounds that grows with the logarithm of the longest path.  Ids with
-    very many links only ever meet in sums and joins, never in one list.
+    in a number of rounds that grows with the logarithm of the longest path.  The neighbours
+    of an id are dealt over as many slots as there are shuffle partitions, so that an id with
+    very many links never puts them all into one task.
     """
+    slots = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def star(edges: DataFrame, larger: bool) -> DataFrame:
         both = edges.union(edges.select("b", "a")) if larger else edges
-        low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        joined = both.join(low, "a")
+        both = both.withColumn("slot", F.pmod(F.xxhash64("b"), F.lit(slots)))
+        low = both.groupBy("a", "slot").agg(F.min("b").alias("m")).select(
+            "a", "slot", F.least("a", F.min("m").over(Window.partitionBy("a"))).alias("m"))
+        joined = both.join(low, ["a", "slot"])
         if larger:
             out = joined.filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         else:
