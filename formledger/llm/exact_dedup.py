@@ -1,7 +1,7 @@
 """Exact duplicates by naming: equal texts end up with the same integer, different ones never do.
 
-A text is cut into blocks of a fixed number of characters.  The distinct blocks are sorted and
-numbered; then neighbouring numbers are paired, the distinct pairs are sorted and numbered, and
+A text is cut into blocks of a fixed number of characters.  The distinct blocks are dealt out by hash,
+sorted and numbered; then neighbouring numbers are paired, the distinct pairs are sorted and numbered, and
 so on until one number is left for the whole text.  Two texts get the same number exactly when
 they are equal, so no hash collision can join them.
 
@@ -36,10 +36,12 @@ def normalised(text: Column) -> Column:
 
 
 def integer_names(values: DataFrame, name: str) -> DataFrame:
-    """The distinct rows of ``values`` in sorted order, each with its own number in ``name``."""
-    distinct = values.distinct()
-    parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = distinct.repartitionByRange(parts, *distinct.columns).sortWithinPartitions(*distinct.columns)
+    """The distinct rows of ``values``, each with its own number in ``name``.
+
+    The rows are sorted within the partitions that telling them apart has dealt them to, and numbered there, so
+    a partition that is computed again gives the same names.  Which of two rows has the smaller number means nothing.
+    """
+    ordered = values.distinct().sortWithinPartitions(*values.columns)
     return staged(ordered.withColumn(name, F.monotonically_increasing_id()), "names")
 
 
