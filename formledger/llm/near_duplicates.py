@@ -3,7 +3,8 @@
 Finding candidates.  Two sets above the similarity differ in few shingles, at most ``d``.  Cut the
 hash range into more than ``d`` parts: each differing shingle spoils one part, so some part is the
 same in both.  Every set gives the hashes of its ``d + 1`` fullest parts, documents that share one
-are candidates, and no link can be missed.
+are candidates, and no link can be missed.  Documents read together are compared where they are read, and
+a part that several of them have is sent on once.
 
 Searching.  Candidates that hang together are searched with inverted lists.  For one set, all
 members that hold at least ``T`` of its shingles are wanted.  The longest lists are set aside, the
@@ -22,11 +23,12 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formledger.llm.shingles import mixed, shingle_sets, text_chunks
-from formledger.llm.staging import components, staged
+from formledger.llm.staging import SMALL_ROWS, components, staged
+from formledger.operators.joins import bounded_broadcast
 from formledger.sources.tables import read_table
 
 GROWTH = 1.5
@@ -55,31 +57,39 @@ def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
         parts = math.ceil(SPARE_PARTS * _most_different(math.ceil(GROWTH ** at), percent)) + 1
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         counts = np.bincount(part.astype(np.int64), minlength=parts)
-        least = np.partition(counts, parts - differ - 1)[parts - differ - 1]
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(shingles), dtype=np.uint64)])
         ends = np.cumsum(counts)
-        chosen = np.flatnonzero(counts >= least)
+        chosen = np.argsort(-counts, kind="stable")[:differ + 1]  # of equally full parts, the first ones
         content = sums[ends[chosen]] - sums[ends[chosen] - counts[chosen]]
         found.append(mixed(content + mixed(chosen.astype(np.uint64) + np.uint64(at << 40))))
     return np.concatenate(found)
 
 
+def _lists(values: np.ndarray, owner: np.ndarray, count: int) -> pa.ListArray:
+    """One list for each of ``count`` owners; ``owner`` is sorted."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(count + 1)), pa.int32()), pa.array(values))
+
+
 def _set_rows(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, texts in text_chunks(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 sizes, first, second, parts = [], [], [], []
-                for shingles in shingle_sets(texts, words):
+                for doc_id, shingles in zip(ids, shingle_sets(texts, words), strict=True):
                     sizes.append(len(shingles))
                     first.append(int(shingles.sum().astype(np.int64)))
                     second.append(int(mixed(shingles).sum().astype(np.int64)))
-                    parts.append(part_hashes(shingles, percent).astype(np.int64))
-                ends = np.cumsum([0, *map(len, parts)])
+                    parts.append(part_hashes(shingles if doc_id is not None else shingles[:0], percent).astype(np.int64))
+                hashes, owner = np.concatenate(parts), np.repeat(np.arange(len(ids)), [len(p) for p in parts])
+                _, begin, which = np.unique(hashes, return_index=True, return_inverse=True)
+                again = begin[which] != np.arange(len(hashes))
+                links = np.unique(np.stack([owner[again], owner[begin[which[again]]]]), axis=1)
+                numbers = np.array([i or 0 for i in ids], dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()),
-                     pa.array(second, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))],
-                    names=["doc_id", "n_shingles", "h1", "h2", "parts"])
+                     pa.array(second, pa.int64()), _lists(hashes[~again], owner[~again], len(ids)),
+                     _lists(numbers[links[1]], links[0], len(ids))],
+                    names=["doc_id", "n_shingles", "h1", "h2", "parts", "near"])
     return run
 
 
@@ -134,29 +144,15 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     return links
 
 
-def _search_groups(percent: int):
+def _search_groups(words: int, percent: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        links = similar_links([np.asarray(s).view(np.uint64) for s in rows["shingles"]], percent)
+        chunks = text_chunks(rows["doc_id"].tolist(), rows["text"].tolist())
+        links = similar_links([s for _, texts in chunks for s in shingle_sets(texts, words)], percent)
         ids = rows["doc_id"].to_numpy()
         return pd.DataFrame({"a": [ids[a] for a, _ in links], "b": [ids[b] for _, b in links]}, dtype="int64")
     return run
 
 
-def _with_shingles(docs: DataFrame, words: int) -> DataFrame:
-    """Replace ``text`` by the array ``shingles``."""
-    keys = [c for c in docs.columns if c != "text"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in text_chunks(list(range(batch.num_rows)), batch.column("text").to_pylist()):
-                sets = [s.view(np.int64) for s in shingle_sets(texts, words)]
-                yield pa.RecordBatch.from_arrays([*[batch.column(c).take(pa.array(rows)) for c in keys],
-                                                  pa.array(sets, pa.list_(pa.int64()))], names=[*keys, "shingles"])
-
-    kinds = ", ".join(f"{name} {kind}" for name, kind in docs.select(keys).dtypes)
-    return docs.mapInArrow(run, f"{kinds}, shingles array<long>")
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
                     group_shingles: int = GROUP_SHINGLES) -> DataFrame:
     """Group documents (``doc_id``, ``text``) whose shingle sets are alike, directly or by a chain.
@@ -170,26 +166,30 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     """
     source = docs.select(F.col("doc_id").cast("long"), "text")
     rows = staged(source.mapInArrow(_set_rows(words, percent), "doc_id long, n_shingles long, h1 long, h2 long, "
-                                    "parts array<long>"), "shingle-sets")
+                                    "parts array<long>, near array<long>"), "shingle-sets")
     key = ["n_shingles", "h1", "h2"]
     sets = staged(rows.filter("n_shingles > 0 and doc_id is not null").groupBy(*key)
                   .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")), "distinct-sets")
     repeats = staged(rows.select("doc_id", *key).join(sets.filter("n > 1"), key).filter("doc_id <> first_id")
                      .select("doc_id", "first_id").distinct(), "equal-sets")
-    shared = rows.filter("doc_id is not null").join(repeats.select("doc_id"), "doc_id", "left_anti").select(
-        "doc_id", F.explode("parts").alias("part"))
-    starts = staged(shared.groupBy("part").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z"))
-                    .filter("a < z").select("part", "a"), "shared-parts")
-    near = staged(components(shared.join(starts, "part").select("a", F.col("doc_id").alias("b"))), "candidates")
+    # the parts are by far the most rows, so they are moved once and each goes with its smallest id at once
+    least = F.min("doc_id").over(Window.partitionBy("part"))
+    apart = rows.select("doc_id", F.explode("parts").alias("part")).select(least.alias("a"), F.col("doc_id").alias("b"))
+    shared = staged(apart.filter("a <> b").union(rows.select(F.explode("near").alias("a"), F.col("doc_id").alias("b")))
+                    .distinct(), "shared-parts")
+    for end in ("a", "b"):  # equal sets are searched once
+        first = repeats.select(F.col("doc_id").alias(end), "first_id")
+        shared = shared.join(first, end, "left").withColumn(end, F.coalesce("first_id", end)).drop("first_id")
+    near = staged(components(shared.select("a", "b")), "candidates")
 
     member = near.join(rows.select(F.col("doc_id").alias("id"), "n_shingles").distinct(), "id")
     sizes = member.groupBy("component").agg(F.ceil(F.sum("n_shingles") / group_shingles).alias("blocks"))
     blocks = (near.join(sizes, "component").withColumn("x", F.pmod(F.xxhash64("id"), "blocks"))
               .select(F.col("id").alias("doc_id"), "component", "x", "blocks"))
-    texts = _with_shingles(source.join(blocks, "doc_id"), words)
+    texts = source.join(bounded_broadcast(blocks, SMALL_ROWS), "doc_id")
     pairs = texts.withColumn("y", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "doc_id", "shingles", "component", F.least("x", "y").alias("lo"), F.greatest("x", "y").alias("hi"))
-    links = pairs.groupBy("component", "lo", "hi").applyInPandas(_search_groups(percent), "a long, b long")
+        "doc_id", "text", "component", F.least("x", "y").alias("lo"), F.greatest("x", "y").alias("hi"))
+    links = pairs.groupBy("component", "lo", "hi").applyInPandas(_search_groups(words, percent), "a long, b long")
     groups = staged(components(links), "similar-sets")
 
     ids = rows.select("doc_id", "n_shingles").join(repeats, "doc_id", "left").withColumn(

@@ -7,11 +7,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from formledger.operators.joins import bounded_broadcast
 from formledger.session import shared_dir
 
+# Up to so many ids are sent to every task, so that the documents they belong to stay where they are.
+SMALL_ROWS = 2_000_000
+
 _noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
 
 
@@ -85,9 +90,26 @@ def components(links: DataFrame) -> DataFrame:
         edges.select("b", "b").distinct())
 
 
+def _of_files(docs: DataFrame) -> bool:
+    """Whether the rows of ``docs`` know their place in a Parquet file."""
+    try:
+        return bool(docs.select("_metadata.file_path", "_metadata.row_index").columns)
+    except AnalysisException:
+        return False
+
+
 def numbered(docs: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as ``row`` with a number of its own, ``row_id``; written, so that the numbers stay."""
-    return staged(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("row_id")), "rows")
+    """Each row of ``docs`` as ``row`` with a number of its own, ``row_id``.
+
+    A row's number comes from its Parquet file and its place there, so it stays the same whenever the table is
+    read, and the table isn't copied.  Rows that don't come straight from such files are written first.
+    """
+    docs = docs if _of_files(docs) else staged(docs, "rows")
+    path = F.col("_metadata.file_path").alias("path")
+    files = staged(docs.select(path).distinct().select("path", F.row_number().over(Window.orderBy("path")).alias("file")), "files")
+    places = docs.select(F.struct(*docs.columns).alias("row"), path, F.col("_metadata.row_index").alias("place"))
+    return places.join(F.broadcast(files), "path").select(
+        "row", (F.shiftleft(F.col("file").cast("long"), 40) + F.col("place")).alias("row_id"))
 
 
 def first_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -95,11 +117,10 @@ def first_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
     ``groups`` has ``row_id`` and ``group_id``; rows that it lacks stay.  The smallest ``doc_id`` of
     a group wins, and a row without one only when the whole group has none.  The rows to drop are
-    written first, so Spark knows their size and moves the documents only when they are too many
-    for a broadcast.
+    counted first, and the documents are moved only when these are too many for a broadcast.
     """
     groups = staged(groups.join(rows.select("row_id", "row.doc_id"), "row_id"), "grouped-rows")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
     firsts = groups.groupBy("group_id").agg(F.min(order)["row_id"].alias("row_id"))
-    gone = staged(groups.select("row_id").join(firsts, "row_id", "left_anti"), "dropped")
+    gone = bounded_broadcast(groups.select("row_id").join(firsts, "row_id", "left_anti"), SMALL_ROWS)
     return rows.join(gone, "row_id", "left_anti").select("row.*")
