@@ -5,8 +5,8 @@ Spark's CSV reader does the parsing (quoted fields, embedded line breaks with
 both read as ''.  A row's number inside its file comes from the order the
 reader produced it: with ``multi_line`` a file is never split, so its rows are
 consecutive in ``monotonically_increasing_id`` and the file's smallest id marks
-row 1.  The per-file minimum is one row per file, joined back by broadcast
-when small.  The rows are checkpointed before numbering, so both uses of
+row 1.  The per-file minimum is one row per file; it is broadcast within the
+bounds for that, so the records themselves are not shuffled.  The rows are checkpointed before numbering, so both uses of
 the ids see one read of the files.
 """
 
@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formledger.operators.joins import bounded_broadcast
 from formledger.session import shared_dir
 from formledger.sources.inbound import relative_to
 
@@ -60,7 +61,7 @@ def read_records_csv(spark: SparkSession, folder: str, multi_line: bool = True,
     shared_dir(spark)
     ordered = with_file.withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
     firsts = ordered.groupBy("source_file").agg(F.min("_pos").alias("_first"))
-    return ordered.join(firsts, "source_file").select(
+    return ordered.join(bounded_broadcast(firsts), "source_file").select(
         "source_file", (F.col("_pos") - F.col("_first") + 1).alias("row_no"), *columns)
 
 

@@ -88,6 +88,13 @@ def test_row_numbers_follow_file_order(spark, tmp_out, n):
         assert int(r.v) == r.row_no - 1
 
 
+def test_records_are_numbered_without_a_shuffle(spark, tmp_out):
+    with open(os.path.join(tmp_out, "a.csv"), "w") as f:
+        f.write("Batch_ID,v\n7,x\n")
+    plan = read_records_csv(spark, tmp_out)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_landing_folder_lists_relative_paths(spark, tmp_out):
     from formledger.sources.inbound import landing_folder
     root = os.path.join(tmp_out, "landing")
