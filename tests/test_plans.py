@@ -53,8 +53,11 @@ def large_splits(spark):
         spark.conf.set(k, v)
 
 
-def test_qc_flags_run_without_python_or_record_shuffle(spark, many_part_records, large_splits):
-    plan = _plan(qc.run_qc(spark, many_part_records))
+def test_qc_flags_run_without_python_or_record_shuffle(spark, many_part_records, large_splits, monkeypatch):
+    written, qc_records = [], qc.qc_records   # run_qc returns rows it wrote; their plan is that of the records it writes
+    monkeypatch.setattr(qc, "qc_records", lambda *args: written.append(qc_records(*args)) or written[-1])
+    qc.run_qc(spark, many_part_records)
+    plan = _plan(written[0])
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     above_records = _ancestors(plan, "keyed_records")
     assert above_records, plan
